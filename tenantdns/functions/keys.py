@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SIGNED_INT = r"^[+-]?[0-9]+\z"
-_PADDED_INT = r"^\s*([+-]?[0-9]+)\s*\z"
+_PADDED_INT = r"^[ \t\n\f\r]*([+-]?[0-9]+)[ \t\n\f\r]*\z"
 
 
 def parse_int64(text: Column) -> Column:
