@@ -122,4 +122,6 @@ def line_of(prepared: DataFrame, label_mode: str = "type_label", clock: str = "1
 def reject_payload(prepared: DataFrame) -> Column:
     """One JSON object with the reason and the nine raw columns; times in UTC."""
     cols = [F.col("reject_reason")] + [F.col(c) for c in ATTRIBUTED_COLUMNS]
-    return F.to_json(F.struct(*cols), {"timeZone": "UTC", "ignoreNullFields": "false"})
+    options = {"timeZone": "UTC", "ignoreNullFields": "false",
+               "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.to_json(F.struct(*cols), options)
