@@ -98,3 +98,20 @@ def routed_rows(st: Stages, options: Options | None = None) -> DataFrame:
     )
     rows = rows.select("org_key", "reject_reason", "in", "line", F.coalesce("line", "_reject").alias("payload"))
     return route(rows, st.directory)
+
+
+def routed_good(st: Stages, options: Options | None = None) -> DataFrame:
+    """Good rows routed, with their normalized fields and raw categories.
+
+    Columns: ``org_key, tenant, device, timeStamp, label, in, qname`` (cleaned),
+    ``blocked``, ``categories`` (as attributed), ``line``.
+    """
+    from tenantdns.functions.labels import render_line
+    from tenantdns.operators.normalize import NORMALIZED_COLUMNS, normalized_fields
+
+    options = options or Options()
+    good = st.prepared.where(F.col("reject_reason").isNull())
+    fields = good.select("org_key", "categories", *normalized_fields(good, options.label_mode, options.clock))
+    lined = fields.select("*", render_line(*[F.col(c) for c in NORMALIZED_COLUMNS]).alias("line"))
+    return route(lined.select("org_key", "timeStamp", "label", "in", "qname", "blocked", "categories", "line"),
+                 st.directory)
