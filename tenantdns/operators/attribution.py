@@ -25,10 +25,12 @@ def identity_keys(identities: DataFrame, integral: bool = True) -> DataFrame:
     return identities.select("*", key.alias("_origin_key")).where(F.col("_origin_key").isNotNull())
 
 
-def attribute_events(collapsed: DataFrame, enrolled: DataFrame) -> DataFrame:
+def attribute_events(collapsed: DataFrame, enrolled: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Join collapsed queries to enrolled identities on ``origin_id``.
 
-    An identity present n times yields n rows, and an origin listed under two orgs
+    ``carry`` names collapsed columns to keep as ``_key_<name>`` (the streaming
+    normalizer keeps the raw collapse key this way). An identity present n times
+    yields n rows, and an origin listed under two orgs
     yields one row per org. Unmatched queries are dropped (``unattributed_origins``
     reports them). The join is left to adaptive execution: the identity side is
     broadcast when its measured size allows, and skewed origins (a busy egress
@@ -38,5 +40,7 @@ def attribute_events(collapsed: DataFrame, enrolled: DataFrame) -> DataFrame:
     ids = identity_keys(enrolled, integral)
     left = collapsed.where(F.col("origin_id").isNotNull())
     joined = left.join(ids, left["origin_id"] == ids["_origin_key"], "inner")
-    return joined.select(*[left[c] if c in left.columns and c not in ids.columns else ids[c]
-                           for c in ATTRIBUTED_COLUMNS])
+    collapsed_side = ("timestamp", "handling", "categories", "qname", "qname_count")
+    cols = [left[c] if c in collapsed_side else ids[c] for c in ATTRIBUTED_COLUMNS]
+    extra = [left[c].alias(f"_key_{c}") for c in carry]
+    return joined.select(*cols, *extra)

@@ -81,7 +81,7 @@ def stages(inputs: Inputs, options: Options | None = None) -> Stages:
     return Stages(collapsed, enrolled, attributed, prepared, tenant_directory(inputs.tenants))
 
 
-def routed_rows(st: Stages, options: Options | None = None) -> DataFrame:
+def routed_rows(st: Stages, options: Options | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every attributed row routed, as ``org_key, tenant, device, reject_reason, in, line, payload``.
 
     ``line`` is the output line of a good row; ``payload`` is what gets written:
@@ -90,13 +90,14 @@ def routed_rows(st: Stages, options: Options | None = None) -> DataFrame:
     options = options or Options()
     p = st.prepared
     rows = p.select(
+        *carry,
         "org_key",
         "reject_reason",
         F.when(F.col("reject_reason").isNull(), int32_count(F.col("qname_count"))).alias("in"),
         line_of(p, options.label_mode, options.clock).alias("line"),
         F.when(F.col("reject_reason").isNotNull(), reject_payload(p)).alias("_reject"),
     )
-    rows = rows.select("org_key", "reject_reason", "in", "line", F.coalesce("line", "_reject").alias("payload"))
+    rows = rows.select(*carry, "org_key", "reject_reason", "in", "line", F.coalesce("line", "_reject").alias("payload"))
     return route(rows, st.directory)
 
 
