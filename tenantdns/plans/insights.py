@@ -135,3 +135,13 @@ def format_parity_check(spark: SparkSession, folder: str) -> DataFrame:
     p = F.coalesce(F.col("parquet_count"), F.lit(0))
     t = F.coalesce(F.col("text_count"), F.lit(0))
     return both.where(p != t).select("org_key", "line", p.alias("parquet_count"), t.alias("text_count"))
+
+
+def malicious_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of held-out domains from a character-level model trained on the others."""
+    from tenantdns.operators.classifier import domain_examples, score_held_out
+    from tenantdns.plans.workspace import shared_folder
+
+    shared_folder(spark)
+    examples = domain_examples(_stages(spark, folder).attributed).checkpoint(eager=True)
+    return score_held_out(examples)
