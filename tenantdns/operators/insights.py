@@ -172,16 +172,27 @@ def origin_volume_anomalies(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 # --- estimates ---------------------------------------------------------------------
 
-def approx_distinct_domains_per_tenant(good: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct cleaned domains per tenant."""
-    return good.groupBy("tenant").agg(F.approx_count_distinct("qname", rsd).cast("double").alias("distinct_domains"))
+def distinct_estimate(col: str, lg_k: int = 14) -> Column:
+    """Distinct-count estimate from a DataSketches HLL sketch.
+
+    Small sets are kept as exact coupon lists inside the sketch, so small counts
+    come back exact; large ones switch to HLL registers (about 0.8% relative
+    error at ``lg_k=14``). Sketches merge across tasks, so the aggregation is
+    partial before the shuffle like any other.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
+
+
+def approx_distinct_domains_per_tenant(good: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct cleaned domains per tenant."""
+    return good.groupBy("tenant").agg(distinct_estimate("qname", lg_k).alias("distinct_domains"))
 
 
-def approx_distinct_origins_per_domain(attributed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct attributed origins per cleaned domain."""
+def approx_distinct_origins_per_domain(attributed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct attributed origins per cleaned domain."""
     named = attributed.where(F.col("qname").isNotNull()).select(
         clean_domain(F.col("qname")).alias("domain"), "originId")
-    return named.groupBy("domain").agg(F.approx_count_distinct("originId", rsd).cast("double").alias("origins"))
+    return named.groupBy("domain").agg(distinct_estimate("originId", lg_k).alias("origins"))
 
 
 def heavy_domains_per_tenant(good: DataFrame, share: float = 0.01) -> DataFrame:
