@@ -47,8 +47,8 @@ def _identities(spark, folder) -> DataFrame:
     return _scan_identities(spark, _tables(spark, folder).path("origin_identities"))
 
 
-def _tenants(spark, folder) -> DataFrame:
-    return _scan_tenants(spark, _tables(spark, folder).path("tenant_routes"))
+def _tenants(spark, folder, exact: bool = False) -> DataFrame:
+    return _scan_tenants(spark, _tables(spark, folder).path("tenant_routes"), exact_positions=exact)
 
 
 # --- sources -------------------------------------------------------------------
@@ -69,7 +69,7 @@ def scan_identities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_tenants(spark: SparkSession, folder: str) -> DataFrame:
-    return _tenants(spark, folder)
+    return _tenants(spark, folder, exact=True)
 
 
 def scan_exclusions(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,7 +33,8 @@ class Inputs:
     text: bool = False
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, text: bool = False, exclusions: bool = False) -> "Inputs":
+    def from_folder(cls, spark: SparkSession, folder: str, text: bool = False, exclusions: bool = False,
+                    exact_positions: bool = False) -> "Inputs":
         tables = TableSet(spark, folder)
         if text:
             logs = text_log_fields(read_log_lines(spark, tables.path("dns_log_lines")))
@@ -42,7 +43,7 @@ class Inputs:
         identities = scan_identities(spark, tables.path("origin_identities"))
         if exclusions:
             identities = exclude_orgs(identities, scan_exclusions(spark, tables.path("excluded_orgs")))
-        tenants = scan_tenants(spark, tables.path("tenant_routes"))
+        tenants = scan_tenants(spark, tables.path("tenant_routes"), exact_positions=exact_positions)
         return cls(logs, identities, tenants, text)
 
 

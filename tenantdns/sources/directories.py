@@ -62,18 +62,33 @@ def _with_position(df: DataFrame, parquet: bool) -> DataFrame:
     return joined.select(*[F.col(c) for c in df.columns], pos.alias("pos"))
 
 
-def scan_tenants(spark: SparkSession, source: str | DataFrame, order_column: str | None = None) -> DataFrame:
+def _scan_order(df: DataFrame, parquet: bool):
+    """A struct that orders rows as they lie in the input, read straight off the scan."""
+    if parquet:
+        return F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return F.struct(F.col("_metadata.file_path"), F.col("_metadata.file_block_start"),
+                    F.monotonically_increasing_id())
+
+
+def scan_tenants(spark: SparkSession, source: str | DataFrame, order_column: str | None = None,
+                 exact_positions: bool = True) -> DataFrame:
     """The tenant directory as text, with ``pos``, the row's position in the input.
 
     Routing takes each org's first listing, so the input order must survive the
-    read. For files, ``pos`` comes from the scan itself. A DataFrame input must name
-    an ``order_column`` that already orders its rows.
+    read. For files, ``pos`` comes from the scan itself: a BIGINT with
+    ``exact_positions=True``, or, cheaper because no ranking of files is needed,
+    an orderable struct of (file, offset) with ``exact_positions=False``. A
+    DataFrame input must name an ``order_column`` that already orders its rows.
     """
     if isinstance(source, DataFrame):
         if order_column is None:
             raise ValueError("a tenant DataFrame needs an order_column to define its first rows")
         return source.select(*[F.col(c).cast("string").alias(c) for c in TENANT_COLUMNS],
                              F.col(order_column).cast("bigint").alias("pos"))
+    if not exact_positions:
+        df = read_table(spark, source)
+        return df.select(*[F.col(c).cast("string").alias(c) for c in TENANT_COLUMNS],
+                         _scan_order(df, _is_parquet(source)).alias("pos"))
     df = _with_position(read_table(spark, source), _is_parquet(source))
     return df.select(*[F.col(c).cast("string").alias(c) for c in TENANT_COLUMNS], "pos")
 

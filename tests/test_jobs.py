@@ -79,7 +79,7 @@ def test_failed_run_emits_one_point_and_fails(spark):
     from pyspark.sql import Row
 
     folder = dataset("sf0.001")
-    inputs = Inputs.from_folder(spark, folder)
+    inputs = Inputs.from_folder(spark, folder, exact_positions=True)
     bad = spark.createDataFrame([Row(orgId="x1", originId="1", tenantId="t", deviceId="d", region="r",
                                      s3bucket="b", pos=-1)])
     inputs.tenants = bad.unionByName(inputs.tenants)
