@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenantdns.functions.keys import org_key, strict_org_key
+from tenantdns.functions.keys import strict_org_key
 
 ENROLLED_COLUMNS = ("orgId", "originTypeId", "originId", "label")
 
@@ -91,8 +91,3 @@ def shared_origin_orgs(identities: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("orgId")).alias("org_ids"),
     )
     return agg.where(F.col("orgs") >= 2)
-
-
-def route_org_key(org_id_col: str = "orgId"):
-    """Org key of an attributed row: the org id as an integer, 0 when it is not one."""
-    return org_key(F.col(org_id_col))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tenantdns.functions.categories import decode_mask, is_hex_mask
 from tenantdns.functions.domains import clean_domain

@@ -18,8 +18,7 @@ from tenantdns.operators import identities as ident
 from tenantdns.operators import metrics as met
 from tenantdns.operators import normalize as norm
 from tenantdns.operators import origins
-from tenantdns.operators.routing import route_to_tenant as _route_to_tenant
-from tenantdns.plans.pipeline import Inputs, Options, routed_rows, stages
+from tenantdns.plans.pipeline import Inputs, routed_rows, stages
 from tenantdns.sources import (
     TableSet,
     read_log_lines,

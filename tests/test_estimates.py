@@ -1,7 +1,6 @@
 """Estimating queries stay within their stated error of the exact answers."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tenantdns.plans import insights
 from tenantdns.plans.insights_sql import GOOD, _GOOD_CHAIN

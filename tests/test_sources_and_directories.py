@@ -5,7 +5,6 @@ import tempfile
 
 import pytest
 from pyspark.sql import Row
-from pyspark.sql import functions as F
 
 from tenantdns.operators.identities import enrolled_identities, exclude_orgs, tenant_directory
 from tenantdns.operators.origins import resolve_origin
