@@ -2,8 +2,10 @@
 
 A mask is an unbounded hexadecimal number in which bit ``i`` set means category
 ``i``. Masks are wider than 150 bits, beyond both BIGINT and DECIMAL(38), so the
-decoder walks the digits: for bit ``i`` it reads digit ``len - i div 4`` and tests
-bit ``i % 4`` of it.
+decoder works digit by digit: the digits are read least significant first, each
+turns into its value through its character code, and a constant table gives the
+set bits of each of the 16 values, shifted by four per digit. That costs one
+lookup per hex digit rather than string work per bit.
 """
 
 from pyspark.sql import Column
@@ -17,17 +19,26 @@ def is_hex_mask(mask: Column) -> Column:
     return F.coalesce(mask.rlike(_HEX), F.lit(False))
 
 
+# Set bits of each hex digit value 0..15, in ascending order.
+DIGIT_BITS = tuple(tuple(b for b in range(4) if (v >> b) & 1) for v in range(16))
+
+
+def _digit_bits() -> Column:
+    return F.array(*[F.array(*[F.lit(b) for b in bits]).cast("array<int>") for bits in DIGIT_BITS])
+
+
+def _digit_value(d: Column) -> Column:
+    code = F.ascii(d)
+    return code - F.when(code <= 57, F.lit(48)).otherwise(F.lit(87))
+
+
 def decode_mask_full(mask: Column) -> Column:
     """Ascending positions of every set bit; NULL for a missing or malformed mask."""
-    n = F.length(mask)
-    bits = F.filter(
-        F.sequence(F.lit(0), n * 4 - 1),
-        lambda i: F.getbit(
-            F.conv(F.substring(mask, n - F.floor(i / 4).cast("int"), 1), 16, 10).cast("int"),
-            i % 4,
-        )
-        == 1,
-    )
+    digits = F.split(F.reverse(F.lower(mask)), "")
+    values = F.transform(digits, _digit_value)
+    table = _digit_bits()
+    bits = F.flatten(F.transform(
+        values, lambda v, i: F.transform(F.element_at(table, v + 1), lambda b: b + i * 4)))
     return F.when(is_hex_mask(mask), bits)
 
 
