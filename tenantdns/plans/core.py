@@ -246,10 +246,6 @@ def tenant_output_size(spark: SparkSession, folder: str) -> DataFrame:
     return met.tenant_output_size(_measures(spark, folder))
 
 
-def metric_points(spark: SparkSession, folder: str) -> DataFrame:
-    return met.metric_points(_measures(spark, folder))
-
-
 def identity_domain_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Per enrolled identity: each domain asked, how often, when last, and blocked or not."""
     p = _stages(spark, folder).prepared.where(F.col("reject_reason").isNull())

@@ -225,6 +225,15 @@ def normalize_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(spark, _routed(spark, folder), report)
 
 
+def metric_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every org's four tagged points as a table for the run; return them as read back."""
+    points = met.metric_points(met.org_measures(_routed(spark, folder)))
+    path = run_folder(spark, "metric_points")
+    write_metric_points(points, path, DEFAULT_RUN_TIME)
+    return read_metric_points(spark, path, DEFAULT_RUN_TIME).select(
+        "org_key", "name", "value", "tenant", "device", "tags")
+
+
 def tenant_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge one run's per-org points into a new history twice; the second merge changes nothing."""
     from tenantdns.plans.workspace import shared_folder

@@ -12,6 +12,8 @@ from tenantdns.streaming.jobs import (
     StreamPaths,
     current_blocked_windows,
     current_collapsed,
+    current_counts,
+    current_rejects,
     current_routed,
     read_late_rows,
     start_blocked_windows,
@@ -26,6 +28,8 @@ __all__ = [
     "StreamPaths",
     "current_blocked_windows",
     "current_collapsed",
+    "current_counts",
+    "current_rejects",
     "current_routed",
     "read_late_rows",
     "start_blocked_windows",

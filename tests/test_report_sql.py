@@ -2,7 +2,7 @@
 
 import pytest
 
-from tenantdns.plans import core, insights, insights_sql as sql, jobs
+from tenantdns.plans import insights, insights_sql as sql, jobs
 from tests.conftest import assert_same_rows, dataset, duck_rows, spark_rows
 
 PAIRS = {
@@ -20,7 +20,7 @@ PAIRS = {
     "text_line_audit": (insights.text_line_audit, sql.TEXT_LINE_AUDIT_SQL),
     "text_to_parquet_logs": (insights.text_to_parquet_logs, sql.TEXT_TO_PARQUET_LOGS_SQL),
     "normalize_reconciliation": (jobs.normalize_reconciliation, sql.NORMALIZE_RECONCILIATION_SQL),
-    "metric_points": (core.metric_points, sql.METRIC_POINTS_SQL),
+    "metric_points": (jobs.metric_points, sql.METRIC_POINTS_SQL),
     "tenant_metrics_upsert": (jobs.tenant_metrics_upsert, sql.TENANT_METRICS_UPSERT_SQL),
     "write_rejects": (jobs.write_rejects, sql.WRITE_REJECTS_SQL),
 }
