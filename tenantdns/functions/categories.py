@@ -43,16 +43,16 @@ def decode_mask_full(mask: Column) -> Column:
 
 
 def drop_top_two(bits: Column) -> Column:
-    """Remove the highest set bit and the one below it, as the original decoder does."""
+    """Remove the highest set bit and the one below it, as the established output format does."""
     return F.filter(bits, lambda i: i < F.array_max(bits) - 1)
 
 
 def decode_mask(mask: Column, drop_top_bits: bool = True) -> Column:
     """Category ids of a mask, by default losing the two highest set bits.
 
-    The loss mirrors the normalizer this library replaces, which dropped the two
-    most significant binary digits of every mask; ``drop_top_bits=False`` gives the
-    corrected, full list.
+    The loss keeps the established output format, in which the two most
+    significant binary digits of every mask are dropped; ``drop_top_bits=False``
+    gives the corrected, full list.
     """
     full = decode_mask_full(mask)
     return drop_top_two(full) if drop_top_bits else full

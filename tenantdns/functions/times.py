@@ -32,7 +32,7 @@ def event_time_text(ts: Column, dtype=None, clock: str = "12h") -> Column:
 
     ``clock="12h"`` (the default) prints the hour on a 12-hour clock with no AM/PM
     marker, so 00:21 and 12:21 both print ``12:21``; this keeps lines identical to
-    the normalizer this library replaces. ``clock="24h"`` prints 00 to 23. Fractions
+    the established output format. ``clock="24h"`` prints 00 to 23. Fractions
     of a second are truncated; the year is not padded.
     """
     if clock not in ("12h", "24h"):
@@ -64,7 +64,7 @@ def hour_start(ts: Column, dtype=None) -> Column:
 
 
 def decode_tai64n(label: Column) -> Column:
-    """Event time of a TAI64N label as the original normalizer read it.
+    """Event time of a TAI64N label, read the way the output format defines it.
 
     Only characters 10 to 17 (1-based) are read, as hex Unix seconds; the prefix is
     not checked and nanoseconds and leap offsets are ignored. A label with fewer

@@ -20,8 +20,8 @@ def enrolled_identities(identities: DataFrame, tenants: DataFrame, dedupe_tenant
     """Identities whose org has a tenant row, compared as exact strings.
 
     By default this is an inner join, so an org listed n times in the tenant
-    directory yields each identity n times, as the original job did (its lines and
-    counts are multiplied downstream). ``dedupe_tenants=True`` keeps each identity
+    directory yields each identity n times, which the established output format
+    relies on (its lines and counts are multiplied downstream). ``dedupe_tenants=True`` keeps each identity
     row once, however often its org is listed.
     """
     how = "left_semi" if dedupe_tenants else "inner"

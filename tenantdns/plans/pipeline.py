@@ -49,12 +49,13 @@ class Inputs:
 
 @dataclass
 class Options:
-    """Behaviour switches; the defaults reproduce the original job's output exactly.
+    """Behaviour switches; the defaults keep the established output format byte for byte.
 
     ``clock="12h"`` prints hours on a 12-hour clock with no AM/PM marker;
     ``drop_top_bits=True`` loses the two highest bits of text-log category masks;
     ``dedupe_tenants=False`` multiplies identities by their org's tenant listings.
-    Each of the three keeps a quirk of the original; flip it to correct it.
+    Each of the three keeps a long-standing quirk that downstream consumers of
+    the files may rely on; flip it to correct it.
     """
 
     label_mode: str = "type_label"
