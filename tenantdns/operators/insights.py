@@ -215,3 +215,41 @@ def count_quantiles_per_tenant(good: DataFrame, accuracy: int = 10_000) -> DataF
     return agg.select("tenant", *[F.col("_q")[i].cast("bigint").alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
+
+
+def identity_blocked_rates(prepared_good: DataFrame) -> DataFrame:
+    """Per identity: good rows, events, blocked events and their share, distinct cleaned domains."""
+    rows = prepared_good.select(
+        "orgId", "originId", "label", "qname_count",
+        clean_domain(F.col("qname")).alias("_domain"),
+        blocked_flag(F.col("handling"), F.col("_cats")).alias("_blocked"))
+    agg = rows.groupBy("orgId", "originId", "label").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("qname_count").cast("bigint").alias("events"),
+        F.sum(F.col("qname_count") * F.col("_blocked")).cast("bigint").alias("blocked_events"),
+        F.count_distinct("_domain").alias("domains"))
+    share = F.when(F.col("events") > 0, F.col("blocked_events") / F.col("events"))
+    return agg.select("orgId", "originId", "label", "rows", "events", "blocked_events",
+                      share.cast("double").alias("blocked_share"), "domains")
+
+
+def newly_seen_domains_per_day(logs: DataFrame, enrolled: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per tenant and UTC day, how many cleaned domains were first asked for that day.
+
+    Raw rows are reduced to the first time each origin asked each raw name before
+    anything is joined, so the join and the per-tenant minimum see one row per
+    (origin, name) instead of every query.
+    """
+    from tenantdns.functions.times import epoch_micros
+    from tenantdns.operators.routing import route
+
+    dtype = logs.schema["timestamp"].dataType
+    first = logs.where(F.col("timestamp").isNotNull() & F.col("qname").isNotNull() & F.col("origin_id").isNotNull()) \
+        .select(_log_origin_key(logs).alias("_origin_key"), "qname",
+                epoch_micros(F.col("timestamp"), dtype).alias("_us")) \
+        .groupBy("_origin_key", "qname").agg(F.min("_us").alias("_us"))
+    ids = identity_keys(enrolled).select("_origin_key", org_key(F.col("orgId")).alias("org_key"))
+    attributed = first.join(ids, "_origin_key").select("org_key", clean_domain(F.col("qname")).alias("domain"), "_us")
+    per_domain = route(attributed, directory).groupBy("tenant", "domain").agg(F.min("_us").alias("_us"))
+    day = F.date_from_unix_date(F.floor(F.col("_us") / 86_400_000_000).cast("int"))
+    return per_domain.groupBy("tenant", day.alias("day")).agg(F.count(F.lit(1)).alias("new_domains"))

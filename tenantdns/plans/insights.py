@@ -145,3 +145,16 @@ def malicious_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
     shared_folder(spark)
     examples = domain_examples(_stages(spark, folder).attributed).checkpoint(eager=True)
     return score_held_out(examples)
+
+
+def identity_blocked_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per enrolled identity: events, blocked events and share, distinct domains (good Parquet rows)."""
+    prepared = _stages(spark, folder).prepared
+    return ins.identity_blocked_rates(prepared.where(F.col("reject_reason").isNull()))
+
+
+def newly_seen_domains_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per tenant and UTC day, the number of cleaned domains first asked for that day."""
+    inputs = Inputs.from_folder(spark, folder)
+    st = stages(inputs)
+    return ins.newly_seen_domains_per_day(inputs.logs, st.enrolled, st.directory)

@@ -159,3 +159,21 @@ WRITE_REJECTS_SQL = _with(*PARQUET_CHAIN, DIRECTORY) + """
 SELECT coalesce(d.tenant, 'unknown') || '_failed' AS tenant, coalesce(d.device, CAST(p.org_key AS VARCHAR)) AS device,
   '2026-11-09' AS run_date, p.reject_reason, p.timestamp, p.handling, p.qname, p.orgId, p.originId, p.qname_count
 FROM prepared p LEFT JOIN directory d ON p.org_key = d.org_key WHERE p.reject_reason IS NOT NULL"""
+
+IDENTITY_BLOCKED_RATES_SQL = _with(*PARQUET_CHAIN) + f"""
+SELECT orgId, originId, label, count(*) AS "rows", sum(qname_count) AS events,
+  sum(qname_count * {BLOCKED.format(h='handling', c='cats')}) AS blocked_events,
+  CASE WHEN sum(qname_count) > 0
+       THEN sum(qname_count * {BLOCKED.format(h='handling', c='cats')}) / sum(qname_count) END AS blocked_share,
+  count(DISTINCT {CLEAN_QNAME.format(q='qname')}) AS domains
+FROM prepared WHERE reject_reason IS NULL GROUP BY orgId, originId, label"""
+
+NEWLY_SEEN_DOMAINS_PER_DAY_SQL = _with(ENROLLED, DIRECTORY) + f"""
+SELECT tenant, CAST(first_seen AS DATE) AS day, count(*) AS new_domains FROM (
+  SELECT coalesce(d.tenant, 'unknown') AS tenant, {CLEAN_QNAME.format(q='q.qname')} AS domain,
+    min(timezone('UTC', q.timestamp)) AS first_seen
+  FROM dns_queries q JOIN enrolled e ON q.origin_id = {INT64.format(s='e.originId')}
+  LEFT JOIN directory d ON d.org_key = {ORG_KEY.format(o='e.orgId')}
+  WHERE q.timestamp IS NOT NULL AND q.qname IS NOT NULL
+  GROUP BY 1, 2)
+GROUP BY 1, 2"""

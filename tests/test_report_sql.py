@@ -23,6 +23,8 @@ PAIRS = {
     "metric_points": (jobs.metric_points, sql.METRIC_POINTS_SQL),
     "tenant_metrics_upsert": (jobs.tenant_metrics_upsert, sql.TENANT_METRICS_UPSERT_SQL),
     "write_rejects": (jobs.write_rejects, sql.WRITE_REJECTS_SQL),
+    "identity_blocked_rates": (insights.identity_blocked_rates, sql.IDENTITY_BLOCKED_RATES_SQL),
+    "newly_seen_domains_per_day": (insights.newly_seen_domains_per_day, sql.NEWLY_SEEN_DOMAINS_PER_DAY_SQL),
 }
 
 
