@@ -80,9 +80,12 @@ def run_normalization(
         points = met.metric_points(met.org_measures(routed, max_lines), **publishing.kwargs())
         run_point = met.run_point(spark, met.RUN_SECONDS, seconds, **publishing.kwargs())
         write_metric_points(points.unionByName(run_point), metrics_path, run_time)
-    except Exception:
-        failure = met.run_point(spark, met.RUN_FAILURES, 1.0, **publishing.kwargs())
-        write_metric_points(failure, metrics_path, run_time)
+    except Exception as error:
+        try:
+            failure = met.run_point(spark, met.RUN_FAILURES, 1.0, **publishing.kwargs())
+            write_metric_points(failure, metrics_path, run_time)
+        except Exception as report_error:
+            error.add_note(f"the failure point could not be written either: {report_error}")
         raise
     finally:
         if routed is not None:
