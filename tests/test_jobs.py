@@ -88,3 +88,26 @@ def test_failed_run_emits_one_point_and_fails(spark):
         run_normalization(spark, inputs, out, DEFAULT_RUN_TIME)
     points = read_metric_points(spark, out + "_metrics", DEFAULT_RUN_TIME).collect()
     assert [(p.name, p.value, p.tenant, p.device) for p in points] == [("sit.umb.failures.count", 1.0, "all", "all")]
+
+
+def test_job_over_files_matches_job_over_tables(spark):
+    """Text log files and CSV directories through the path entry give the same lines."""
+    import os
+    import tempfile
+
+    from tenantdns.plans.jobs import normalize_logs
+
+    src = dataset("odd")
+    files = tempfile.mkdtemp(prefix="tenantdns-files-")
+    spark.read.parquet(os.path.join(src, "dns_log_lines.parquet")).coalesce(3) \
+        .write.option("compression", "snappy").text(os.path.join(files, "logs"))
+    for name in ("origin_identities", "tenant_routes"):
+        (spark.read.parquet(os.path.join(src, f"{name}.parquet")).coalesce(1).write
+            .option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").csv(os.path.join(files, f"{name}.csv")))
+    report = normalize_logs(
+        spark, os.path.join(files, "logs"), os.path.join(files, "origin_identities.csv"),
+        os.path.join(files, "tenant_routes.csv"), run_folder(spark, "from_files"), DEFAULT_RUN_TIME,
+        log_format="text")
+    lines = read_data_lines(spark, report.output_path, report.run_time)
+    assert_same_rows(spark_rows(lines), duck_rows(src, jobs_sql.NORMALIZE_TEXT_JOB_SQL))
