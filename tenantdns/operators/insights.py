@@ -49,9 +49,16 @@ def unattributed_origins(logs: DataFrame, enrolled: DataFrame, identities: DataF
         "last_seen", F.coalesce(F.col("known_elsewhere"), F.lit(False)).alias("known_elsewhere"))
 
 
-def inactive_tenant_orgs(directory: DataFrame, attributed: DataFrame, enrolled: DataFrame) -> DataFrame:
-    """Directory orgs with no attributed rows, and how many enrolled identities they have."""
-    active = attributed.select(org_key(F.col("orgId")).alias("org_key")).distinct()
+def inactive_tenant_orgs(directory: DataFrame, logs: DataFrame, enrolled: DataFrame) -> DataFrame:
+    """Directory orgs with no attributed rows, and how many enrolled identities they have.
+
+    An org has attributed rows exactly when one of its enrolled origins appears
+    in the log, so only the log's distinct origin ids are needed, not the
+    collapsed rows.
+    """
+    seen = logs.where(F.col("origin_id").isNotNull()).select(_log_origin_key(logs).alias("_origin_key")).distinct()
+    active = identity_keys(enrolled).join(seen, "_origin_key", "left_semi") \
+        .select(org_key(F.col("orgId")).alias("org_key")).distinct()
     identities = enrolled.groupBy(org_key(F.col("orgId")).alias("org_key")).agg(F.count(F.lit(1)).alias("identities"))
     idle = directory.join(active, "org_key", "left_anti").join(identities, "org_key", "left")
     return idle.select("org_key", "tenant", "device", F.coalesce("identities", F.lit(0)).cast("bigint").alias("identities"))
@@ -163,9 +170,11 @@ def origin_volume_anomalies(logs: DataFrame, sigmas: float = 3.0) -> DataFrame:
     hourly = logs.where(F.col("timestamp").isNotNull() & F.col("origin_id").isNotNull()).select(
         _log_origin_key(logs).alias("origin_id"), hour_start(F.col("timestamp"), dtype).alias("hour")) \
         .groupBy("origin_id", "hour").agg(F.count(F.lit(1)).alias("queries"))
-    stats = hourly.groupBy("origin_id").agg(
-        F.avg("queries").alias("mean"), F.stddev_pop("queries").alias("stddev"))
-    flagged = hourly.join(stats, "origin_id").where(
+    # One row per origin and hour remains, so a busy origin adds at most one row per hour here.
+    per_origin = Window.partitionBy("origin_id")
+    stats = hourly.select("*", F.avg("queries").over(per_origin).alias("mean"),
+                          F.stddev_pop("queries").over(per_origin).alias("stddev"))
+    flagged = stats.where(
         (F.col("stddev") > 0) & (F.col("queries") > F.col("mean") + sigmas * F.col("stddev")))
     return flagged.select(F.col("origin_id").cast("bigint"), "hour", "queries", "mean", "stddev")
 

@@ -31,8 +31,9 @@ def unattributed_origins(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inactive_tenant_orgs(spark: SparkSession, folder: str) -> DataFrame:
-    st = _stages(spark, folder)
-    return ins.inactive_tenant_orgs(st.directory, st.attributed, st.enrolled)
+    inputs = Inputs.from_folder(spark, folder)
+    st = stages(inputs)
+    return ins.inactive_tenant_orgs(st.directory, inputs.logs, st.enrolled)
 
 
 def _routed_rejects(st) -> DataFrame:

@@ -115,3 +115,16 @@ def test_origin_priority(spark):
     got = {r.record_id: (r.origin_id, r.reason) for r in resolve_origin(df).collect()}
     assert got == {1: ("b", None), 2: ("a", None), 3: (None, "unknown_type"), 4: (None, "unknown_type"),
                    5: (None, None)}
+
+
+def test_inactive_orgs_have_no_logged_origin(spark):
+    """Made-up directory rows: org 1 is active, org 2 has an identity but no traffic, org 3 has none."""
+    from tenantdns.operators.insights import inactive_tenant_orgs
+
+    directory = spark.createDataFrame([(1, "t", "a"), (2, "t", "b"), (3, "u", "c")],
+                                      "org_key int, tenant string, device string")
+    enrolled = spark.createDataFrame([("1", "3", "10", "x"), ("2", "3", " 20", "y"), ("2", "3", "n/a", "z")],
+                                     "orgId string, originTypeId string, originId string, label string")
+    logs = spark.createDataFrame([(10,), (10,), (None,), (30,)], "origin_id bigint")
+    got = sorted(tuple(r) for r in inactive_tenant_orgs(directory, logs, enrolled).collect())
+    assert got == [(2, "t", "b", 2), (3, "u", "c", 0)]
