@@ -19,7 +19,7 @@ from tenantdns.functions.domains import clean_domain
 from tenantdns.functions.keys import org_key
 from tenantdns.functions.labels import identity_label, render_line
 from tenantdns.functions.times import decode_tai64n, event_time_text
-from tenantdns.functions.verdicts import PROXY_VERDICTS, blocked_flag
+from tenantdns.functions.verdicts import BLOCKING_VERDICTS, PROXY_CATEGORY, PROXY_VERDICTS, blocked_flag
 from tenantdns.operators.attribution import ATTRIBUTED_COLUMNS
 
 NORMALIZED_COLUMNS = ("timeStamp", "label", "in", "out", "sum", "qname", "port", "blocked")
@@ -31,12 +31,12 @@ def int32_count(count: Column) -> Column:
     return (F.pmod(count + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
 
 
-def parquet_reject_reason(df: DataFrame) -> Column:
+def parquet_reject_reason(df: DataFrame, proxied=PROXY_VERDICTS) -> Column:
     """First failing rule of a Parquet row: NULL time, NULL name, or a proxy verdict without categories."""
     return (
         F.when(F.col("timestamp").isNull(), F.lit("bad_timestamp"))
         .when(F.col("qname").isNull(), F.lit("null_qname"))
-        .when(F.col("categories").isNull() & F.col("handling").isin(*PROXY_VERDICTS), F.lit("bad_categories"))
+        .when(F.col("categories").isNull() & F.col("handling").isin(*proxied), F.lit("bad_categories"))
     )
 
 
@@ -53,6 +53,7 @@ def prepare(
     attributed: DataFrame,
     text: bool = False,
     drop_top_bits: bool = True,
+    proxied=PROXY_VERDICTS,
 ) -> DataFrame:
     """The attributed columns plus ``org_key``, ``reject_reason``, ``_event_time`` and ``_cats``.
 
@@ -68,11 +69,13 @@ def prepare(
         reason = text_reject_reason(F.col("categories"), F.col("_event_time"), F.col("qname"))
     else:
         staged = attributed.select("*", F.col("timestamp").alias("_event_time"), F.col("categories").alias("_cats"))
-        reason = parquet_reject_reason(staged)
+        reason = parquet_reject_reason(staged, proxied)
     return staged.select("*", org_key(F.col("orgId")).alias("org_key"), reason.alias("reject_reason"))
 
 
-def normalized_fields(prepared: DataFrame, label_mode: str = "type_label", clock: str = "12h") -> list[Column]:
+def normalized_fields(prepared: DataFrame, label_mode: str = "type_label", clock: str = "12h",
+                      blocking=BLOCKING_VERDICTS, proxied=PROXY_VERDICTS,
+                      proxy_category: int = PROXY_CATEGORY) -> list[Column]:
     """Column expressions of the eight output fields over prepared rows."""
     count = int32_count(F.col("qname_count"))
     return [
@@ -83,7 +86,7 @@ def normalized_fields(prepared: DataFrame, label_mode: str = "type_label", clock
         count.alias("sum"),
         clean_domain(F.col("qname")).alias("qname"),
         F.lit(DNS_PORT).alias("port"),
-        blocked_flag(F.col("handling"), F.col("_cats")).alias("blocked"),
+        blocked_flag(F.col("handling"), F.col("_cats"), blocking, proxied, proxy_category).alias("blocked"),
     ]
 
 
@@ -93,11 +96,16 @@ def normalize_events(
     label_mode: str = "type_label",
     clock: str = "12h",
     drop_top_bits: bool = True,
+    **rules,
 ) -> DataFrame:
-    """Good attributed rows as ``org_key`` plus the eight normalized columns."""
-    prepared = prepare(attributed, text, drop_top_bits)
+    """Good attributed rows as ``org_key`` plus the eight normalized columns.
+
+    ``rules`` may override ``blocking``, ``proxied`` and ``proxy_category`` of the
+    blocked flag.
+    """
+    prepared = prepare(attributed, text, drop_top_bits, rules.get("proxied", PROXY_VERDICTS))
     good = prepared.where(F.col("reject_reason").isNull())
-    return good.select("org_key", *normalized_fields(good, label_mode, clock))
+    return good.select("org_key", *normalized_fields(good, label_mode, clock, **rules))
 
 
 def split_rejects(attributed: DataFrame, text: bool = False) -> DataFrame:
@@ -112,9 +120,9 @@ def render_lines(normalized: DataFrame) -> DataFrame:
     return normalized.select("org_key", render_line(*[F.col(c) for c in NORMALIZED_COLUMNS]).alias("line"))
 
 
-def line_of(prepared: DataFrame, label_mode: str = "type_label", clock: str = "12h") -> Column:
+def line_of(prepared: DataFrame, label_mode: str = "type_label", clock: str = "12h", **rules) -> Column:
     """The rendered line of a good prepared row, NULL for a reject."""
-    fields = normalized_fields(prepared, label_mode, clock)
+    fields = normalized_fields(prepared, label_mode, clock, **rules)
     return F.when(F.col("reject_reason").isNull(), render_line(*fields))
 
 

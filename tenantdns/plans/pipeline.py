@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenantdns.operators.attribution import attribute_events
 from tenantdns.operators.collapse import collapse_events
 from tenantdns.operators.identities import enrolled_identities, exclude_orgs, tenant_directory
+from tenantdns.functions.verdicts import BLOCKING_VERDICTS, PROXY_CATEGORY, PROXY_VERDICTS
 from tenantdns.operators.normalize import int32_count, line_of, prepare, reject_payload
 from tenantdns.operators.routing import route
 from tenantdns.sources import (
@@ -55,13 +56,21 @@ class Options:
     ``drop_top_bits=True`` loses the two highest bits of text-log category masks;
     ``dedupe_tenants=False`` multiplies identities by their org's tenant listings.
     Each of the three keeps a long-standing quirk that downstream consumers of
-    the files may rely on; flip it to correct it.
+    the files may rely on; flip it to correct it. The verdict lists and the proxy
+    category define the blocked flag (and which verdicts need categories).
     """
 
     label_mode: str = "type_label"
     clock: str = "12h"
     drop_top_bits: bool = True
     dedupe_tenants: bool = False
+    blocking: tuple = BLOCKING_VERDICTS
+    proxied: tuple = PROXY_VERDICTS
+    proxy_category: int = PROXY_CATEGORY
+
+    def rules(self) -> dict:
+        """The blocked-request rule: blocking verdicts, proxied verdicts and the proxy category."""
+        return {"blocking": self.blocking, "proxied": self.proxied, "proxy_category": self.proxy_category}
 
 
 @dataclass
@@ -79,7 +88,7 @@ def stages(inputs: Inputs, options: Options | None = None) -> Stages:
     collapsed = collapse_events(inputs.logs)
     enrolled = enrolled_identities(inputs.identities, inputs.tenants, options.dedupe_tenants)
     attributed = attribute_events(collapsed, enrolled)
-    prepared = prepare(attributed, inputs.text, options.drop_top_bits)
+    prepared = prepare(attributed, inputs.text, options.drop_top_bits, options.proxied)
     return Stages(collapsed, enrolled, attributed, prepared, tenant_directory(inputs.tenants))
 
 
@@ -96,7 +105,7 @@ def routed_rows(st: Stages, options: Options | None = None, carry: tuple[str, ..
         "org_key",
         "reject_reason",
         F.when(F.col("reject_reason").isNull(), int32_count(F.col("qname_count"))).alias("in"),
-        line_of(p, options.label_mode, options.clock).alias("line"),
+        line_of(p, options.label_mode, options.clock, **options.rules()).alias("line"),
         F.when(F.col("reject_reason").isNotNull(), reject_payload(p)).alias("_reject"),
     )
     rows = rows.select(*carry, "org_key", "reject_reason", "in", "line", F.coalesce("line", "_reject").alias("payload"))
@@ -114,7 +123,8 @@ def routed_good(st: Stages, options: Options | None = None) -> DataFrame:
 
     options = options or Options()
     good = st.prepared.where(F.col("reject_reason").isNull())
-    fields = good.select("org_key", "categories", *normalized_fields(good, options.label_mode, options.clock))
+    fields = good.select("org_key", "categories",
+                         *normalized_fields(good, options.label_mode, options.clock, **options.rules()))
     lined = fields.select("*", render_line(*[F.col(c) for c in NORMALIZED_COLUMNS]).alias("line"))
     return route(lined.select("org_key", "timeStamp", "label", "in", "qname", "blocked", "categories", "line"),
                  st.directory)

@@ -185,3 +185,16 @@ def test_event_time_text_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", original)
     assert all(r == results[0] for r in results)
     assert results[0] == [("2026-11-02T01:05:09", "2026-11-02T13:05:09"), ("2018-01-01T12:21:56", "2018-01-01T00:21:56")]
+
+
+def test_blocked_rule_is_configurable(spark):
+    ts = dt.datetime(2026, 11, 2, tzinfo=UTC)
+    rows = [Row(timestamp=ts, handling=h, categories=[7], qname="a.example", orgId="1", originTypeId="3",
+                originId="5", label="x", qname_count=1) for h in ("BLOCKED", "url-proxy", "blocked")]
+    df = spark.createDataFrame(rows, "timestamp timestamp, handling string, categories array<int>, qname string, "
+                                     "orgId string, originTypeId string, originId string, label string, "
+                                     "qname_count bigint")
+    default = sorted(r.blocked for r in normalize_events(df).collect())
+    custom = sorted(r.blocked for r in normalize_events(df, blocking=("BLOCKED",), proxy_category=7).collect())
+    assert default == [0, 0, 1]
+    assert custom == [0, 1, 1]
