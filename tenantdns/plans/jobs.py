@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tenantdns.operators import metrics as met
 from tenantdns.plans.pipeline import Inputs, Options, routed_rows, stages
-from tenantdns.plans.workspace import run_folder
+from tenantdns.plans.workspace import path_exists, run_folder
 from tenantdns.sinks import read_data_lines, read_metric_points, write_metric_points, write_run_files
 
 # Fixed run time of the packaged queries, so their output is reproducible.
@@ -249,12 +249,6 @@ def tenant_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return read_metric_points(spark, history).select("run_time", "org_key", "name", "value", "tenant", "device")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def interrupted_then_rerun(spark: SparkSession, inputs: Inputs, output_path: str, run_time: dt.datetime,
                            wait_seconds: float = 0.5, **kwargs) -> RunReport:
     """Start a run, cancel its Spark jobs once it begins writing, then run it again.
@@ -281,7 +275,7 @@ def interrupted_then_rerun(spark: SparkSession, inputs: Inputs, output_path: str
     worker = threading.Thread(target=first_attempt, daemon=True)
     worker.start()
     deadline = time.monotonic() + 600
-    while not done.is_set() and not _path_exists(spark, output_path) and time.monotonic() < deadline:
+    while not done.is_set() and not path_exists(spark, output_path) and time.monotonic() < deadline:
         time.sleep(0.05)
     done.wait(wait_seconds)
     spark.sparkContext.cancelJobGroup(group)

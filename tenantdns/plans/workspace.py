@@ -28,6 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's output."""
     return f"{shared_folder(spark)}/tenantdns/{name}-{uuid.uuid4().hex}"
