@@ -104,7 +104,12 @@ def normalize_logs(
     exclusions: str | DataFrame | None = None,
     **kwargs,
 ) -> RunReport:
-    """The job entry over paths: Parquet logs when ``log_format`` is exactly ``parquet``, else text."""
+    """The job entry over paths: Parquet logs when ``log_format`` is exactly ``parquet``, else text.
+
+    ``exclusions`` is a path or table of org ids to drop, ``"beside"`` for an
+    ``excluded.csv`` next to the identity file, or None for no exclusions. A list
+    that is missing or has no ``org_id`` column excludes nothing.
+    """
     from tenantdns.operators.identities import exclude_orgs
     from tenantdns.sources import read_log_lines, read_parquet_logs, scan_exclusions, scan_identities, scan_tenants
     from tenantdns.sources import text_log_fields
@@ -112,6 +117,10 @@ def normalize_logs(
     text = log_format != "parquet"
     log_df = text_log_fields(read_log_lines(spark, logs)) if text else read_parquet_logs(spark, logs)
     ids = scan_identities(spark, identities)
+    if isinstance(exclusions, str) and exclusions == "beside":
+        from tenantdns.sources import exclusions_beside
+
+        exclusions = exclusions_beside(identities)
     if exclusions is not None:
         ids = exclude_orgs(ids, scan_exclusions(spark, exclusions))
     inputs = Inputs(log_df, ids, scan_tenants(spark, tenants), text)

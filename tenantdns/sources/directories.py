@@ -15,13 +15,36 @@ TENANT_COLUMNS = ("orgId", "originId", "tenantId", "deviceId", "region", "s3buck
 _POSITION_BITS = 40
 
 
-def _is_parquet(path: str) -> bool:
-    return path.rstrip("/").endswith(".parquet")
-
-
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table, or a CSV file with a header read with every column as text."""
-    if _is_parquet(path):
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether a folder without a telling suffix holds Parquet part files."""
+    try:
+        jvm = spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/*.parquet")
+        fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = fs.globStatus(pattern)
+        return found is not None and len(found) > 0
+    except Exception:
+        return False
+
+
+def _is_parquet(path: str, spark: SparkSession | None = None) -> bool:
+    stripped = path.rstrip("/")
+    if stripped.endswith(".parquet"):
+        return True
+    if stripped.endswith((".csv", ".txt", ".gz", ".snappy")) or spark is None:
+        return False
+    return _holds_parquet(spark, stripped)
+
+
+def read_table(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
+    """A Parquet table, or a CSV file with a header read with every column as text.
+
+    ``fmt`` ("parquet" or "csv") forces the format; otherwise a ``.parquet``
+    suffix, or a folder holding ``*.parquet`` files, means Parquet and anything
+    else CSV.
+    """
+    parquet = fmt == "parquet" if fmt else _is_parquet(path, spark)
+    if parquet:
         return spark.read.parquet(path)
     return spark.read.option("header", "true").option("inferSchema", "false").csv(path)
 
@@ -88,8 +111,8 @@ def scan_tenants(spark: SparkSession, source: str | DataFrame, order_column: str
     if not exact_positions:
         df = read_table(spark, source)
         return df.select(*[F.col(c).cast("string").alias(c) for c in TENANT_COLUMNS],
-                         _scan_order(df, _is_parquet(source)).alias("pos"))
-    df = _with_position(read_table(spark, source), _is_parquet(source))
+                         _scan_order(df, _is_parquet(source, spark)).alias("pos"))
+    df = _with_position(read_table(spark, source), _is_parquet(source, spark))
     return df.select(*[F.col(c).cast("string").alias(c) for c in TENANT_COLUMNS], "pos")
 
 

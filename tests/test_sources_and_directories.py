@@ -128,3 +128,18 @@ def test_inactive_orgs_have_no_logged_origin(spark):
     logs = spark.createDataFrame([(10,), (10,), (None,), (30,)], "origin_id bigint")
     got = sorted(tuple(r) for r in inactive_tenant_orgs(directory, logs, enrolled).collect())
     assert got == [(2, "t", "b", 2), (3, "u", "c", 0)]
+
+
+def test_parquet_folder_without_suffix_is_read_as_parquet(spark):
+    from tenantdns.sources import read_table
+
+    folder = os.path.join(_scratch(), "identities")
+    spark.read.parquet(os.path.join(dataset("odd"), "origin_identities.parquet")).write.parquet(folder)
+    assert read_table(spark, folder).columns == ["orgId", "originId", "label", "originTypeId"]
+
+
+def test_exclusions_beside_the_identity_file(spark):
+    from tenantdns.sources import exclusions_beside
+
+    assert exclusions_beside("/data/dirs/identities.csv") == "/data/dirs/excluded.csv"
+    assert exclusions_beside("s3://b/dirs/identities.csv/") == "s3://b/dirs/excluded.csv"
