@@ -37,6 +37,13 @@ def audit_lines(lines: DataFrame, column: str = "value") -> DataFrame:
                          ok.alias("ok"))
 
 
+def audit_with_quarantine(lines: DataFrame, quarantine_path: str, column: str = "value") -> DataFrame:
+    """Audit every line and write the lines that are not ok, unchanged, to a Parquet table."""
+    audited = audit_lines(lines, column)
+    audited.where(~F.col("ok")).select("value").write.parquet(quarantine_path)
+    return audited
+
+
 def parse_text_schema() -> str:
     return ", ".join(f"_c{i} STRING" for i in range(TEXT_FIELD_COUNT))
 

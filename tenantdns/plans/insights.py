@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantdns.operators import insights as ins
-from tenantdns.operators.audit import audit_lines, text_to_parquet_rows
+from tenantdns.operators.audit import audit_with_quarantine, text_to_parquet_rows
 from tenantdns.operators.components import shared_origin_components as _components
 from tenantdns.operators.normalize import render_lines
 from tenantdns.operators import normalize as norm
@@ -107,10 +107,7 @@ def _lines_table(spark, folder) -> DataFrame:
 
 def text_line_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Audit every line; the lines that are not ok are written unchanged to a quarantine table."""
-    audited = audit_lines(_lines_table(spark, folder))
-    quarantine = run_folder(spark, "text_line_quarantine")
-    audited.where(~F.col("ok")).select("value").write.parquet(quarantine)
-    return audited
+    return audit_with_quarantine(_lines_table(spark, folder), run_folder(spark, "text_line_quarantine"))
 
 
 def text_to_parquet_logs(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,3 +143,15 @@ def test_exclusions_beside_the_identity_file(spark):
 
     assert exclusions_beside("/data/dirs/identities.csv") == "/data/dirs/excluded.csv"
     assert exclusions_beside("s3://b/dirs/identities.csv/") == "s3://b/dirs/excluded.csv"
+
+
+def test_bad_lines_go_to_quarantine_unchanged(spark):
+    from collections import Counter
+
+    from tenantdns.operators.audit import audit_with_quarantine
+
+    lines = spark.read.parquet(os.path.join(dataset("odd"), "dns_log_lines.parquet"))
+    path = os.path.join(_scratch(), "quarantine")
+    audited = audit_with_quarantine(lines, path)
+    bad = Counter(r.value for r in audited.where("NOT ok").collect())
+    assert bad and Counter(r.value for r in spark.read.parquet(path).collect()) == bad
