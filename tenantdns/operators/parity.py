@@ -42,3 +42,26 @@ def as_text_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
               field(F.col("origin_id")), dash, field(F.col("qname")), dash, dash, dash, dash,
               categories_hex(F.col("categories"))]
     return rows.select(F.concat_ws(" ", *fields).alias("value")), rows
+
+
+def format_parity(logs: DataFrame, identities: DataFrame, tenants: DataFrame) -> DataFrame:
+    """Output lines whose number of copies differs between the Parquet rows and their text rendering.
+
+    Both forms go through the whole normalizer (collapse, enrolment,
+    attribution, normalization) with the same identities and tenants; the line
+    counts per (org_key, line) are compared with a full outer join.
+    """
+    from tenantdns.operators import normalize as norm
+    from tenantdns.plans.pipeline import Inputs, stages
+    from tenantdns.sources import parse_text_lines, text_log_fields
+
+    lines, rows = as_text_lines(logs)
+    parquet = norm.render_lines(norm.normalize_events(stages(Inputs(rows, identities, tenants)).attributed))
+    text_inputs = Inputs(text_log_fields(parse_text_lines(lines)), identities, tenants, text=True)
+    text = norm.render_lines(norm.normalize_events(stages(text_inputs).attributed, text=True))
+    pc = parquet.groupBy("org_key", "line").agg(F.count(F.lit(1)).alias("parquet_count"))
+    tc = text.groupBy("org_key", "line").agg(F.count(F.lit(1)).alias("text_count"))
+    both = pc.join(tc, ["org_key", "line"], "full")
+    p = F.coalesce(F.col("parquet_count"), F.lit(0))
+    t = F.coalesce(F.col("text_count"), F.lit(0))
+    return both.where(p != t).select("org_key", "line", p.alias("parquet_count"), t.alias("text_count"))

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tenantdns.operators import insights as ins
 from tenantdns.operators.audit import audit_with_quarantine, text_to_parquet_rows
 from tenantdns.operators.components import shared_origin_components as _components
-from tenantdns.operators.normalize import render_lines
-from tenantdns.operators import normalize as norm
 from tenantdns.operators.routing import route
 from tenantdns.plans.pipeline import Inputs, routed_good, stages
 from tenantdns.plans.workspace import run_folder
@@ -119,20 +117,10 @@ def text_to_parquet_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_parity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Lines whose number of copies differs between the Parquet path and its text rendering."""
-    from tenantdns.operators.parity import as_text_lines
-    from tenantdns.sources import parse_text_lines, text_log_fields
+    from tenantdns.operators.parity import format_parity
 
     inputs = Inputs.from_folder(spark, folder)
-    lines, rows = as_text_lines(inputs.logs)
-    parquet = render_lines(norm.normalize_events(stages(Inputs(rows, inputs.identities, inputs.tenants)).attributed))
-    text_inputs = Inputs(text_log_fields(parse_text_lines(lines)), inputs.identities, inputs.tenants, text=True)
-    text = render_lines(norm.normalize_events(stages(text_inputs).attributed, text=True))
-    pc = parquet.groupBy("org_key", "line").agg(F.count(F.lit(1)).alias("parquet_count"))
-    tc = text.groupBy("org_key", "line").agg(F.count(F.lit(1)).alias("text_count"))
-    both = pc.join(tc, ["org_key", "line"], "full")
-    p = F.coalesce(F.col("parquet_count"), F.lit(0))
-    t = F.coalesce(F.col("text_count"), F.lit(0))
-    return both.where(p != t).select("org_key", "line", p.alias("parquet_count"), t.alias("text_count"))
+    return format_parity(inputs.logs, inputs.identities, inputs.tenants)
 
 
 def malicious_domain_classifier(spark: SparkSession, folder: str) -> DataFrame:
