@@ -198,3 +198,21 @@ def test_blocked_rule_is_configurable(spark):
     custom = sorted(r.blocked for r in normalize_events(df, blocking=("BLOCKED",), proxy_category=7).collect())
     assert default == [0, 0, 1]
     assert custom == [0, 1, 1]
+
+
+def test_timestamp_without_zone_is_read_as_utc(spark):
+    from tenantdns.functions import hour_start
+
+    values = [dt.datetime(2026, 11, 2, 13, 5, 9, 999_999), dt.datetime(1969, 12, 31, 23, 59, 59, 500_000),
+              dt.datetime(2018, 1, 1, 0, 21, 56, 648_000)]
+    ntz = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
+    tz = spark.createDataFrame([(v.replace(tzinfo=UTC),) for v in values], "ts timestamp")
+
+    def render(df):
+        dtype = df.schema["ts"].dataType
+        return [tuple(r) for r in df.select(event_time_text(F.col("ts"), dtype),
+                                            event_time_text(F.col("ts"), dtype, "24h"),
+                                            F.unix_micros(hour_start(F.col("ts"), dtype))).collect()]
+
+    assert render(ntz) == render(tz)
+    assert render(tz)[1][:2] == ("1969-12-31T11:59:59", "1969-12-31T23:59:59")
