@@ -155,3 +155,20 @@ def test_bad_lines_go_to_quarantine_unchanged(spark):
     audited = audit_with_quarantine(lines, path)
     bad = Counter(r.value for r in audited.where("NOT ok").collect())
     assert bad and Counter(r.value for r in spark.read.parquet(path).collect()) == bad
+
+
+def test_text_origin_ids_keep_their_type_and_match_exactly(spark):
+    import datetime as dt
+
+    from tenantdns.operators.attribution import attribute_events
+    from tenantdns.operators.collapse import collapse_events
+
+    ts = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    logs = read_parquet_logs(spark, spark.createDataFrame(
+        [(ts, "normal", [1], "a.example", "10"), (ts, "normal", [1], "a.example", "010"),
+         (ts, "normal", [1], "a.example", None)],
+        "timestamp timestamp, handling string, categories array<int>, qname string, origin_id string"))
+    assert dict(logs.dtypes)["origin_id"] == "string"
+    ids = spark.createDataFrame([Row(orgId="1", originTypeId="3", originId="10", label="x")])
+    got = attribute_events(collapse_events(logs), ids).collect()
+    assert [(r.originId, r.qname_count) for r in got] == [("10", 1)]
