@@ -29,8 +29,14 @@ ALL = "all"
 
 
 def utf16_units(text: Column) -> Column:
-    """Number of UTF-16 code units (characters beyond the BMP count two)."""
-    return F.octet_length(F.encode(text, "UTF-16BE")) / 2
+    """Number of UTF-16 code units (characters beyond the BMP count two).
+
+    A line whose UTF-8 byte count equals its character count is ASCII, and its
+    length is the answer; only other lines are encoded to count their units.
+    """
+    chars = F.length(text)
+    return F.when(F.octet_length(text) == chars, chars) \
+        .otherwise(F.octet_length(F.encode(text, "UTF-16BE")) / 2)
 
 
 def org_measures(routed: DataFrame, max_lines: int = DEFAULT_MAX_LINES) -> DataFrame:

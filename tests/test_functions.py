@@ -216,3 +216,12 @@ def test_timestamp_without_zone_is_read_as_utc(spark):
 
     assert render(ntz) == render(tz)
     assert render(tz)[1][:2] == ("1969-12-31T11:59:59", "1969-12-31T23:59:59")
+
+
+def test_utf16_units(spark):
+    from tenantdns.operators.metrics import utf16_units
+
+    texts = ["abc", "é", "a\U0001F600é", "", None, "中文\U00010348"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(utf16_units(F.col("s"))).collect()]
+    assert got == [len(t.encode("utf-16-be")) // 2 if t is not None else None for t in texts]
