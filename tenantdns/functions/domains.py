@@ -3,10 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One final dot; \z is the true end (Java's $ also matches before a final newline).
-_FINAL_DOT = r"\.\z"
-# Leading and trailing characters at or below U+0020 (spaces, tabs, controls).
-_EDGE_BLANKS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+# Characters stripped from both ends of a name: every code point up to U+0020
+# (controls, tab, newline, space).
+EDGE_BLANKS = "".join(chr(c) for c in range(0x21))
 
 
 def clean_domain(qname: Column) -> Column:
@@ -16,8 +15,9 @@ def clean_domain(qname: Column) -> Column:
     both ends; then, if a comma remains, drop trailing empty comma pieces and keep
     the last piece (not trimmed again). Search-domain forms such as
     ``db._udp.loc,example.org.`` therefore reduce to ``example.org``. Case and
-    inner blanks are kept; NULL stays NULL.
+    inner blanks are kept; NULL stays NULL. Only plain string functions are used,
+    no regular expressions.
     """
-    no_dot = F.regexp_replace(qname, _FINAL_DOT, "")
-    trimmed = F.regexp_replace(no_dot, _EDGE_BLANKS, "")
+    no_dot = F.when(qname.endswith("."), qname.substr(F.lit(1), F.length(qname) - 1)).otherwise(qname)
+    trimmed = F.btrim(no_dot, F.lit(EDGE_BLANKS))
     return F.substring_index(F.rtrim(trimmed, F.lit(",")), ",", -1)
