@@ -209,6 +209,16 @@ def output_manifest(spark: SparkSession, folder: str, max_lines: int = 1000, pre
     return manifest(spark, out, DEFAULT_RUN_TIME, prefix)
 
 
+def tenant_delivery_summary(spark: SparkSession, folder: str, max_lines: int = 1000) -> DataFrame:
+    """Write good lines in files of at most ``max_lines`` lines; per tenant and device, files, lines and bytes."""
+    from tenantdns.sinks.manifest import delivery_summary
+
+    out = run_folder(spark, "tenant_delivery_summary")
+    good = _routed(spark, folder).where(F.col("reject_reason").isNull())
+    write_run_files(good, out, DEFAULT_RUN_TIME, max_lines)
+    return delivery_summary(spark, out, DEFAULT_RUN_TIME)
+
+
 def reconcile(spark: SparkSession, routed: DataFrame, report: RunReport) -> DataFrame:
     """Per tenant and device: attributed, good and rejected rows against what was read back."""
     from tenantdns.sinks import REJECT_SUFFIX, read_rejects

@@ -32,3 +32,26 @@ def output_manifest(spark: SparkSession, output_path: str, run_time: dt.datetime
     if prefix:
         parts.insert(0, F.lit(prefix))
     return files.select("path", "tenant", "device", "run_date", "lines", F.concat_ws("/", *parts).alias("delivery_key"))
+
+
+def delivery_summary(spark: SparkSession, output_path: str, run_time: dt.datetime) -> DataFrame:
+    """Per tenant and device of a run: data files, lines, and compressed bytes on storage.
+
+    File sizes come from the scan's file metadata, taken once per file before
+    summing, so a file's size is not counted once per line.
+    """
+    lines = _lines_with_size(spark, output_path, run_time)
+    files = lines.groupBy("tenant", "device", "path").agg(
+        F.count(F.lit(1)).alias("_lines"), F.max("_bytes").alias("_bytes"))
+    return files.groupBy("tenant", "device").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("_lines").cast("bigint").alias("lines"),
+        F.sum("_bytes").cast("bigint").alias("compressed_bytes"))
+
+
+def _lines_with_size(spark: SparkSession, output_path: str, run_time: dt.datetime) -> DataFrame:
+    from tenantdns.sinks.files import REJECT_SUFFIX, _read_files
+
+    df = _read_files(spark, output_path, run_time).where(~F.col("tenant").endswith(REJECT_SUFFIX))
+    return df.select("tenant", "device", F.col("_metadata.file_path").alias("path"),
+                     F.col("_metadata.file_size").alias("_bytes"))

@@ -111,3 +111,17 @@ def test_job_over_files_matches_job_over_tables(spark):
         log_format="text")
     lines = read_data_lines(spark, report.output_path, report.run_time)
     assert_same_rows(spark_rows(lines), duck_rows(src, jobs_sql.NORMALIZE_TEXT_JOB_SQL))
+
+
+def test_delivery_summary_agrees_with_manifest(spark):
+    import os
+
+    summary = {(r.tenant, r.device): r for r in jobs.tenant_delivery_summary(spark, dataset("odd"), max_lines=40).collect()}
+    manifest = jobs.output_manifest(spark, dataset("odd"), max_lines=40)
+    per_route = {}
+    for r in manifest.collect():
+        files, lines = per_route.get((r.tenant, r.device), (0, 0))
+        per_route[(r.tenant, r.device)] = (files + 1, lines + r.lines)
+        assert os.path.getsize(r.path.replace("file:", "")) > 0
+    assert {k: (v.files, v.lines) for k, v in summary.items()} == per_route
+    assert all(v.compressed_bytes > 0 for v in summary.values())
