@@ -66,7 +66,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "digest_word": beside.rlike(DIGEST_WORDS).cast("double")})
 
 
-def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 3200) -> DataFrame:
     """``before, value, after, secret``: made-up findings of common forms, half of them secrets, to train on.
 
     Pass your own reviewed findings to ``train`` where you have them.
@@ -96,10 +96,10 @@ def labelled_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     return spark.range(rows, numPartitions=2).select(made.alias("f")).select("f.*")
 
 
-def train(findings: DataFrame, trees: int = 30, depth: int = 6, seed: int = 11) -> PipelineModel:
+def train(findings: DataFrame, trees: int = 20, depth: int = 6, seed: int = 11) -> PipelineModel:
     """A forest trained on ``before, value, after, secret``; hand it a bounded number of reviewed findings."""
     forest = RandomForestClassifier(labelCol="secret", numTrees=trees, maxDepth=depth, seed=seed)
-    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(with_features(findings))
+    return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), forest]).fit(stored(with_features(stored(findings, "findings")), "finding-features"))
 
 
 def _scored(found: DataFrame, model: PipelineModel, least_score: float) -> DataFrame:
