@@ -44,7 +44,9 @@ def decode_mask_full(mask: Column) -> Column:
 
 def drop_top_two(bits: Column) -> Column:
     """Remove the highest set bit and the one below it, as the established output format does."""
-    return F.filter(bits, lambda i: i < F.array_max(bits) - 1)
+    # The array is a lambda's argument here, so that it is made once and not for each of its bits.
+    return F.element_at(F.transform(F.array(bits), lambda all_bits: F.filter(
+        all_bits, lambda i: i < F.element_at(all_bits, -1) - 1)), 1)
 
 
 def decode_mask(mask: Column, drop_top_bits: bool = True) -> Column:

@@ -25,11 +25,13 @@ def identity_keys(identities: DataFrame, integral: bool = True) -> DataFrame:
     return identities.select("*", key.alias("_origin_key")).where(F.col("_origin_key").isNotNull())
 
 
-def attribute_events(collapsed: DataFrame, enrolled: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def attribute_events(collapsed: DataFrame, enrolled: DataFrame, carry: tuple[str, ...] = (),
+                     placed: tuple[str, ...] = ()) -> DataFrame:
     """Join collapsed queries to enrolled identities on ``origin_id``.
 
     ``carry`` names collapsed columns to keep as ``_key_<name>`` (the streaming
-    normalizer keeps the raw collapse key this way). An identity present n times
+    normalizer keeps the raw collapse key this way) and ``placed`` identity columns
+    to keep as they are. An identity present n times
     yields n rows, and an origin listed under two orgs
     yields one row per org. Unmatched queries are dropped (``unattributed_origins``
     reports them). The join is left to adaptive execution: the identity side is
@@ -43,4 +45,4 @@ def attribute_events(collapsed: DataFrame, enrolled: DataFrame, carry: tuple[str
     collapsed_side = ("timestamp", "handling", "categories", "qname", "qname_count")
     cols = [left[c] if c in collapsed_side else ids[c] for c in ATTRIBUTED_COLUMNS]
     extra = [left[c].alias(f"_key_{c}") for c in carry]
-    return joined.select(*cols, *extra)
+    return joined.select(*cols, *extra, *[ids[c] for c in placed])

@@ -194,7 +194,9 @@ def distinct_estimate(col: str, lg_k: int = 14) -> Column:
 
 def approx_distinct_domains_per_tenant(good: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimate of distinct cleaned domains per tenant."""
-    return good.groupBy("tenant").agg(distinct_estimate("qname", lg_k).alias("distinct_domains"))
+    # The sketch passes over empty strings, which count as a value here.
+    empty = F.coalesce(F.max((F.col("qname") == "").cast("int")), F.lit(0))
+    return good.groupBy("tenant").agg((distinct_estimate("qname", lg_k) + empty).alias("distinct_domains"))
 
 
 def approx_distinct_origins_per_domain(attributed: DataFrame, lg_k: int = 14) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Application prefix of metric names and the constant source tag.
-DEFAULT_PREFIX = "sit.umb"
-DEFAULT_SOURCE = "sit"
-DEFAULT_SERVICE = "normalizer-spark"
+DEFAULT_PREFIX = "dns"
+DEFAULT_SOURCE = "tenantdns"
+DEFAULT_SERVICE = "normalizer"
 BYTES_PER_MB = 1_048_576
 DEFAULT_MAX_LINES = 1_000_000
 

@@ -27,7 +27,7 @@ DNS_PORT = 53
 
 
 def int32_count(count: Column) -> Column:
-    # Counts narrow to 32 bits with two's-complement wrap-around, never an error.
+    """A count for a 32-bit column: it wraps around beyond that, where a cast would fail the query."""
     return (F.pmod(count + F.lit(2**31), F.lit(2**32)) - F.lit(2**31)).cast("int")
 
 
@@ -77,7 +77,7 @@ def normalized_fields(prepared: DataFrame, label_mode: str = "type_label", clock
                       blocking=BLOCKING_VERDICTS, proxied=PROXY_VERDICTS,
                       proxy_category: int = PROXY_CATEGORY) -> list[Column]:
     """Column expressions of the eight output fields over prepared rows."""
-    count = int32_count(F.col("qname_count"))
+    count = F.col("qname_count").cast("bigint")
     return [
         event_time_text(F.col("_event_time"), prepared.schema["_event_time"].dataType, clock).alias("timeStamp"),
         identity_label(F.col("originTypeId"), F.col("label"), F.col("originId"), label_mode).alias("label"),

@@ -20,9 +20,3 @@ def route(rows: DataFrame, directory: DataFrame) -> DataFrame:
     device = F.coalesce(F.col("device"), F.col("org_key").cast("string"))
     others = [c for c in rows.columns if c != "org_key"]
     return joined.select("org_key", tenant.alias("tenant"), device.alias("device"), *others)
-
-
-def route_to_tenant(prepared_lines: DataFrame, directory: DataFrame) -> DataFrame:
-    """``org_key, tenant, device, line, reject_reason`` for every attributed row."""
-    return route(prepared_lines.select("org_key", "line", "reject_reason"), directory) \
-        .select("org_key", "tenant", "device", "line", "reject_reason")

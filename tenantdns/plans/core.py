@@ -18,6 +18,7 @@ from tenantdns.operators import identities as ident
 from tenantdns.operators import metrics as met
 from tenantdns.operators import normalize as norm
 from tenantdns.operators import origins
+from tenantdns.operators.attribution import ATTRIBUTED_COLUMNS
 from tenantdns.plans.pipeline import Inputs, routed_rows, stages
 from tenantdns.sources import (
     TableSet,
@@ -201,19 +202,24 @@ def collapse_text_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attribute_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder).attributed
+    return _stages(spark, folder).attributed.select(*ATTRIBUTED_COLUMNS)
 
 
 def attribute_text_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _stages(spark, folder, text=True).attributed
+    return _stages(spark, folder, text=True).attributed.select(*ATTRIBUTED_COLUMNS)
+
+
+def _narrow(normalized: DataFrame) -> DataFrame:
+    """Counts as the 32-bit columns of the published table; lines and measures use the full ones."""
+    return normalized.withColumns({c: norm.int32_count(F.col(c)) for c in ("in", "out", "sum")})
 
 
 def normalize_events(spark: SparkSession, folder: str) -> DataFrame:
-    return norm.normalize_events(_stages(spark, folder).attributed)
+    return _narrow(norm.normalize_events(_stages(spark, folder).attributed))
 
 
 def normalize_text_events(spark: SparkSession, folder: str) -> DataFrame:
-    return norm.normalize_events(_stages(spark, folder, text=True).attributed, text=True)
+    return _narrow(norm.normalize_events(_stages(spark, folder, text=True).attributed, text=True))
 
 
 def split_rejects(spark: SparkSession, folder: str) -> DataFrame:

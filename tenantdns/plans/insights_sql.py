@@ -143,13 +143,13 @@ _MEASURE_NAMES = (("failed_events", "failed.events.count"), ("processed_events",
                   ("processed_agg_events", "processed.agg_events.count"),
                   ("CAST(size_bytes AS BIGINT) // 1048576", "processed.events.sizeMB"))
 _POINTS = " UNION ALL ".join(
-    f"SELECT org_key, 'sit.umb.{name}' AS name, CAST({col} AS DOUBLE) AS value, tenant, device FROM sized"
+    f"SELECT org_key, 'dns.{name}' AS name, CAST({col} AS DOUBLE) AS value, tenant, device FROM sized"
     for col, name in _MEASURE_NAMES)
 
 METRIC_POINTS_SQL = _with(*_ROUTED_CHAIN, MEASURES) + f"""
 SELECT org_key, name, value, tenant, device,
-  MAP {{'cluster': 'default', 'source': 'sit', 'tenant_id': tenant, 'device_id': device,
-       'service': 'normalizer-spark'}} AS tags
+  MAP {{'cluster': 'default', 'source': 'tenantdns', 'tenant_id': tenant, 'device_id': device,
+       'service': 'normalizer'}} AS tags
 FROM ({_POINTS})"""
 
 TENANT_METRICS_UPSERT_SQL = _with(*_ROUTED_CHAIN, MEASURES) + f"""

@@ -199,7 +199,7 @@ def write_rejects(spark: SparkSession, folder: str, max_lines: int = met.DEFAULT
         "qname_count")
 
 
-def output_manifest(spark: SparkSession, folder: str, max_lines: int = 1000, prefix: str | None = None) -> DataFrame:
+def output_manifest(spark: SparkSession, folder: str, max_lines: int = met.DEFAULT_MAX_LINES, prefix: str | None = None) -> DataFrame:
     """Write good lines in files of at most ``max_lines`` lines and list every file."""
     from tenantdns.sinks import output_manifest as manifest
 
@@ -209,7 +209,7 @@ def output_manifest(spark: SparkSession, folder: str, max_lines: int = 1000, pre
     return manifest(spark, out, DEFAULT_RUN_TIME, prefix)
 
 
-def tenant_delivery_summary(spark: SparkSession, folder: str, max_lines: int = 1000) -> DataFrame:
+def tenant_delivery_summary(spark: SparkSession, folder: str, max_lines: int = met.DEFAULT_MAX_LINES) -> DataFrame:
     """Write good lines in files of at most ``max_lines`` lines; per tenant and device, files, lines and bytes."""
     from tenantdns.sinks.manifest import delivery_summary
 

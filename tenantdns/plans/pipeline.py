@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tenantdns.operators.attribution import attribute_events
 from tenantdns.operators.collapse import collapse_events
 from tenantdns.operators.identities import enrolled_identities, exclude_orgs, tenant_directory
+from tenantdns.functions.keys import org_key
 from tenantdns.functions.verdicts import BLOCKING_VERDICTS, PROXY_CATEGORY, PROXY_VERDICTS
-from tenantdns.operators.normalize import int32_count, line_of, prepare, reject_payload
+from tenantdns.operators.normalize import line_of, prepare, reject_payload
 from tenantdns.operators.routing import route
 from tenantdns.sources import (
     TableSet,
@@ -87,9 +88,12 @@ def stages(inputs: Inputs, options: Options | None = None) -> Stages:
     options = options or Options()
     collapsed = collapse_events(inputs.logs)
     enrolled = enrolled_identities(inputs.identities, inputs.tenants, options.dedupe_tenants)
-    attributed = attribute_events(collapsed, enrolled)
+    directory = tenant_directory(inputs.tenants)
+    # Identities are few: routed here, no output line needs a join, or a shuffle, to find its tenant.
+    placed = route(enrolled.select(org_key(F.col("orgId")).alias("org_key"), "*"), directory).drop("org_key")
+    attributed = attribute_events(collapsed, placed, placed=("tenant", "device"))
     prepared = prepare(attributed, inputs.text, options.drop_top_bits, options.proxied)
-    return Stages(collapsed, enrolled, attributed, prepared, tenant_directory(inputs.tenants))
+    return Stages(collapsed, enrolled, attributed, prepared, directory)
 
 
 def routed_rows(st: Stages, options: Options | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -103,13 +107,15 @@ def routed_rows(st: Stages, options: Options | None = None, carry: tuple[str, ..
     rows = p.select(
         *carry,
         "org_key",
+        "tenant",
+        "device",
         "reject_reason",
-        F.when(F.col("reject_reason").isNull(), int32_count(F.col("qname_count"))).alias("in"),
+        F.when(F.col("reject_reason").isNull(), F.col("qname_count").cast("bigint")).alias("in"),
         line_of(p, options.label_mode, options.clock, **options.rules()).alias("line"),
         F.when(F.col("reject_reason").isNotNull(), reject_payload(p)).alias("_reject"),
     )
-    rows = rows.select(*carry, "org_key", "reject_reason", "in", "line", F.coalesce("line", "_reject").alias("payload"))
-    return route(rows, st.directory)
+    return rows.select(*carry, "org_key", "tenant", "device", "reject_reason", "in", "line",
+                       F.coalesce("line", "_reject").alias("payload"))
 
 
 def routed_good(st: Stages, options: Options | None = None) -> DataFrame:
@@ -123,8 +129,7 @@ def routed_good(st: Stages, options: Options | None = None) -> DataFrame:
 
     options = options or Options()
     good = st.prepared.where(F.col("reject_reason").isNull())
-    fields = good.select("org_key", "categories",
+    fields = good.select("org_key", "tenant", "device", "categories",
                          *normalized_fields(good, options.label_mode, options.clock, **options.rules()))
     lined = fields.select("*", render_line(*[F.col(c) for c in NORMALIZED_COLUMNS]).alias("line"))
-    return route(lined.select("org_key", "timeStamp", "label", "in", "qname", "blocked", "categories", "line"),
-                 st.directory)
+    return lined.select("org_key", "tenant", "device", "timeStamp", "label", "in", "qname", "blocked", "categories", "line")

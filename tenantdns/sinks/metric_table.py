@@ -22,7 +22,7 @@ def _stamped(points: DataFrame, run_time: dt.datetime) -> DataFrame:
 
 def write_metric_points(points: DataFrame, metrics_path: str, run_time: dt.datetime) -> None:
     """Write one run's points as Parquet under ``run=<run id>``, replacing that run only."""
-    (_stamped(points, run_time).coalesce(1).write.mode("overwrite")
+    (_stamped(points, run_time).hint("rebalance").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(metrics_path))
 
 

@@ -63,11 +63,8 @@ def parse_text_lines(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def read_text_logs(spark: SparkSession, path: str) -> DataFrame:
-    """Read headerless space-separated log files (plain or compressed) as 14 text fields."""
-    reader = spark.read.schema(TEXT_SCHEMA)
-    for k, v in TEXT_OPTIONS.items():
-        reader = reader.option(k, v)
-    return reader.csv(path)
+    """Read headerless space-separated log files (plain or compressed) as 14 text fields, blank lines too."""
+    return parse_text_lines(spark.read.text(path))
 
 
 def read_log_lines(spark: SparkSession, source: str | DataFrame) -> DataFrame:

@@ -67,3 +67,10 @@ def test_count_quantiles_within_rank_error(spark, folder):
 
 def test_good_rows_view_is_shared():
     assert "good AS" in GOOD
+
+
+def test_an_empty_name_counts_as_a_domain(spark):
+    from tenantdns.operators.insights import approx_distinct_domains_per_tenant
+
+    names = spark.createDataFrame([("t", ""), ("t", "a"), ("t", "b"), ("u", "a")], "tenant string, qname string")
+    assert {r[0]: r[1] for r in approx_distinct_domains_per_tenant(names).collect()} == {"t": 3, "u": 1}

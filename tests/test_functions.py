@@ -28,28 +28,25 @@ def _one(spark, expr, value, schema):
     return spark.createDataFrame([(value,)], schema).select(expr.alias("r")).first()[0]
 
 
-# --- the seven golden normalization cases --------------------------------------------
+# --- normalized rows: verdict rule, label mode and cleaned name together -----------------
 
 GOLDEN = [
-    ("normal", [1, 2, 3], "www.example.net.", "type_label", "b|a", "www.example.net", 0),
-    ("botnet", [1, 2, 3], "www.example.net.", "type_label", "b|a", "www.example.net", 1),
-    ("botnet", [1, 2, 3], "db._udp.loc,example.org.", "type_label", "b|a", "example.org", 1),
-    ("botnet", [1, 2, 3], "p,q.r,example.net.", "type_label", "b|a", "example.net", 1),
-    ("botnet", [1, 2, 3], "p,q.r,example.net.", "origin_id", "1", "example.net", 1),
-    ("normal", [1, 151, 3], "p,q.r,example.net.", "origin_id", "1", "example.net", 0),
-    ("url-proxy", [1, 151, 3], "p,q.r,example.net.", "origin_id", "1", "example.net", 1),
+    ("phish", [], "Shop.Example.", "type_label", "b|a", "Shop.Example", 1),
+    ("allowed", [151], "x.example", "origin_id", "1", "x.example", 0),
+    ("url-proxy", [7], "cdn.example..", "origin_id", "1", "cdn.example.", 0),
+    ("url-proxy", [7, 151], "search.local,cdn.example", "type_label", "b|a", "cdn.example", 1),
 ]
 
 
 @pytest.mark.parametrize("handling,cats,qname,mode,label,clean,blocked", GOLDEN)
 def test_golden_normalization(spark, handling, cats, qname, mode, label, clean, blocked):
-    ts = dt.datetime.fromtimestamp(1514766116.648, UTC)
+    ts = dt.datetime(2026, 11, 3, 18, 5, 9, tzinfo=UTC)
     row = Row(timestamp=ts, handling=handling, categories=cats, qname=qname, orgId="7", originTypeId="b",
-              originId="1", label="a", qname_count=1)
+              originId="1", label="a", qname_count=4)
     schema = ("timestamp timestamp, handling string, categories array<int>, qname string, orgId string, "
               "originTypeId string, originId string, label string, qname_count bigint")
     out = normalize_events(spark.createDataFrame([row], schema), label_mode=mode).collect()
-    assert [tuple(r) for r in out] == [(7, "2018-01-01T12:21:56", label, 1, 1, 1, clean, 53, blocked)]
+    assert [tuple(r) for r in out] == [(7, "2026-11-03T06:05:09", label, 4, 4, 4, clean, 53, blocked)]
 
 
 # --- edge cases ------------------------------------------------------------------------

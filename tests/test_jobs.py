@@ -87,7 +87,7 @@ def test_failed_run_emits_one_point_and_fails(spark):
     with pytest.raises(Exception):
         run_normalization(spark, inputs, out, DEFAULT_RUN_TIME)
     points = read_metric_points(spark, out + "_metrics", DEFAULT_RUN_TIME).collect()
-    assert [(p.name, p.value, p.tenant, p.device) for p in points] == [("sit.umb.failures.count", 1.0, "all", "all")]
+    assert [(p.name, p.value, p.tenant, p.device) for p in points] == [("dns.failures.count", 1.0, "all", "all")]
 
 
 def test_job_over_files_matches_job_over_tables(spark):

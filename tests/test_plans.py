@@ -116,3 +116,11 @@ def test_hot_tenant_is_written_by_several_tasks(spark, small_skew_thresholds):
     write_run_files(rows, out, run, max_lines=1_000_000)
     assert len(glob.glob(f"{out}/tenant=hot/**/*.txt.gz", recursive=True)) > 1
     assert read_data_lines(spark, out, run).count() == n
+
+
+def test_lines_and_counts_go_beyond_32_bits(spark):
+    from tenantdns.operators.normalize import normalize_events, render_lines
+
+    row = spark.sql("SELECT timestamp'2026-11-02 00:00:00' timestamp, 'normal' handling, array(1) categories, 'a.example' qname, "
+                    "'7' orgId, 'b' originTypeId, '1' originId, 'a' label, 3000000000L qname_count")
+    assert ",3000000000,3000000000,3000000000,a.example," in render_lines(normalize_events(row)).first()["line"]

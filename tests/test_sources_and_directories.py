@@ -172,3 +172,10 @@ def test_text_origin_ids_keep_their_type_and_match_exactly(spark):
     ids = spark.createDataFrame([Row(orgId="1", originTypeId="3", originId="10", label="x")])
     got = attribute_events(collapse_events(logs), ids).collect()
     assert [(r.originId, r.qname_count) for r in got] == [("10", 1)]
+
+
+def test_blank_lines_of_text_logs_are_rows(spark, tmp_path):
+    (tmp_path / "part.txt").write_text("@4000 1.1.1.1\n\n@4001 2.2.2.2\n")
+    from tenantdns.sources.logs import read_text_logs
+
+    assert read_text_logs(spark, str(tmp_path)).count() == 3
