@@ -150,8 +150,12 @@ def main_text(html: str | None) -> str:
         return ""
     if len(set(page.region)) == 1:
         return "\n".join(page.texts)
-    ratios = smooth(np.array([len(t) for t in page.texts]) / np.maximum(1, page.tags))
-    content = {r for r, high in zip(page.region, ratios >= threshold(ratios), strict=True) if high}
+    plain = np.array([len(t) for t in page.texts]) / np.maximum(1, page.tags)
+    ratios = smooth(plain)
+    high = ratios >= threshold(ratios)
+    # Smoothing lifts short lines next to long ones too; a region needs a line that is high by itself.
+    own = high & (plain >= ratios[high].min())
+    content = {r for r, counts in zip(page.region, own if own.any() else high, strict=True) if counts}
     return "\n".join(t for t, r in zip(page.texts, page.region, strict=True) if r in content)
 
 
