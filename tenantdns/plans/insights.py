@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tenantdns.operators import insights as ins
 from tenantdns.operators.audit import audit_with_quarantine, text_to_parquet_rows
 from tenantdns.operators.components import shared_origin_components as _components
+from tenantdns.operators import threats
 from tenantdns.operators.routing import route
 from tenantdns.plans.pipeline import Inputs, routed_good, stages
 from tenantdns.plans.workspace import run_folder
@@ -144,3 +145,13 @@ def newly_seen_domains_per_day(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs.from_folder(spark, folder)
     st = stages(inputs)
     return ins.newly_seen_domains_per_day(inputs.logs, st.enrolled, st.directory)
+
+
+def lookalike_domains(spark: SparkSession, folder: str) -> DataFrame:
+    """Queried names that are one typed character away from a busier name."""
+    return threats.lookalike_domains(Inputs.from_folder(spark, folder).logs)
+
+
+def beaconing_origins(spark: SparkSession, folder: str) -> DataFrame:
+    """How regularly each origin asks for each domain."""
+    return threats.beaconing_origins(Inputs.from_folder(spark, folder).logs)

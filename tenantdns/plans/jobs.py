@@ -14,21 +14,31 @@ and leaves other runs alone.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
+from tenantdns.functions.times import epoch_micros
 from tenantdns.operators import metrics as met
-from tenantdns.plans.pipeline import Inputs, Options, routed_rows, stages
+from tenantdns.operators.audit import text_to_parquet_rows
+from tenantdns.operators.delivered import load_delivered
+from tenantdns.operators.normalize import prepare
+from tenantdns.plans.pipeline import Inputs, Options, rendered_rows, routed_rows, stages
 from tenantdns.plans.workspace import path_exists, run_folder
-from tenantdns.sinks import read_data_lines, read_metric_points, write_metric_points, write_run_files
+from tenantdns.sinks import REJECT_SUFFIX, read_data_lines, read_metric_points, read_rejects, write_metric_points, write_run_files
+from tenantdns.sources import TableSet
 
 # Fixed run time of the packaged queries, so their output is reproducible.
 DEFAULT_RUN_TIME = dt.datetime(2026, 11, 9, 6, 30, tzinfo=dt.timezone.utc)
+# Run time of a backlog's rows without a time.
+UNDATED = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 
 
 @dataclass
@@ -57,6 +67,28 @@ def default_metrics_path(output_path: str) -> str:
     return output_path.rstrip("/") + "_metrics"
 
 
+@dataclass
+class JobStages:
+    """The four stages of a run, each replaceable alone.
+
+    ``load()`` gives attributed rows with their tenant and device. ``normalize(rows)`` gives
+    each an org key and an output line or a reject, in the columns of ``rendered_rows``.
+    ``save(rows)`` writes them and returns the measures of every org. ``metrics(measures,
+    seconds)`` is called once, after everything is saved.
+    """
+
+    load: Callable[[], DataFrame]
+    normalize: Callable[[DataFrame], DataFrame]
+    save: Callable[[DataFrame], DataFrame]
+    metrics: Callable[[DataFrame, int], None]
+
+
+def save_run(routed: DataFrame, output_path: str, run_time: dt.datetime, max_lines: int = met.DEFAULT_MAX_LINES) -> DataFrame:
+    """Write a run's lines and rejects; returns the measures of every org."""
+    write_run_files(routed, output_path, run_time, max_lines)
+    return met.org_measures(routed, max_lines)
+
+
 def run_normalization(
     spark: SparkSession,
     inputs: Inputs,
@@ -66,20 +98,33 @@ def run_normalization(
     max_lines: int = met.DEFAULT_MAX_LINES,
     metrics_path: str | None = None,
     publishing: Publishing | None = None,
+    replace: dict[str, Callable] | None = None,
 ) -> RunReport:
-    """Normalize one input for all tenants and write files, rejects and metric points."""
+    """Normalize one input for all tenants and write files, rejects and metric points.
+
+    ``replace`` maps names of stages (see ``JobStages``) to the caller's own.
+    """
     options = options or Options()
     publishing = publishing or Publishing()
     metrics_path = metrics_path or default_metrics_path(output_path)
+
+    def publish(measures: DataFrame, seconds: int) -> None:
+        points = met.metric_points(measures, **publishing.kwargs())
+        run_point = met.run_point(spark, met.RUN_SECONDS, seconds, **publishing.kwargs())
+        write_metric_points(points.unionByName(run_point), metrics_path, run_time)
+
+    job = JobStages(**{
+        "load": lambda: stages(inputs, options).attributed,
+        "normalize": lambda rows: rendered_rows(prepare(rows, inputs.text, options.drop_top_bits, options.proxied), options),
+        "save": lambda rows: save_run(rows, output_path, run_time, max_lines),
+        "metrics": publish} | (replace or {}))
     start = time.monotonic()
     routed = None
     try:
-        routed = routed_rows(stages(inputs, options), options).persist(StorageLevel.MEMORY_AND_DISK)
-        write_run_files(routed, output_path, run_time, max_lines)
+        routed = job.normalize(job.load()).persist(StorageLevel.MEMORY_AND_DISK)
+        measures = job.save(routed)
         seconds = int(time.monotonic() - start)
-        points = met.metric_points(met.org_measures(routed, max_lines), **publishing.kwargs())
-        run_point = met.run_point(spark, met.RUN_SECONDS, seconds, **publishing.kwargs())
-        write_metric_points(points.unionByName(run_point), metrics_path, run_time)
+        job.metrics(measures, seconds)
     except Exception as error:
         try:
             failure = met.run_point(spark, met.RUN_FAILURES, 1.0, **publishing.kwargs())
@@ -93,6 +138,52 @@ def run_normalization(
     return RunReport(output_path, metrics_path, run_time, seconds, options)
 
 
+def normalize_backlog(spark: SparkSession, inputs: Inputs, output_path: str, **kwargs) -> list[dt.datetime]:
+    """Normalize each UTC day of a backlog as a run of its own, under that day's midnight; returns the runs made.
+
+    A finished day is recorded under ``<output_path>_finished`` and skipped by later calls; a
+    day that was stopped part way is redone. Rows without a time form one more run, dated
+    ``UNDATED``, which holds rejects only.
+    """
+    kind = inputs.logs.schema["timestamp"].dataType
+    zone = "" if isinstance(kind, TimestampNTZType) else "Z"
+    time_of_row = F.col("timestamp")
+    # One row per day, however large the backlog.
+    day = F.date_from_unix_date(F.floor(epoch_micros(time_of_row, kind) / 86_400_000_000).cast("int"))
+    days = [row.day for row in inputs.logs.select(day.alias("day")).distinct().orderBy("day").collect()]
+    made = []
+    for day in days:
+        run_time = UNDATED if day is None else dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        record = f"{output_path.rstrip('/')}_finished/{run_time:%Y-%m-%d}"
+        if path_exists(spark, f"{record}/_SUCCESS"):
+            continue
+        # Plain bounds on the column, so that the scan skips the other days' row groups.
+        bounds = [F.lit(f"{d}T00:00:00{zone}").cast(kind) for d in (day, day + dt.timedelta(days=1))] if day else []
+        rows = inputs.logs.where((time_of_row >= bounds[0]) & (time_of_row < bounds[1]) if bounds else time_of_row.isNull())
+        run_normalization(spark, dataclasses.replace(inputs, logs=rows), output_path, run_time, **kwargs)
+        spark.range(1, numPartitions=1).write.mode("overwrite").parquet(record)
+        made.append(run_time)
+    return made
+
+
+def replay_text_rejects(spark: SparkSession, output_path: str, run_time: dt.datetime, new_time: dt.datetime,
+                        options: Options | None = None, max_lines: int = met.DEFAULT_MAX_LINES) -> None:
+    """Repair the category masks of a text-log run's rejects and normalize them again, as the run ``new_time``.
+
+    A mask of ``-`` becomes ``0``, and a leading ``0x`` goes. Rows that pass now become
+    lines of their tenant and device; the others are rejects of the new run, with the reason that
+    now comes first. The earlier run stays as it is.
+    """
+    options = options or Options()
+    mask = F.col("categories")
+    repaired = F.when(mask == "-", "0").otherwise(F.regexp_replace(mask, "^0[xX]", ""))
+    tenant = F.col("tenant")
+    rejects = read_rejects(spark, output_path, run_time, text=True).drop("reject_reason", "run_date").withColumns({
+        "categories": repaired, "tenant": tenant.substr(F.lit(1), F.length(tenant) - len(REJECT_SUFFIX))})
+    write_run_files(rendered_rows(prepare(rejects, True, options.drop_top_bits, options.proxied), options),
+                    output_path, new_time, max_lines)
+
+
 def normalize_logs(
     spark: SparkSession,
     logs: str | DataFrame,
@@ -189,8 +280,6 @@ def write_tenant_logs(spark: SparkSession, folder: str, max_lines: int = met.DEF
 
 def write_rejects(spark: SparkSession, folder: str, max_lines: int = met.DEFAULT_MAX_LINES) -> DataFrame:
     """Write every reject as a JSON object under ``<tenant>_failed``; return them as read back."""
-    from tenantdns.sinks import read_rejects
-
     out = run_folder(spark, "write_rejects")
     bad = _routed(spark, folder).where(F.col("reject_reason").isNotNull())
     write_run_files(bad, out, DEFAULT_RUN_TIME, max_lines)
@@ -221,13 +310,18 @@ def tenant_delivery_summary(spark: SparkSession, folder: str, max_lines: int = m
 
 def reconcile(spark: SparkSession, routed: DataFrame, report: RunReport) -> DataFrame:
     """Per tenant and device: attributed, good and rejected rows against what was read back."""
-    from tenantdns.sinks import REJECT_SUFFIX, read_rejects
+    return _compare_with_files(spark, _expected_rows(routed), report)
 
-    expected = routed.groupBy("tenant", "device").agg(
+
+def _expected_rows(routed: DataFrame) -> DataFrame:
+    return routed.groupBy("tenant", "device").agg(
         F.count(F.lit(1)).alias("attributed"),
         F.count_if(F.col("reject_reason").isNull()).alias("good"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"),
     )
+
+
+def _compare_with_files(spark: SparkSession, expected: DataFrame, report: RunReport) -> DataFrame:
     lines = read_data_lines(spark, report.output_path, report.run_time) \
         .groupBy("tenant", "device").agg(F.count(F.lit(1)).alias("lines_read"))
     rejects = read_rejects(spark, report.output_path, report.run_time).select(
@@ -243,8 +337,15 @@ def reconcile(spark: SparkSession, routed: DataFrame, report: RunReport) -> Data
 
 
 def normalize_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    report = _run(spark, folder, "normalize_reconciliation")
-    return reconcile(spark, _routed(spark, folder), report)
+    """Run the job, counting its rows as they are saved, and compare the counts with the files."""
+    out, counts = run_folder(spark, "normalize_reconciliation"), run_folder(spark, "expected_rows")
+
+    def save(routed: DataFrame) -> DataFrame:
+        _expected_rows(routed).write.parquet(counts)
+        return save_run(routed, out, DEFAULT_RUN_TIME)
+
+    report = run_normalization(spark, Inputs.from_folder(spark, folder), out, DEFAULT_RUN_TIME, replace={"save": save})
+    return _compare_with_files(spark, spark.read.parquet(counts), report)
 
 
 def metric_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,48 +362,42 @@ def tenant_metrics_upsert(spark: SparkSession, folder: str) -> DataFrame:
     from tenantdns.plans.workspace import shared_folder
     from tenantdns.sinks.metric_table import merge_metric_history, new_history_path
 
-    points = met.metric_points(met.org_measures(_routed(spark, folder)))
     history = new_history_path(shared_folder(spark))
+    points = met.metric_points(met.org_measures(_routed(spark, folder))).checkpoint()
     merge_metric_history(spark, points, history, DEFAULT_RUN_TIME)
     merge_metric_history(spark, points, history, DEFAULT_RUN_TIME)
     return read_metric_points(spark, history).select("run_time", "org_key", "name", "value", "tenant", "device")
 
 
-def interrupted_then_rerun(spark: SparkSession, inputs: Inputs, output_path: str, run_time: dt.datetime,
-                           wait_seconds: float = 0.5, **kwargs) -> RunReport:
-    """Start a run, cancel its Spark jobs once it begins writing, then run it again.
+def normalize_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Work off the Parquet log day by day; the second call finds every day finished."""
+    inputs, out = Inputs.from_folder(spark, folder), run_folder(spark, "normalize_backfill_job")
+    normalize_backlog(spark, inputs, out)
+    normalize_backlog(spark, inputs, out)
+    return read_data_lines(spark, out)
 
-    The rerun must leave exactly the output of one uninterrupted run: the file
-    committer publishes nothing from the cancelled job, and dynamic partition
-    overwrite replaces whatever the first attempt may have committed.
-    """
-    import threading
-    import uuid
 
-    group = f"tenantdns-interrupted-{uuid.uuid4().hex}"
-    done = threading.Event()
+def normalize_custom_stages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the job with a load stage of its own, which collapses Parquet and text logs together."""
+    inputs, out = Inputs.from_folder(spark, folder), run_folder(spark, "normalize_custom_stages_job")
+    lines = spark.read.parquet(TableSet(spark, folder).path("dns_log_lines"))
 
-    def first_attempt():
-        spark.sparkContext.setJobGroup(group, "run to be interrupted", interruptOnCancel=True)
-        try:
-            run_normalization(spark, inputs, output_path, run_time, **kwargs)
-        except Exception:
-            pass
-        finally:
-            done.set()
-
-    worker = threading.Thread(target=first_attempt, daemon=True)
-    worker.start()
-    deadline = time.monotonic() + 600
-    while not done.is_set() and not path_exists(spark, output_path) and time.monotonic() < deadline:
-        time.sleep(0.05)
-    done.wait(wait_seconds)
-    spark.sparkContext.cancelJobGroup(group)
-    worker.join()
-    return run_normalization(spark, inputs, output_path, run_time, **kwargs)
+    def load() -> DataFrame:
+        both = inputs.logs.unionByName(text_to_parquet_rows(lines))
+        return stages(dataclasses.replace(inputs, logs=both)).attributed
+
+    return _lines(spark, run_normalization(spark, inputs, out, DEFAULT_RUN_TIME, replace={"load": load}))
+
+
+def replay_text_rejects_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the text job, then replay its rejects an hour later; returns the recovered lines."""
+    report = _run(spark, folder, "replay_text_rejects_job", text=True)
+    later = report.run_time + dt.timedelta(hours=1)
+    replay_text_rejects(spark, report.output_path, report.run_time, later)
+    return read_data_lines(spark, report.output_path, later)
 
 
-def normalize_restart_job(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = Inputs.from_folder(spark, folder)
-    report = interrupted_then_rerun(spark, inputs, run_folder(spark, "normalize_restart_job"), DEFAULT_RUN_TIME)
-    return _lines(spark, report)
+def load_delivered_logs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the Parquet job and load its files into a typed table, unparsable lines into another."""
+    lines = _lines(spark, _run(spark, folder, "load_delivered_logs_job"))
+    return load_delivered(lines, run_folder(spark, "delivered_logs"), run_folder(spark, "delivered_quarantine"))

@@ -83,15 +83,21 @@ class Stages:
     directory: DataFrame
 
 
+def placed_identities(enrolled: DataFrame, directory: DataFrame) -> DataFrame:
+    """Enrolled identities with the tenant and device of their org.
+
+    Identities are few: routed here, no output line needs a join, or a shuffle, to find its tenant.
+    """
+    return route(enrolled.select(org_key(F.col("orgId")).alias("org_key"), "*"), directory).drop("org_key")
+
+
 def stages(inputs: Inputs, options: Options | None = None) -> Stages:
     """Collapse, enrol, attribute and prepare (reason and decoded values) in turn."""
     options = options or Options()
     collapsed = collapse_events(inputs.logs)
     enrolled = enrolled_identities(inputs.identities, inputs.tenants, options.dedupe_tenants)
     directory = tenant_directory(inputs.tenants)
-    # Identities are few: routed here, no output line needs a join, or a shuffle, to find its tenant.
-    placed = route(enrolled.select(org_key(F.col("orgId")).alias("org_key"), "*"), directory).drop("org_key")
-    attributed = attribute_events(collapsed, placed, placed=("tenant", "device"))
+    attributed = attribute_events(collapsed, placed_identities(enrolled, directory), placed=("tenant", "device"))
     prepared = prepare(attributed, inputs.text, options.drop_top_bits, options.proxied)
     return Stages(collapsed, enrolled, attributed, prepared, directory)
 
@@ -102,8 +108,12 @@ def routed_rows(st: Stages, options: Options | None = None, carry: tuple[str, ..
     ``line`` is the output line of a good row; ``payload`` is what gets written:
     the line, or the reject's JSON object.
     """
+    return rendered_rows(st.prepared, options, carry)
+
+
+def rendered_rows(p: DataFrame, options: Options | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """As ``routed_rows``, from prepared rows that hold their tenant and device."""
     options = options or Options()
-    p = st.prepared
     rows = p.select(
         *carry,
         "org_key",

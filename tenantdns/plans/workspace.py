@@ -35,6 +35,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of what a folder holds; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in store.listStatus(hpath)]
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run's output."""
     return f"{shared_folder(spark)}/tenantdns/{name}-{uuid.uuid4().hex}"

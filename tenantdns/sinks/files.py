@@ -2,26 +2,25 @@
 
 Layout under the output root::
 
-    tenant=<tenant>/device=<device>/run_date=<yyyy-MM-dd>/run=<run id>/part-*.txt.gz
-    tenant=<tenant>_failed/device=<device>/run_date=<yyyy-MM-dd>/run=<run id>/part-*.txt.gz
+    run_date=<yyyy-MM-dd>/run=<run id>/tenant=<tenant>/device=<device>/part-*.txt.gz
+    run_date=<yyyy-MM-dd>/run=<run id>/tenant=<tenant>_failed/device=<device>/part-*.txt.gz
 
 Data files hold one output line per row; reject files one JSON object per row.
-Both are written by one Spark job through the file committer, with dynamic
-partition overwrite: a rerun of the same run replaces exactly that run's folders,
-other runs (even on the same date) are untouched, and an interrupted run leaves
-only hidden staging files.
+Both are written by one Spark job through the file committer. A run has one folder,
+which a rerun replaces whole, tenants that no longer have rows included; other runs,
+even on the same date, are untouched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REJECT_SUFFIX = "_failed"
-PARTITIONS = ("tenant", "device", "run_date", "run")
+PARTITIONS = ("tenant", "device")
 FILE_SCHEMA = "value STRING, tenant STRING, device STRING, run_date STRING, run STRING"
 
 REJECT_SCHEMA = T.StructType([
@@ -65,17 +64,15 @@ def write_run_files(routed: DataFrame, output_path: str, run_time: dt.datetime,
         F.when(F.col("reject_reason").isNull(), F.col("tenant"))
         .otherwise(F.concat(F.col("tenant"), F.lit(REJECT_SUFFIX))).alias("tenant"),
         "device",
-        F.lit(run_date(run_time)).alias("run_date"),
-        F.lit(run_id(run_time)).alias("run"),
         F.col("payload").alias("value"),
     )
     (out.hint("rebalance", *PARTITIONS)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", int(max_lines))
         .option("compression", "gzip")
         .partitionBy(*PARTITIONS)
-        .text(output_path))
+        .text(f"{output_path.rstrip('/')}/run_date={run_date(run_time)}/run={run_id(run_time)}"))
 
 
 def _read_files(spark: SparkSession, output_path: str, run_time: dt.datetime | None) -> DataFrame:
@@ -95,6 +92,11 @@ def read_data_lines(spark: SparkSession, output_path: str, run_time: dt.datetime
     return df.select(*cols)
 
 
+def reject_object(payload: Column) -> Column:
+    """The reason and raw columns of a written reject."""
+    return F.from_json(payload, REJECT_SCHEMA)
+
+
 def read_rejects(spark: SparkSession, output_path: str, run_time: dt.datetime | None = None,
                  text: bool = False) -> DataFrame:
     """Written reject objects with their folder values.
@@ -103,8 +105,8 @@ def read_rejects(spark: SparkSession, output_path: str, run_time: dt.datetime |
     text logs keep their raw TAI64N label.
     """
     df = _read_files(spark, output_path, run_time).where(F.col("tenant").endswith(REJECT_SUFFIX))
-    obj = F.from_json(F.col("value"), REJECT_SCHEMA)
-    parsed = df.select("tenant", "device", "run_date", obj.alias("r")).select("tenant", "device", "run_date", "r.*")
+    parsed = df.select("tenant", "device", "run_date", reject_object(F.col("value")).alias("r")) \
+        .select("tenant", "device", "run_date", "r.*")
     if text:
         return parsed
     return parsed.withColumn("timestamp", F.try_to_timestamp(F.col("timestamp")))

@@ -3,7 +3,7 @@
 import pytest
 
 from tenantdns.plans import insights
-from tenantdns.plans.insights_sql import GOOD, _GOOD_CHAIN
+from tenantdns.plans.insights_sql import _GOOD_CHAIN
 from tenantdns.plans.core_sql import CLEAN_QNAME, PARQUET_CHAIN, _with
 from tests.conftest import dataset, duck_rows
 
@@ -65,10 +65,6 @@ def test_count_quantiles_within_rank_error(spark, folder):
             assert ranks and min(abs(rank - q * n) for rank in ranks) <= 0.01 * n + 1
 
 
-def test_good_rows_view_is_shared():
-    assert "good AS" in GOOD
-
-
 def test_an_empty_name_counts_as_a_domain(spark):
     from tenantdns.operators.insights import approx_distinct_domains_per_tenant
 

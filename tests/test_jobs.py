@@ -21,7 +21,6 @@ JOBS = {
     "normalize_with_exclusions_job": (jobs.normalize_with_exclusions_job,
                                       jobs_sql.NORMALIZE_WITH_EXCLUSIONS_JOB_SQL),
     "normalize_text_corrected_job": (jobs.normalize_text_corrected_job, jobs_sql.NORMALIZE_TEXT_CORRECTED_JOB_SQL),
-    "normalize_restart_job": (jobs.normalize_restart_job, jobs_sql.NORMALIZE_PARQUET_JOB_SQL),
     "write_tenant_logs": (jobs.write_tenant_logs, jobs_sql.NORMALIZE_PARQUET_JOB_SQL),
 }
 
@@ -125,3 +124,59 @@ def test_delivery_summary_agrees_with_manifest(spark):
         assert os.path.getsize(r.path.replace("file:", "")) > 0
     assert {k: (v.files, v.lines) for k, v in summary.items()} == per_route
     assert all(v.compressed_bytes > 0 for v in summary.values())
+
+
+def test_rerun_leaves_nothing_of_a_tenant_that_dropped_out(spark):
+    out, inputs = run_folder(spark, "fewer_tenants"), Inputs.from_folder(spark, dataset("sf0.001"))
+    run_normalization(spark, inputs, out, DEFAULT_RUN_TIME)
+    gone = read_data_lines(spark, out).agg(F.min("tenant")).first()[0]
+    inputs.tenants = inputs.tenants.where(F.col("tenantId") != gone)
+    run_normalization(spark, inputs, out, DEFAULT_RUN_TIME)
+    written = read_data_lines(spark, out).select("tenant").union(read_rejects(spark, out).select("tenant"))
+    assert written.where(F.col("tenant").isin(gone, f"{gone}_failed")).count() == 0 < written.count()
+
+
+def test_backlog_runs_each_day_once(spark):
+    out, inputs = run_folder(spark, "backlog"), Inputs.from_folder(spark, dataset("sf0.001"))
+    days = [r[0] for r in inputs.logs.select(F.to_date("timestamp")).distinct().orderBy(F.col("to_date(timestamp)").desc()).limit(2).collect()]
+    inputs.logs = inputs.logs.where(F.to_date("timestamp").isin(days) | F.col("timestamp").isNull())
+    assert len(jobs.normalize_backlog(spark, inputs, out)) == 3
+    before = spark_rows(read_data_lines(spark, out))
+    assert jobs.normalize_backlog(spark, inputs, out) == []
+    assert_same_rows(spark_rows(read_data_lines(spark, out)), before)
+    inputs.logs = inputs.logs.where(F.to_date("timestamp") == days[0])
+    whole = run_normalization(spark, inputs, run_folder(spark, "one_day"), DEFAULT_RUN_TIME)
+    lines = read_data_lines(spark, out).where(F.col("run_date") == str(days[0])).select("tenant", "device", "line")
+    assert_same_rows(spark_rows(lines), spark_rows(read_data_lines(spark, whole.output_path).select("tenant", "device", "line")))
+
+
+def test_replayed_rejects_become_lines_or_stay_rejects(spark):
+    report = jobs._run(spark, dataset("odd"), "replay", text=True)
+    later = report.run_time + dt.timedelta(hours=1)
+    for _ in range(2):
+        jobs.replay_text_rejects(spark, report.output_path, report.run_time, later)
+    before = read_rejects(spark, report.output_path, report.run_time, text=True)
+    recovered = read_data_lines(spark, report.output_path, later).count()
+    left = read_rejects(spark, report.output_path, later, text=True)
+    assert recovered > 0 and recovered + left.count() == before.count()
+    assert left.where("categories = '-' OR categories LIKE '0x%'").count() == 0
+
+
+def test_delivered_lines_parse_from_the_end(spark):
+    from tenantdns.operators.delivered import parse_delivered
+
+    lines = ["2026-11-2T01:02:03,a|b,1,1,1,x.test,53,0", "2026-11-02T01:02:03,net|b, c|d ,7,7,7,,53,1",
+             "2026-11-02T13:02:03,a|b,1,1,1,x.test,53,0", "2026-11-02T01:02:03,ab,1,1,1,x.test,53,0"]
+    rows = spark.createDataFrame([("t", "003", "2026-11-09", line) for line in lines], "tenant string, device string, run_date string, line string")
+    good = [tuple(r)[4:] for r in parse_delivered(rows).where("queries IS NOT NULL").collect()]
+    assert good == [("2026-11-02T01:02:03", "net", "b, c|d ", 7, "", 1)]
+
+
+def test_all_delivered_lines_are_loaded(spark):
+    loaded = jobs.load_delivered_logs_job(spark, dataset("sf0.001"))
+    assert loaded.count() == jobs.normalize_parquet_job(spark, dataset("sf0.001")).count()
+
+
+def test_own_load_stage_joins_both_logs(spark):
+    assert jobs.normalize_custom_stages_job(spark, dataset("sf0.001")).count() \
+        > jobs.normalize_parquet_job(spark, dataset("sf0.001")).count()
