@@ -1,8 +1,7 @@
 """Scoring domain names for malicious verdicts from their characters alone.
 
 Examples are the distinct cleaned domains of attributed queries, labelled 1 when
-any of their rows drew a malware-class verdict (``label_rule="any"``), or when
-most of them did (``label_rule="majority"``). Features come only from the name:
+more than half of their queries drew a malware-class verdict. Features come only from the name:
 hashed character 1-, 2- and 3-grams plus a few shape measures (length, share of
 digits and vowels, longest consonant run, number of labels). A multinomial naive
 Bayes model is trained with Spark ML on the domains outside the held-out split
@@ -27,24 +26,14 @@ HOLDOUT_MODULUS = 5
 HASH_FEATURES = 1 << 16
 
 
-def domain_examples(attributed: DataFrame, malicious=MALICIOUS_VERDICTS, label_rule: str = "any") -> DataFrame:
-    """``domain, label, held_out`` for every distinct cleaned, non-empty domain.
-
-    ``label_rule="any"`` labels a domain 1 when any attributed row has a
-    malicious verdict; ``"majority"`` when more than half of its rows do.
-    """
-    named = attributed.select(clean_domain(F.col("qname")).alias("domain"), "handling") \
+def domain_examples(attributed: DataFrame, malicious=MALICIOUS_VERDICTS) -> DataFrame:
+    """``domain, label, held_out`` for every distinct cleaned, non-empty domain."""
+    named = attributed.select(clean_domain(F.col("qname")).alias("domain"), "handling", "qname_count") \
         .where(F.col("domain").isNotNull() & (F.col("domain") != ""))
-    bad = F.coalesce(F.col("handling").isin(*malicious), F.lit(False)).cast("int")
-    if label_rule == "any":
-        label = F.max(bad)
-    elif label_rule == "majority":
-        label = (F.avg(bad) > 0.5).cast("int")
-    else:
-        raise ValueError("label_rule must be 'any' or 'majority'")
-    labelled = named.groupBy("domain").agg(label.alias("label"))
+    bad = F.when(F.col("handling").isin(*malicious), F.col("qname_count")).otherwise(0)
+    labelled = named.groupBy("domain").agg((2 * F.sum(bad) > F.sum("qname_count")).alias("label"))
     held_out = F.pmod(F.crc32(F.col("domain").cast("binary")), F.lit(HOLDOUT_MODULUS)) == 0
-    return labelled.select("domain", F.coalesce("label", F.lit(0)).cast("double").alias("label"),
+    return labelled.select("domain", F.col("label").cast("double").alias("label"),
                            held_out.alias("held_out"))
 
 

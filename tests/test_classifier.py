@@ -12,21 +12,17 @@ from tests.conftest import dataset
 def test_held_out_split_is_crc32_mod_5(spark):
     import zlib
 
-    rows = [Row(qname=q, handling="normal") for q in ("a.example.", "b.test", "ünï.example", "c,d.example")]
+    rows = [Row(qname=q, handling="normal", qname_count=1) for q in ("a.example.", "b.test", "ünï.example", "c,d.example")]
     df = domain_examples(spark.createDataFrame(rows))
     got = {r.domain: r.held_out for r in df.collect()}
     assert got == {d: zlib.crc32(d.encode("utf-8")) % 5 == 0 for d in ("a.example", "b.test", "ünï.example", "d.example")}
 
 
-def test_labels_follow_the_rule(spark):
-    rows = [Row(qname="x.test", handling="normal"), Row(qname="x.test.", handling="malware"),
-            Row(qname="x.test", handling="normal"), Row(qname="y.test", handling="phish"),
-            Row(qname="", handling="botnet"), Row(qname=None, handling="botnet")]
-    df = spark.createDataFrame(rows, "qname string, handling string")
-    anyrule = {r.domain: r.label for r in domain_examples(df).collect()}
-    major = {r.domain: r.label for r in domain_examples(df, label_rule="majority").collect()}
-    assert anyrule == {"x.test": 1.0, "y.test": 1.0}
-    assert major == {"x.test": 0.0, "y.test": 1.0}
+def test_label_is_the_majority_of_queries(spark):
+    rows = [("x.test", "normal", 2), ("x.test.", "malware", 1), ("x.test", "phish", 1), ("y.test", "phish", 5),
+            ("y.test", "normal", 2), ("y.test", None, 2), ("", "botnet", 1), (None, "botnet", 1)]
+    df = spark.createDataFrame(rows, "qname string, handling string, qname_count bigint")
+    assert {r.domain: r.label for r in domain_examples(df).collect()} == {"x.test": 0.0, "y.test": 1.0}
 
 
 def test_features_use_the_name_only(spark):
@@ -39,7 +35,7 @@ def test_features_use_the_name_only(spark):
 def test_held_out_auc_on_majority_label(spark):
     """Domains whose rows are mostly malicious are told apart from their names."""
     attributed = stages(Inputs.from_folder(spark, dataset("sf0.01"))).attributed
-    examples = domain_examples(attributed, label_rule="majority").cache()
+    examples = domain_examples(attributed).cache()
     scored = score_held_out(examples).join(examples, "domain")
     assert scored.count() == examples.where(F.col("held_out")).count()
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
