@@ -2,6 +2,7 @@
 
 from tenantdns.sinks.files import (
     REJECT_SUFFIX,
+    merge_data_files,
     read_data_lines,
     read_rejects,
     run_id,
@@ -12,6 +13,7 @@ from tenantdns.sinks.metric_table import merge_metric_history, read_metric_point
 
 __all__ = [
     "REJECT_SUFFIX",
+    "merge_data_files",
     "merge_metric_history",
     "output_manifest",
     "read_data_lines",

@@ -92,6 +92,31 @@ def read_data_lines(spark: SparkSession, output_path: str, run_time: dt.datetime
     return df.select(*cols)
 
 
+def merge_data_files(spark: SparkSession, output_path: str, merged_path: str, max_lines: int = 1_000_000) -> None:
+    """Write the data lines of all runs to a new folder, in few full files per tenant, device and date.
+
+    A file holds at most ``max_lines`` lines, and no folder has more than twice the fewest files
+    that allows. The small files stay: remove them, or point readers at ``merged_path``, once its
+    ``_SUCCESS`` file is there. After a merge that was stopped, start again with another new folder.
+    Rejects are not merged.
+    """
+    folders = ["run_date", *PARTITIONS]
+    lines = read_data_lines(spark, output_path)
+    files = lines.groupBy(*[F.col(c).alias(f"{c}_") for c in folders]) \
+        .agg(F.ceil(F.count(F.lit(1)) / int(max_lines)).alias("files"))
+    # Lines are dealt out in turn, so a folder's tasks get about the same number, however large it is.
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in folders]
+    dealt = lines.withColumn("nth", F.monotonically_increasing_id()).join(files, same) \
+        .withColumn("file", F.col("nth") % F.col("files"))
+    (dealt.repartition(*folders, "file")
+        .select("run_date", F.lit("merged").alias("run"), *PARTITIONS, F.col("line").alias("value"))
+        .write.mode("errorifexists")
+        .option("maxRecordsPerFile", int(max_lines))
+        .option("compression", "gzip")
+        .partitionBy("run_date", "run", *PARTITIONS)
+        .text(merged_path))
+
+
 def reject_object(payload: Column) -> Column:
     """The reason and raw columns of a written reject."""
     return F.from_json(payload, REJECT_SCHEMA)

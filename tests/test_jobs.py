@@ -9,7 +9,7 @@ from tenantdns.plans import jobs, jobs_sql
 from tenantdns.plans.jobs import DEFAULT_RUN_TIME, run_normalization
 from tenantdns.plans.pipeline import Inputs
 from tenantdns.plans.workspace import run_folder
-from tenantdns.sinks import read_data_lines, read_metric_points, read_rejects
+from tenantdns.sinks import merge_data_files, read_data_lines, read_metric_points, read_rejects
 from tests.conftest import assert_same_rows, dataset, duck_rows, spark_rows
 
 JOBS = {
@@ -180,3 +180,21 @@ def test_all_delivered_lines_are_loaded(spark):
 def test_own_load_stage_joins_both_logs(spark):
     assert jobs.normalize_custom_stages_job(spark, dataset("sf0.001")).count() \
         > jobs.normalize_parquet_job(spark, dataset("sf0.001")).count()
+
+
+def test_merged_delivery_holds_the_same_lines_in_few_files(spark):
+    out, merged, again = (run_folder(spark, name) for name in ("many_files", "merged", "merged_again"))
+    inputs = Inputs.from_folder(spark, dataset("sf0.001"))
+    for minute in range(2):
+        run_normalization(spark, inputs, out, DEFAULT_RUN_TIME + dt.timedelta(minutes=minute), max_lines=10)
+    before = spark_rows(read_data_lines(spark, out))
+    merge_data_files(spark, out, merged, max_lines=20)
+    merge_data_files(spark, merged, again, max_lines=20)
+    assert_same_rows(spark_rows(read_data_lines(spark, merged)), before)
+    assert_same_rows(spark_rows(read_data_lines(spark, again)), before)
+    assert_same_rows(spark_rows(read_data_lines(spark, out)), before)
+    per_file = read_data_lines(spark, merged, with_path=True).groupBy("tenant", "device", "run_date", "path").count()
+    folders = per_file.groupBy("tenant", "device", "run_date").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("count").alias("lines"), F.max("count").alias("most")).collect()
+    assert all(r["most"] <= 20 and r["files"] <= 2 * -(-r["lines"] // 20) for r in folders)
+    assert max(r["lines"] for r in folders) > 20
