@@ -2,8 +2,8 @@
 
 Each document gives two histograms: classes of characters, and the commonest words of
 its language. Language references are the mean histograms over the whole corpus. A
-document is rejected if the Jensen-Shannon distance of either exceeds its bound; short
-documents, whose histograms say little, are not judged that way. Plain counts (length,
+document is rejected if the Jensen-Shannon distance of either exceeds its bound, or if it
+lacks the common words of its language, nearly as a text without any would; short documents, whose histograms say little, are not judged that way. Plain counts (length,
 symbols, repeated lines and repeated word windows) give a base rule beside it. All of
 it is built from column functions on one row at a time; only the references aggregate.
 """
@@ -121,12 +121,13 @@ def language_references(featured: DataFrame, language: str, least_words: int) ->
 
 
 def judge_quality(featured: DataFrame, language: str = "lang", least_words: int = 100,
-                  most_char_distance: float = 0.3, most_word_distance: float = 0.3) -> DataFrame:
+                  most_char_distance: float = 0.3, most_word_distance: float = 0.3, most_lack: float = 0.7) -> DataFrame:
     """The rows of ``with_features`` with a struct ``quality`` in place of ``features``: the plain
     counts, ``base_failed``, ``char_distance``, ``word_distance`` and ``kept``.
 
     The base rule rejects texts under 20 words, null and empty ones too, and texts of which
-    over 30% of the words repeat. Distances are null, and reject nothing, for texts of under
+    over 30% of the words repeat. A text with fewer common words than its language's reference
+    may be at most ``most_lack`` times as far from it as a text without any. Distances are null, and reject nothing, for texts of under
     ``least_words`` words. Texts of a null or unlisted language are compared with each other
     by character classes. ``featured`` is read twice, so store it first if it is dear to make.
     """
@@ -140,7 +141,10 @@ def judge_quality(featured: DataFrame, language: str = "lang", least_words: int
         .withColumn("word_distance_", F.when(enough, js_distance(f["common"], F.col("ref_common"))))
     char, word = F.col("char_distance_"), F.col("word_distance_")
     failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
-    unlike = F.coalesce(char > most_char_distance, F.lit(False)) | F.coalesce(word > most_word_distance, F.lit(False))
+    reference = F.col("ref_common")
+    without_any = F.transform(reference, lambda x, i: F.when(i == F.size(reference) - 1, 1.0).otherwise(0.0))
+    lacking = (F.element_at(f["common"], -1) > F.element_at(reference, -1)) & (word > most_lack * js_distance(without_any, reference))
+    unlike = F.coalesce(char > most_char_distance, F.lit(False)) | F.coalesce((word > most_word_distance) | lacking, F.lit(False))
     quality = F.struct(*[f[n].alias(n) for n in FEATURES], failed.alias("base_failed"), char.alias("char_distance"),
                        word.alias("word_distance"), (~failed & ~unlike).alias("kept"))
     return judged.select(*[c for c in featured.columns if c not in ("features", "quality")], quality.alias("quality"))

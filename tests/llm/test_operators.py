@@ -130,6 +130,16 @@ def test_text_of_symbols_is_unlike_its_language(spark):
     assert {r["doc_id"] for r in judged.where("NOT quality.kept").collect()} == {99}
 
 
+def test_text_without_common_words_is_unlike_its_language(spark):
+    rows = []
+    for k, (lang, common) in enumerate(quality.COMMON_WORDS.items()):
+        # One word in eight is a common one; the last text of each language has none.
+        rows += [(100 * k + i, " ".join(f"{prose(100 * k + i + j, 7)} {common[j % 10]}" for j in range(40)), lang, "s") for i in range(20)]
+        rows += [(100 * k + 99, prose(k, 200), lang, "s")]
+    judged = quality.judge_quality(quality.with_features(spark.createDataFrame(rows, DOCS)))
+    assert {r["doc_id"] for r in judged.where("NOT quality.kept").collect()} == {99, 199, 299, 399}
+
+
 def plain_fingerprint(text):
     tokens = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(text)]
     if not tokens:
