@@ -4,8 +4,8 @@ The standard library's parser streams a page as events. Text gathers in lines, o
 block element, with the number of tags met on the way; elements that never hold an
 article (scripts, menus, forms, adverts, comments and the like) are left out with all
 inside. The text-to-tag ratios of the lines, smoothed with a Gaussian, are split into
-two clusters by a threshold, and the regions of the page that hold lines of the upper
-cluster are its content. A region is kept whole, short lines too.
+two clusters by a threshold, and the innermost region of the page that holds all lines
+of the upper cluster is its content. It is kept whole, short lines too.
 """
 
 from __future__ import annotations
@@ -35,57 +35,65 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb b
     consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     notification pagination popup promo promotion recommended related share sharing sidebar signup social sponsor
     sponsored subscribe subscription toolbar widget""".split())
+#: Characters a tag from which a line reads as prose rather than as a menu.
+PROSE = 20
 #: Elements that an unclosed paragraph or item ends before.
 SIBLINGS = {"p": BLOCK, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "tr": {"tr"}, "option": {"option"}}
 
 
 class Lines(HTMLParser):
-    """The lines of a page: ``texts``, the number of ``tags`` of each and the ``region`` each stands in."""
+    """The lines of a page and the tree of its regions.
+
+    A region is an element of ``REGION``, an article or one whose name marks it as an
+    aside; it comes after the region ``above`` it. Region 0 is the page.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.texts: list[str] = []
-        self.tags: list[int] = []
-        self.region: list[int] = []
-        #: Each open element: its name, whether it is left out, whether it is in an article, its region.
-        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
-        self.regions, self.seen, self.held = 0, 0, []
+        #: Each line: its pieces with the region of each, and the number of tags before its end.
+        self.lines: list[tuple[list[tuple[int, str]], int]] = []
+        self.above, self.kinds = [0], [""]
+        #: The outermost article or main element around each region, or 0.
+        self.article = [0]
+        #: The names that mark a region as an aside.
+        self.named: dict[int, set[str]] = {}
+        #: Each open element: its name, whether it is left out, its region.
+        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
+        self.seen, self.held = 0, []
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers, which the base class counts here, are of no use."""
         return j
 
     def end_line(self) -> None:
-        if not self.held:
-            return
-        text = " ".join("".join(self.held).split())
-        self.held = []
-        if text:
-            self.texts.append(text)
-            self.tags.append(self.seen)
-            self.region.append(self.open[-1][3])
-            self.seen = 0
+        if self.held:
+            self.lines.append((self.held, self.seen))
+            self.held, self.seen = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.seen += 1
         if tag in BLOCK:
             self.end_line()
         elif tag == "br":
-            self.held.append(" ")
+            self.held.append((self.open[-1][2], " "))
         if tag in VOID:
             return
         if tag in SIBLINGS.get(self.open[-1][0], ()):
             self.open.pop()
-        _, out, article, region = self.open[-1]
+        _, out, region = self.open[-1]
         if not out:
-            out = tag in ASIDE or (tag == "header" and not article) or bool(attrs) and _is_aside(tag, attrs)
-            # Regions inside an article are part of it.
-            if tag in REGION and not article:
-                self.regions += 1
-                region = self.regions
-                article = tag in ("article", "main")
-        self.open.append((tag, out, article, region))
+            article = self.article[region]
+            out = tag in ASIDE or (tag == "header" and not article)
+            names = _aside_names(tag, attrs) if attrs and not out else set()
+            if names or tag in ("article", "main") or (tag in REGION and not article):
+                self.above.append(region)
+                self.kinds.append(tag)
+                region = len(self.kinds) - 1
+                self.article.append(article or (region if tag in ("article", "main") else 0))
+                if names:
+                    self.named[region] = names
+        self.open.append((tag, out, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         # As browsers do: the slash closes nothing.
@@ -102,15 +110,38 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][1]:
-            self.held.append(data)
-
-
-def _is_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-    """Whether class, id or role mark an element as no part of an article."""
+            self.held.append((self.open[-1][2], data))
+
+    def asides(self) -> set[int]:
+        """The regions that their names mark as asides, and all inside them."""
+        out: set[int] = set()
+        for region in range(1, len(self.above)):
+            if region in self.named or self.above[region] in out:
+                out.add(region)
+        return out
+
+    def common(self, regions: set[int]) -> int:
+        """The innermost region around all of these."""
+        first, *others = regions
+        for other in others:
+            while first != other:
+                first, other = (self.above[first], other) if first > other else (first, self.above[other])
+        return first
+
+    def within(self, region: int) -> list[bool]:
+        """For every region, whether it is this one or inside it."""
+        inside = [region == 0]
+        for at in range(1, len(self.above)):
+            inside.append(at == region or inside[self.above[at]])
+        return inside
+
+
+def _aside_names(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The names in class, id or role that mark an element as no part of an article."""
     if tag in ("html", "body", "main"):
-        return False
+        return set()
     names = {name for k, v in attrs if v and k in ("class", "id", "role") for name in _names(v)}
-    return not names.isdisjoint({"comment"} if tag == "article" else ASIDE_NAMES)
+    return names & ({"comment"} if tag == "article" else ASIDE_NAMES)
 
 
 def _names(value: str) -> list[str]:
@@ -146,17 +177,49 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.texts:
+    out, texts, tags, places, seen = page.asides(), [], [], [], 0
+    for pieces, n in page.lines:
+        kept = [(region, piece) for region, piece in pieces if region not in out]
+        text = " ".join("".join(piece for _, piece in kept).split())
+        seen += n
+        if text:
+            texts.append(text)
+            tags.append(seen)
+            places.append(next(region for region, piece in kept if piece.strip()))
+            seen = 0
+    if not texts:
         return ""
-    if len(set(page.region)) == 1:
-        return "\n".join(page.texts)
-    plain = np.array([len(t) for t in page.texts]) / np.maximum(1, page.tags)
+    if len(set(places)) == 1:
+        return "\n".join(texts)
+    inside = page.within(_content(page, texts, np.array(tags), places))
+    return "\n".join(t for t, place in zip(texts, places, strict=True) if inside[place])
+
+
+def _content(page: Lines, texts: list[str], tags: np.ndarray, places: list[int]) -> int:
+    """The region that holds the article."""
+    plain = np.array([len(t) for t in texts]) / np.maximum(1, tags)
     ratios = smooth(plain)
     high = ratios >= threshold(ratios)
     # Smoothing lifts short lines next to long ones too; a region needs a line that is high by itself.
     own = high & (plain >= ratios[high].min())
-    content = {r for r, counts in zip(page.region, own if own.any() else high, strict=True) if counts}
-    return "\n".join(t for t, r in zip(page.texts, page.region, strict=True) if r in content)
+    lines = np.flatnonzero(own if own.any() else high)
+    marked = [i for i in lines if page.article[places[i]]]
+    if 2 * sum(len(texts[i]) for i in marked) >= sum(len(texts[i]) for i in lines):
+        lines = marked
+    region = page.common({places[i] for i in lines})
+    if page.article[region]:
+        return page.article[region]
+    # A region of one paragraph, or a section, may be one part of an article among others.
+    prose = {i for i in np.flatnonzero(plain >= PROSE)}
+    held = {i for i in prose if page.within(region)[places[i]]}
+    if len(held) <= 1 or page.kinds[region] == "section":
+        around = region
+        while around and prose > held:
+            around = page.above[around]
+            inside = page.within(around)
+            if any(inside[places[i]] for i in prose - held):
+                return around
+    return region
 
 
 def extract_text(html: Column) -> Column:

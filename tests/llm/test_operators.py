@@ -204,6 +204,14 @@ def test_page_text_leaves_out_everything_but_the_article():
     assert extraction.main_text(soup) == ("long text " * 30).strip() + "\nshort"
 
 
+def test_article_of_paragraphs_in_boxes_of_their_own_stays_whole():
+    menu = "<div><a>Home</a><a>News</a></div>" * 6
+    for sizes in ((400, 500, 600, 300, 900, 450), (300, 3000, 300)):
+        paragraphs = [("text " * size)[:size - 1] + "." for size in sizes]
+        boxes = "".join(f"<div><p>{p}</p></div>" for p in paragraphs)
+        assert extraction.main_text(boxes) == extraction.main_text(f"{menu}<div>{boxes}</div>{menu}") == "\n".join(paragraphs)
+
+
 def test_secret_scan_on_held_out_findings_and_masking(spark):
     model = secrets.train(secrets.labelled_findings(spark))
     held_out = secrets.with_features(secrets.labelled_findings(spark, 5000).exceptAll(secrets.labelled_findings(spark)))
