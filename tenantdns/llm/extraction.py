@@ -35,6 +35,8 @@ ASIDE_NAMES = frozenset("""ad ads advert advertisement alert banner breadcrumb b
     consent contentinfo cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice
     notification pagination popup promo promotion recommended related share sharing sidebar signup social sponsor
     sponsored subscribe subscription toolbar widget""".split())
+#: Those of readers' comments, which may be longer than the article.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
 #: Characters a tag from which a line reads as prose rather than as a menu.
 PROSE = 20
 #: Elements that an unclosed paragraph or item ends before.
@@ -113,11 +115,32 @@ class Lines(HTMLParser):
             self.held.append((self.open[-1][2], data))
 
     def asides(self) -> set[int]:
-        """The regions that their names mark as asides, and all inside them."""
+        """The regions that their names mark as asides, and all inside them.
+
+        Such names also stand on wrappers of the whole page. A region that holds the main
+        element, an article as long as others or, on a page without any, most of the text
+        is no aside.
+        """
+        if not self.named:
+            return set()
+        size, longest = [0] * len(self.above), [0] * len(self.above)
+        for pieces, _ in self.lines:
+            for region, piece in pieces:
+                size[region] += len(piece.strip())
+        for region in range(len(size) - 1, 0, -1):
+            if self.kinds[region] in ("article", "main") and region not in self.named:
+                longest[region] = max(longest[region], size[region])
+            above = self.above[region]
+            size[above] += size[region]
+            longest[above] = max(longest[above], longest[region])
         out: set[int] = set()
-        for region in range(1, len(self.above)):
-            if region in self.named or self.above[region] in out:
+        for region in range(1, len(size)):
+            if self.above[region] in out:
                 out.add(region)
+            elif region in self.named:
+                most = 0.9 if self.named[region] <= COMMENT_NAMES else 0.5
+                if not (2 * longest[region] >= longest[0] if longest[0] else size[region] > most * size[0]):
+                    out.add(region)
         return out
 
     def common(self, regions: set[int]) -> int:
@@ -145,7 +168,9 @@ def _aside_names(tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
 
 
 def _names(value: str) -> list[str]:
-    return re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower())
+    """The words of class names, without those that only say what the page has or lacks, as in ``has-sidebar``."""
+    return re.findall("[a-z]+", re.sub(r"(?<![^\s_-])(has|no|with)[ _-]\S*", "", "\n".join(
+        re.sub("([a-z])([A-Z])", r"\1-\2", name) for name in value.split()).lower()))
 
 
 def smooth(values: np.ndarray, sigma: float = 1.0) -> np.ndarray:

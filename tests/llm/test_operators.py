@@ -212,6 +212,14 @@ def test_article_of_paragraphs_in_boxes_of_their_own_stays_whole():
         assert extraction.main_text(boxes) == extraction.main_text(f"{menu}<div>{boxes}</div>{menu}") == "\n".join(paragraphs)
 
 
+def test_wrappers_named_after_a_part_of_the_page_keep_the_article():
+    text = ("text " * 60).strip()
+    for page in ('<div class="content has-sidebar">{}<div class="sidebar">Side</div></div>', '<div id="page" class="no-sidebar"><article>{}</article></div>',
+                 '<div class="widget"><main>{}<p class="share">Share</p></main></div><div id="comments">Nice post</div>',
+                 '<div class="sidebar-layout">{}</div><div class="comments">Nice post</div>'):
+        assert extraction.main_text(page.format(f"<p>{text}</p>")) == text
+
+
 def test_secret_scan_on_held_out_findings_and_masking(spark):
     model = secrets.train(secrets.labelled_findings(spark))
     held_out = secrets.with_features(secrets.labelled_findings(spark, 5000).exceptAll(secrets.labelled_findings(spark)))
