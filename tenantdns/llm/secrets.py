@@ -1,8 +1,9 @@
 """Find passwords, tokens and keys in texts, and mask them.
 
-Long words with digits are candidates. A random forest tells secrets from checksums,
-identifiers, paths and the like by the candidate's length, its changes between kinds of
-characters, how much of it dictionary words cover, whether it looks like a path, and the
+Long runs of letters and digits are candidates, several in a word too, and so are short
+ones that are given to a name such as ``password=`` or stand in an address. A random forest
+tells secrets from checksums, identifiers, paths and the like by the candidate's length, its
+changes between kinds of characters, how much of it dictionary words cover, whether it looks like a path, and the
 words beside it. Candidates, features and the forest all run as DataFrame work.
 """
 
@@ -20,6 +21,14 @@ from tenantdns.llm.common import free_name, let, stored, words
 LEAST_LENGTH = 16
 SECRET_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential"
 DIGEST_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|revision|version|isbn|etag"
+RUN = r"[A-Za-z0-9+/_\-.~]"
+#: What a secret is given to: a name, its quotes and a sign.
+GIVEN = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:\b|[_\-]|api|access|private)key|auth|bearer|credentials?)"
+         r"[\"'\\]{0,2}[:=]")
+#: Candidates in a word: what follows such a name, the password in an address, any long run.
+VALUE = rf"(?<={GIVEN}[\"'\\]{{0,2}}){RUN}{{3,}}[A-Za-z0-9+/_\-~]|(?<=://[^:/@]{{0,64}}:)[^:/@]{{4,}}(?=@)|{RUN}{{16,}}"
+#: The same for a word that follows such a name as a word of its own.
+NEXT_VALUE = rf"(?<=^[\"'(]{{0,2}}){RUN}{{3,}}[A-Za-z0-9+/_\-~]|{VALUE}"
 #: Words that make up names of files, hosts and identifiers.
 DICTIONARY = ("about action admin amazon article build class client common config content data date default demo dev "
               "document download error event example file final function github guide home html http image index info "
@@ -31,18 +40,28 @@ FEATURES = ("length", "changes", "letter_digit_changes", "capitals", "digits", "
 
 
 def candidates(text: Column) -> Column:
-    """An array of ``word, before, value, after``: long words with a digit, by number, and what stands beside them."""
-    def one(w: Column, x: Column, i: Column) -> Column:
-        value = F.regexp_extract(x, r"([A-Za-z0-9+/_\-.~]{16,})=*[^A-Za-z0-9]*$", 1)
-        near = F.concat_ws(" ", F.when(i > 1, F.get(w, i - 2)), F.when(i > 0, F.get(w, i - 1)),
-                           F.regexp_extract(x, r"^(.*?)[A-Za-z0-9+/_\-.~]{16,}=*[^A-Za-z0-9]*$", 1))
-        return F.struct(i.alias("word"), near.alias("before"), value.alias("value"), F.coalesce(F.get(w, i + 1), F.lit("")).alias("after"))
+    """An array of ``word, before, value, after``: runs that may be secrets, by number of their word, and what stands beside them."""
+    def announced(w: Column, x: Column, i: Column) -> Column:
+        return x.rlike("[0-9]") & F.coalesce(F.when(i > 0, F.get(w, i - 1).rlike(rf"{GIVEN}$|^(?i:bearer)$")), F.lit(False))
 
-    def likely(x: Column) -> Column:
-        return (F.length(x) >= LEAST_LENGTH) & x.rlike(r"[A-Za-z0-9+/_\-.~]{16,}=*[^A-Za-z0-9]*$") & x.rlike("[0-9]")
+    def likely(w: Column, x: Column, i: Column) -> Column:
+        long = (F.length(x) >= LEAST_LENGTH) & x.rlike(f"{RUN}{{16}}")
+        return long | (x.rlike("[:=]") & x.rlike(rf"{GIVEN}[\"'\\]{{0,2}}{RUN}|://[^/@]*:[^/@]+@")) | announced(w, x, i)
 
-    found = let(words(text), lambda w: F.filter(F.transform(w, lambda x, i: F.when(likely(x), one(w, x, i))), lambda s: s.isNotNull()))
-    return F.filter(found, lambda s: s["value"].rlike("[0-9]"))
+    def found(w: Column, x: Column, i: Column) -> Column:
+        def parts(n: int) -> Column:
+            return F.when(announced(w, x, i), F.regexp_extract_all(x, F.lit(f"(.*?)({NEXT_VALUE})"), F.lit(n))) \
+                .otherwise(F.regexp_extract_all(x, F.lit(f"(.*?)({VALUE})"), F.lit(n)))
+
+        each = let(parts(1), lambda leads: F.transform(parts(2), lambda value, k: F.struct(
+            i.alias("word"),
+            # Words before this one say nothing about its second candidate.
+            F.concat_ws(" ", F.when((k == 0) & (i > 1), F.get(w, i - 2)), F.when((k == 0) & (i > 0), F.get(w, i - 1)), F.get(leads, k)).alias("before"),
+            value.alias("value"), F.coalesce(F.get(w, i + 1), F.lit("")).alias("after"))))
+        return F.filter(each, lambda s: s["value"].rlike("[0-9]") | s["before"].rlike(rf"(?:{GIVEN}|://[^:/@]*:)[\"'\\ ]{{0,2}}$"))
+
+    return let(words(text), lambda w: F.flatten(F.filter(
+        F.transform(w, lambda x, i: F.when(likely(w, x, i), found(w, x, i))), lambda s: s.isNotNull())))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -87,9 +106,16 @@ def labelled_findings(spark: SparkSession, rows: int = 3200) -> DataFrame:
         ("see https://", F.concat(term, F.lit(".example.com/"), other, F.lit("/"), number), 0),
         ("open ", F.concat(F.lit("/usr/"), term, F.lit("/"), other, F.lit("-"), number, F.lit(".txt")), 0),
         ("the ", F.concat(F.initcap(term), F.initcap(other), F.lit("Manager"), F.substring(number, 1, 3)), 0),
-        ("call ", F.concat(F.lit("00"), number, number), 0), ("a ", F.concat_ws("-", term, other, F.lit("release"), F.substring(number, 1, 4)), 0)]
-    # Six forms of secrets come round more often than the eight others, so both make half.
-    turns = [*range(6), *range(6, 14), 0, 2]
+        ("call ", F.concat(F.lit("00"), number, number), 0), ("a ", F.concat_ws("-", term, other, F.lit("release"), F.substring(number, 1, 4)), 0),
+        ("with password=", F.concat(term, F.substring(number, 1, 1), F.substring(hexes, 1, 5), F.substring(number, 2, 1)), 1),
+        ("is pwd=", F.substring(mixed, F.lit(1), (size / 3).cast("int")), 1),
+        ("and token=", F.translate(F.substring(mixed, F.lit(1), size), "0123456789", "qwxzkjvyhp"), 1),
+        ("url postgres://app:", F.translate(F.substring(hexes, F.lit(1), (size / 2).cast("int")), "0123456789", "qwxzkjvyhp"), 1),
+        ("sort key=", term, 0), ("the token: ", F.concat(term, F.lit("_"), other), 0),
+        ("number ", F.substring(F.concat(number, number, number), 1, 16), 0),
+        ("the key: remember ", F.substring(F.concat(number, number, number), 1, 16), 0)]
+    # Secrets come round more often than the other forms, so both make half.
+    turns = [*range(len(forms)), 0, 2]
     form = F.element_at(F.array(*map(F.lit, turns)), (F.col("id") % len(turns) + 1).cast("int"))
     made = F.element_at(F.array(*[F.struct(F.lit(b).alias("before"), v.alias("value"), F.lit("and").alias("after"),
                                            F.lit(float(s)).alias("secret")) for b, v, s in forms]), form + 1)
@@ -130,9 +156,19 @@ def mask_secrets(documents: DataFrame, model: PipelineModel, text: str = "text",
     marked = stored(documents.withColumn(found, candidates(F.col(text))).withColumn(row, F.monotonically_increasing_id()), "secret-candidates")
     suspect = marked.where(F.size(found) > 0)
     secrets = _scored(suspect.select(F.col(row).alias("row"), F.explode(found).alias("c")).select("row", "c.*"), model, least_score) \
-        .groupBy("row").agg(F.collect_set("value").alias("secrets_of_row"))
-    # Longer secrets first, as one may hold another.
-    ordered = F.array_sort("secrets_of_row", lambda a, b: F.length(b) - F.length(a))
+        .groupBy("row").agg(F.collect_set(F.struct("word", "value")).alias("secrets_of_row"))
+
+    def hide(within: Column, found: Column) -> Column:
+        # Longer secrets first, as one may hold another.
+        ordered = F.array_sort(F.transform(found, lambda s: s["value"]), lambda a, b: F.length(b) - F.length(a))
+        return F.aggregate(ordered, within, lambda t, s: F.replace(t, s, F.lit(mask)))
+
+    # A short secret may be a common word elsewhere, so it goes only from the word that holds it.
+    short = F.filter("secrets_of_row", lambda s: F.length(s["value"]) < LEAST_LENGTH)
+    long = F.filter("secrets_of_row", lambda s: F.length(s["value"]) >= LEAST_LENGTH)
+    blank_first = F.col(text).rlike(r"^[ \t-\r]").cast("int")
+    by_word = F.array_join(F.transform(F.split(text, r"(?<=[ \t-\r])(?=[^ \t-\r])"), lambda x, i: hide(
+        x, F.filter(short, lambda s: s["word"] == i - blank_first))), "")
     masked = suspect.join(secrets, suspect[row] == secrets["row"], "left").withColumn(text, F.when(
-        F.col("secrets_of_row").isNotNull(), F.aggregate(ordered, F.col(text), lambda t, s: F.replace(t, s, F.lit(mask)))).otherwise(F.col(text)))
+        F.col("secrets_of_row").isNotNull(), hide(F.when(F.size(short) > 0, by_word).otherwise(F.col(text)), long)).otherwise(F.col(text)))
     return marked.where(F.size(found) == 0).select(*documents.columns).unionByName(masked.select(*documents.columns))

@@ -231,6 +231,18 @@ def test_secret_scan_on_held_out_findings_and_masking(spark):
     assert masked == {1: "use password=[secret] now, password=[secret] again", 2: rows[1][1], 3: None, 4: rows[3][1]}
 
 
+def test_every_secret_in_a_word_is_masked(spark):
+    # These credentials are made up for the test.
+    a, b = "5f3a9c01be7742d6aa90", "9be1c7742d6aa05f3a11"
+    texts = [f'{{"api_key":"{a}","token":"{b}","user":"bob"}}', f"see https://h.example.com/reset?token={a}&v=1", f"token={a}<br>",
+             "postgres://app:hunter2secret@db:5432/main", " a password=hunter2secret9\n\nb", "token=QwxZkjVyhpLmNoRtAbCd", "password: hunter2secret9 c",
+             "sort key=name and keep the key: remember 4845168114407329"]
+    rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], DOCS)
+    masked = {r["doc_id"]: r["text"] for r in secrets.mask_secrets(rows, secrets.train(secrets.labelled_findings(spark))).collect()}
+    hidden = re.compile(f"{a}|{b}|hunter2secret9?|QwxZkjVyhpLmNoRtAbCd")
+    assert masked == {i: hidden.sub("[secret]", t) for i, t in enumerate(texts)}
+
+
 def test_nearest_neighbours_against_all_pairs(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(1500, 16)) * rng.uniform(0.5, 2, size=(1500, 1))
