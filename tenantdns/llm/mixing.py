@@ -37,7 +37,9 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         / F.sum("weight").over(onward)
     ranked = ranked.withColumn("level", level)
     open_here = F.col("level") * F.col("weight") <= F.col("limit")
-    final = F.min(F.when(open_here, F.struct(F.col("limit") / F.col("weight"), "level"))).over(everything)["level"]
+    # The first open source in the order above decides, also among sources that fill up together.
+    final = F.min(F.when(open_here, F.struct(F.col("limit") / F.col("weight"), F.col("source").isNull(), "source", "level"))) \
+        .over(everything)["level"]
     return ranked.select("source", "source_size", F.coalesce(
         F.least(F.col("limit"), final * F.col("weight")), F.col("limit")).alias("target"))
 

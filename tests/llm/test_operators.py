@@ -98,7 +98,8 @@ def plain_targets(sizes, weights, share, most):
     return target
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1000, "b": 10, "c": 300, None: 50}, {"a": 5}, {"a": 0, "b": 7, "c": 90, "d": 90}])
+@pytest.mark.parametrize("sizes", [{"a": 1000, "b": 10, "c": 300, None: 50}, {"a": 5}, {"a": 0, "b": 7, "c": 90, "d": 90},
+                                   {"a": 300, "b": 100, "c": 200}])
 def test_source_targets_match_repeated_sharing(spark, sizes):
     df = spark.createDataFrame(list(sizes.items()), "source string, size long")
     got = {r["source"]: r["target"] for r in mixing.source_targets(df, (3.0, 1.0, 2.0), 1.5, 2.0).collect()}
