@@ -16,8 +16,10 @@ from tenantdns.llm.common import stored, words
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike their language."""
-    judged = quality.judge_quality(stored(quality.with_features(docs), "pipeline-features"))
-    return judged.where("quality.kept").select(*docs.columns)
+    # Numbered names keep the input's other columns apart from those of the judgement.
+    numbered = docs.toDF(*[c if c.lower() in ("text", "lang") else f"input_{i}" for i, c in enumerate(docs.columns)])
+    judged = quality.judge_quality(stored(quality.with_features(numbered), "pipeline-features"))
+    return judged.where("quality.kept").select(*numbered.columns).toDF(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

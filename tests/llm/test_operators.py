@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tenantdns.llm import extraction, mixing, neighbours, packing, passages, quality, secrets, sharding, simhash, warc
 from tenantdns.llm.common import words
 from tenantdns.plans.workspace import run_folder
@@ -150,6 +151,13 @@ def plain_fingerprint(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+def test_quality_stage_passes_columns_of_any_name(docs):
+    named = docs.withColumn("features", F.lit("f")).withColumn("quality", F.lit(7)).withColumn("ref_chars", F.lit("r"))
+    kept = corpus_pipeline.keep_good_documents(docs.sparkSession, named, "")
+    assert kept.columns == named.columns
+    assert {tuple(r) for r in kept.select("features", "quality", "ref_chars").collect()} == {("f", 7, "r")}
+
+
 def test_fingerprints_and_components_match_all_pairs(docs):
     rows = simhash.with_components(docs).collect()
     prints = [plain_fingerprint(r["text"]) for r in rows]
