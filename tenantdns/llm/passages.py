@@ -1,17 +1,20 @@
-"""Remove passages that occur in an earlier document, by hashing normalised lines and sentences.
-
-Documents are cut at line ends and, as shared passages often sit inside a paragraph, at
-sentence ends too. Each unit's digest is grouped over the corpus; the occurrence with
-the smallest document id stays, and runs of later ones that are long enough go, with
-their offsets in the original text. A digest's first occurrence is found with partial
-aggregation and joined back, so a line that every document holds is a skewed join key,
-which adaptive execution splits.
+"""Remove passages that occur in an earlier document, by hashing pieces of normalised text.
+
+Texts are cut at line ends, sentence ends and after some words that their own hash picks,
+so a shared passage is cut alike wherever it stands. Pieces reach from cut to cut over a
+least number of words and overlap. Each piece's digest is grouped over the corpus; the
+occurrence with the smallest document id stays, and runs of later ones that are long enough
+go, with their offsets in the original text. A digest's first occurrence is found with
+partial aggregation and joined back, so a line that every document holds is a skewed join
+key, which adaptive execution splits.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
 import pandas as pd
 import xxhash
@@ -20,60 +23,70 @@ from pyspark.sql import functions as F
 
 from tenantdns.llm.common import free_name, stored
 
-UNITS = "digest array<long>, start array<int>, end array<int>, words array<int>"
-_CUT = re.compile(r"\n+|(?<=[.!?])[^\S\n]+")
+UNITS = "digest array<long>, start array<int>, end array<int>, since array<int>, till array<int>"
+#: Thai to Tibetan, Burmese, Khmer, kana and Han: scripts without spaces, of which each character counts as a word.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"([{_UNSPACED}]|[^\s{_UNSPACED}]+)(?:[^\S\n]*(\n))?")
+_STOPS = frozenset(".!?\u3002\uff01\uff1f")
+#: One word in so many is followed by a cut, besides those that end a sentence or line.
+_CUT_EVERY = 6
 
 
-def text_units(text: str | None, least_words: int) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Digests, offsets and word counts of the units of a text; shorter units than ``least_words`` are passed over.
+def text_units(text: str | None, least_words: int) -> tuple[list[int], list[int], list[int], list[int], list[int]]:
+    """Digests, offsets and word numbers (from, to) of the pieces of a text, in order; none is shorter than ``least_words``.
 
-    Case and the kind of white space make no difference to a digest.
+    Each cut ends a piece, and each start of a sentence or line begins one too. Case and
+    the kind of white space make no difference to a digest.
     """
-    digests, starts, ends, counts = [], [], [], []
-    text, at = text or "", 0
-    cuts = [(m.start(), m.end()) for m in _CUT.finditer(text)]
-    for end, onward in [*cuts, (len(text), len(text))]:
-        tokens = text[at:end].lower().split()
-        if len(tokens) >= least_words:
-            digests.append(xxhash.xxh64_intdigest(" ".join(tokens)) - (1 << 63))
-            starts.append(at)
-            ends.append(end)
-            counts.append(len(tokens))
-        at = onward
-    return digests, starts, ends, counts
+    found = list(_WORD.finditer(text or ""))
+    tokens = [m[1].lower() for m in found]
+    cuts, begins = [0], [0]
+    for i, (m, token) in enumerate(zip(found, tokens), 1):
+        if m[2] or token[-1] in _STOPS:
+            begins.append(i)
+            cuts.append(i)
+        elif i == len(tokens) or crc32(token.encode()) % _CUT_EVERY == 0:
+            cuts.append(i)
+    pieces = {(cuts[bisect_right(cuts, till - least_words) - 1], till) for till in cuts if till >= least_words}
+    pieces |= {(since, cuts[bisect_left(cuts, since + least_words)]) for since in begins if since + least_words <= cuts[-1]}
+    ordered = sorted(pieces)
+    return ([xxhash.xxh64_intdigest(" ".join(tokens[a:b])) - (1 << 63) for a, b in ordered], [found[a].start() for a, _ in ordered],
+            [found[b - 1].end(1) for _, b in ordered], [a for a, _ in ordered], [b for _, b in ordered])
 
 
 def _with_units(documents: DataFrame, key: str, text: str, least_words: int, row: str, units: str) -> DataFrame:
     @F.pandas_udf(UNITS)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([text_units(t, least_words) for t in texts], columns=["digest", "start", "end", "words"])
+            yield pd.DataFrame([text_units(t, least_words) for t in texts], columns=["digest", "start", "end", "since", "till"])
 
     return documents.withColumn(row, F.monotonically_increasing_id()).withColumn(units, cut(F.col(text)))
 
 
 def _later_runs(cut: DataFrame, key: str, least_run: int, row: str, units: str) -> DataFrame:
     """``row, key, start, end, n_words, first_key``: runs of units that occurred before."""
-    each = cut.select(F.col(row).alias("row"), F.col(key).alias("key"), F.posexplode(F.arrays_zip(
-        *[F.col(f"{units}.{n}").alias(n) for n in ("digest", "start", "end", "words")])).alias("nth", "unit")) \
-        .select("row", "key", "nth", "unit.*")
-    rank = F.struct(F.col("key").isNull().alias("last"), "key", "row", "nth")
+    each = cut.select(F.col(row).alias("row"), F.col(key).alias("key"), F.explode(F.arrays_zip(
+        *[F.col(f"{units}.{n}").alias(n) for n in ("digest", "start", "end", "since", "till")])).alias("unit")) \
+        .select("row", "key", "unit.*")
+    rank = F.struct(F.col("key").isNull().alias("last"), "key", "row", "since", "till")
     repeated = each.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    later = each.join(repeated, "digest").where((F.col("row") != F.col("first.row")) | (F.col("nth") != F.col("first.nth")))
-    # Neighbouring units keep the difference between their number and their rank.
-    island = F.col("nth") - F.row_number().over(Window.partitionBy("row").orderBy("nth"))
-    return later.withColumn("island", island).groupBy("row", "island").agg(
+    later = each.join(repeated, "digest").where((F.col("row") != F.col("first.row")) | (F.col("since") != F.col("first.since"))
+                                                | (F.col("till") != F.col("first.till")))
+    # Ends rise with starts, so a run ends where a unit begins beyond the end of the one before.
+    order = Window.partitionBy("row").orderBy("since", "till")
+    later = later.withColumn("apart", (F.col("since") > F.lag("till").over(order)).cast("int"))
+    return later.withColumn("island", F.coalesce(F.sum("apart").over(order), F.lit(0))).groupBy("row", "island").agg(
         F.first("key").alias("key"), F.min("start").alias("start"), F.max("end").alias("end"),
-        F.sum("words").alias("n_words"), F.min("first.key").alias("first_key")).where(F.col("n_words") >= least_run)
+        (F.max("till") - F.min("since")).alias("n_words"), F.min("first.key").alias("first_key")).where(F.col("n_words") >= least_run)
 
 
-def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 4,
+def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8,
                       least_run: int = 30) -> DataFrame:
     """``key, start, end, n_words, first_key``: each passage that an earlier document, or the same one before, holds.
 
-    Offsets count characters of the original text, the end excluded. Units of fewer than
-    ``least_words`` words are not compared, but belong to the run around them; runs of fewer
-    than ``least_run`` words are left alone. ``first_key`` is the smallest key among the
+    Offsets count characters of the original text, the end excluded. Texts are compared in
+    pieces of ``least_words`` words or some more; runs of fewer than ``least_run`` words are left
+    alone. In scripts without spaces each character counts as a word. ``first_key`` is the smallest key among the
     earliest holders of the run's units. Null keys rank last, null and empty texts hold no
     passages, and of repeated rows one counts as the first. Units are written to the shared folder.
     """
@@ -82,7 +95,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
         F.col("key").alias(key), "start", "end", F.col("n_words").cast("int").alias("n_words"), F.col("first_key"))
 
 
-def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 4,
+def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8,
                              least_run: int = 30) -> DataFrame:
     """``documents`` with repeated passages cut from the text, and ``removed``, their offsets in the original.
 

@@ -202,6 +202,14 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert left == {1: rows[0][1], 2: rows[1][1].replace(shared, ""), None: "", 4: rows[3][1], 5: None, 6: ""}
 
 
+def test_lists_and_unspaced_scripts_are_compared_too(spark):
+    items = "\n".join(prose(200 + i, 2) for i in range(30))
+    signs = "".join(chr(0x4e00 + 37 * i) for i in range(80))
+    rows = [(1, f"{prose(1)}\n{items}", "en", "s"), (2, f"one\n{items}", "en", "s"), (3, signs, "zh", "s"), (4, signs, "zh", "s")]
+    left = {r["doc_id"]: r["text"] for r in passages.remove_repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {1: rows[0][1], 2: "one\n", 3: signs, 4: ""}
+
+
 def test_page_text_leaves_out_everything_but_the_article():
     page = """<html class="sidebar"><head><title>t</title><style>p{}</style></head><body><nav><a>menu</a></nav>
       <header>Site</header><div class="cookie-notice">We use cookies</div><article><h1>Head &amp; line</h1>
