@@ -1,7 +1,7 @@
 """Remove passages that occur in an earlier document, by hashing pieces of normalised text.
 
-Texts are cut at line ends, sentence ends and after some words that their own hash picks,
-so a shared passage is cut alike wherever it stands. Pieces reach from cut to cut over a
+Texts are cut at line ends, sentence ends and after the word of the least hash in each
+stretch of eight, so a shared passage is cut alike wherever it stands, but for its edges. Pieces reach from cut to cut over a
 least number of words and overlap. Each piece's digest is grouped over the corpus; the
 occurrence with the smallest document id stays, and runs of later ones that are long enough
 go, with their offsets in the original text. A digest's first occurrence is found with
@@ -16,6 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, Window
@@ -28,8 +29,8 @@ UNITS = "digest array<long>, start array<int>, end array<int>, since array<int>,
 _UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 _WORD = re.compile(rf"([{_UNSPACED}]|[^\s{_UNSPACED}]+)(?:[^\S\n]*(\n))?")
 _STOPS = frozenset(".!?\u3002\uff01\uff1f")
-#: One word in so many is followed by a cut, besides those that end a sentence or line.
-_CUT_EVERY = 6
+#: Of so many words in a row, at least one is followed by a cut.
+_STRETCH = 8
 
 
 def text_units(text: str | None, least_words: int) -> tuple[list[int], list[int], list[int], list[int], list[int]]:
@@ -40,13 +41,13 @@ def text_units(text: str | None, least_words: int) -> tuple[list[int], list[int]
     """
     found = list(_WORD.finditer(text or ""))
     tokens = [m[1].lower() for m in found]
-    cuts, begins = [0], [0]
-    for i, (m, token) in enumerate(zip(found, tokens), 1):
-        if m[2] or token[-1] in _STOPS:
-            begins.append(i)
-            cuts.append(i)
-        elif i == len(tokens) or crc32(token.encode()) % _CUT_EVERY == 0:
-            cuts.append(i)
+    begins = [0, *(i for i, (m, token) in enumerate(zip(found, tokens), 1) if m[2] or token[-1] in _STOPS)]
+    picked = set(begins) | {len(tokens)}
+    if len(tokens) >= _STRETCH:
+        hashes = np.fromiter((crc32(token.encode()) for token in tokens), np.uint32, len(tokens))
+        least = np.lib.stride_tricks.sliding_window_view(hashes, _STRETCH).argmin(axis=1)
+        picked.update((least + np.arange(1, len(least) + 1)).tolist())
+    cuts = sorted(picked)
     pieces = {(cuts[bisect_right(cuts, till - least_words) - 1], till) for till in cuts if till >= least_words}
     pieces |= {(since, cuts[bisect_left(cuts, since + least_words)]) for since in begins if since + least_words <= cuts[-1]}
     ordered = sorted(pieces)
@@ -81,7 +82,7 @@ def _later_runs(cut: DataFrame, key: str, least_run: int, row: str, units: str)
 
 
 def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8,
-                      least_run: int = 30) -> DataFrame:
+                      least_run: int = 20) -> DataFrame:
     """``key, start, end, n_words, first_key``: each passage that an earlier document, or the same one before, holds.
 
     Offsets count characters of the original text, the end excluded. Texts are compared in
@@ -96,7 +97,7 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
 
 
 def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = 8,
-                             least_run: int = 30) -> DataFrame:
+                             least_run: int = 20) -> DataFrame:
     """``documents`` with repeated passages cut from the text, and ``removed``, their offsets in the original.
 
     What counts as repeated is stated at ``repeated_passages``. An input column ``removed`` is replaced.

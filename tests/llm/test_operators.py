@@ -202,6 +202,13 @@ def test_repeated_passages_go_and_the_first_stays(spark):
     assert left == {1: rows[0][1], 2: rows[1][1].replace(shared, ""), None: "", 4: rows[3][1], 5: None, 6: ""}
 
 
+def test_passages_cut_out_of_sentences_are_found(spark):
+    shared = [f"{prose(300 + i, 20)}. {prose(400 + i, 12)}. {prose(500 + i, 18)}" for i in range(60)]
+    rows = [(i + 60 * k, f"{prose(600 + i + 60 * k, 9)} {s} {prose(800 + i + 60 * k, 9)}.", "en", "s") for k in (0, 1) for i, s in enumerate(shared)]
+    found = {r["doc_id"]: r["first_key"] for r in passages.repeated_passages(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i + 60: i for i in range(60)}
+
+
 def test_lists_and_unspaced_scripts_are_compared_too(spark):
     items = "\n".join(prose(200 + i, 2) for i in range(30))
     signs = "".join(chr(0x4e00 + 37 * i) for i in range(80))
