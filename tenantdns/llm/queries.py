@@ -7,10 +7,13 @@ embedding).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantdns.llm import extraction, mixing, neighbours, packing, passages, quality, secrets, sharding, simhash, warc
+from tenantdns.llm import collocations, extraction, filter_audit, likelihood, mixing, neighbours, packing, passages, quality
+from tenantdns.llm import secrets, sharding, simhash, warc
 from tenantdns.llm.common import stored, words
 from tenantdns.plans.workspace import run_folder
 
@@ -87,3 +90,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors for every twentieth one."""
     vectors = _table(spark, folder, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str, pieces: str | None = None) -> DataFrame:
+    """Log10 probability of every document, learned from nine tenths of them.
+
+    ``pieces`` is a SentencePiece file, by default ``piece_bpe_32k.model`` in the folder TOKENIZER_DIR.
+    """
+    with open(pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return likelihood.score_texts(_table(spark, folder, "documents"), held_out, model)
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best collocations of each language, of phrases that occur 100 times or more."""
+    return collocations.top_collocations(_table(spark, folder, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source in every order, with labelled good and toxic documents."""
+    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source").join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(filter_audit.failure_cells(documents, "doc_id", "text", "source", F.col("good"), F.col("toxic")))
