@@ -210,12 +210,12 @@ def attribute_text_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _narrow(normalized: DataFrame) -> DataFrame:
-    """Counts as the 32-bit columns of the published table; lines and measures use the full ones."""
+    """Counts as the 32-bit columns of the published text-log table; lines and measures use the full ones."""
     return normalized.withColumns({c: norm.int32_count(F.col(c)) for c in ("in", "out", "sum")})
 
 
 def normalize_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _narrow(norm.normalize_events(_stages(spark, folder).attributed))
+    return norm.normalize_events(_stages(spark, folder).attributed)
 
 
 def normalize_text_events(spark: SparkSession, folder: str) -> DataFrame:

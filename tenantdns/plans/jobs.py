@@ -17,7 +17,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -32,7 +32,8 @@ from tenantdns.operators.delivered import load_delivered
 from tenantdns.operators.normalize import prepare
 from tenantdns.plans.pipeline import Inputs, Options, rendered_rows, routed_rows, stages
 from tenantdns.plans.workspace import path_exists, run_folder
-from tenantdns.sinks import REJECT_SUFFIX, read_data_lines, read_metric_points, read_rejects, write_metric_points, write_run_files
+from tenantdns.sinks import REJECT_SUFFIX, Deliveries, read_data_lines, read_metric_points, read_rejects, run_id, write_metric_points, write_run_files
+from tenantdns.sinks.files import LINES, REJECTS
 from tenantdns.sources import TableSet
 
 # Fixed run time of the packaged queries, so their output is reproducible.
@@ -138,34 +139,57 @@ def run_normalization(
     return RunReport(output_path, metrics_path, run_time, seconds, options)
 
 
-def normalize_backlog(spark: SparkSession, inputs: Inputs, output_path: str, **kwargs) -> list[dt.datetime]:
-    """Normalize each UTC day of a backlog as a run of its own, under that day's midnight; returns the runs made.
+def backlog_days(inputs: Inputs) -> Iterator[tuple[dt.datetime, Inputs]]:
+    """Each UTC day of a backlog: its midnight and the inputs with that day's rows alone.
 
-    A finished day is recorded under ``<output_path>_finished`` and skipped by later calls; a
-    day that was stopped part way is redone. Rows without a time form one more run, dated
-    ``UNDATED``, which holds rejects only.
+    Rows without a time come first, under ``UNDATED``.
     """
     kind = inputs.logs.schema["timestamp"].dataType
     zone = "" if isinstance(kind, TimestampNTZType) else "Z"
     time_of_row = F.col("timestamp")
     # One row per day, however large the backlog.
     day = F.date_from_unix_date(F.floor(epoch_micros(time_of_row, kind) / 86_400_000_000).cast("int"))
-    days = [row.day for row in inputs.logs.select(day.alias("day")).distinct().orderBy("day").collect()]
+    for (day,) in inputs.logs.select(day.alias("day")).distinct().orderBy("day").collect():
+        # Plain bounds on the column, so that the scan skips the other days' row groups.
+        bounds = [F.lit(f"{d}T00:00:00{zone}").cast(kind) for d in (day, day + dt.timedelta(days=1))] if day else []
+        rows = inputs.logs.where((time_of_row >= bounds[0]) & (time_of_row < bounds[1]) if bounds else time_of_row.isNull())
+        yield dt.datetime.combine(day, dt.time(), dt.timezone.utc) if day else UNDATED, dataclasses.replace(inputs, logs=rows)
+
+
+def normalize_backlog(spark: SparkSession, inputs: Inputs, output_path: str, **kwargs) -> list[dt.datetime]:
+    """Normalize each UTC day of a backlog as a run of its own, under that day's midnight; returns the runs made.
+
+    A finished day is recorded under ``<output_path>_finished`` and skipped by later calls; a
+    day that was stopped part way is redone. Rows without a time form one more run, dated
+    ``UNDATED``, which holds rejects only.
+    """
     made = []
-    for day in days:
-        run_time = UNDATED if day is None else dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    for run_time, day_inputs in backlog_days(inputs):
         record = f"{output_path.rstrip('/')}_finished/{run_time:%Y-%m-%d}"
         if path_exists(spark, f"{record}/_SUCCESS"):
             continue
-        # Plain bounds on the column, so that the scan skips the other days' row groups.
-        bounds = [F.lit(f"{d}T00:00:00{zone}").cast(kind) for d in (day, day + dt.timedelta(days=1))] if day else []
-        rows = inputs.logs.where((time_of_row >= bounds[0]) & (time_of_row < bounds[1]) if bounds else time_of_row.isNull())
-        run_normalization(spark, dataclasses.replace(inputs, logs=rows), output_path, run_time, **kwargs)
+        run_normalization(spark, day_inputs, output_path, run_time, **kwargs)
         spark.range(1, numPartitions=1).write.mode("overwrite").parquet(record)
         made.append(run_time)
     return made
 
 
+def publish_run(deliveries: Deliveries, inputs: Inputs, run_time: dt.datetime,
+                save: Callable[[DataFrame, str], DataFrame] | None = None, **kwargs) -> bool:
+    """Normalize one input and publish its files in one commit; returns False if the run is published already.
+
+    Until the commit, readers see nothing of the run, so one that was stopped is simply made
+    again. ``save(rows, folder)`` may replace how the rows are written.
+    """
+    if deliveries.has_run(run_id(run_time)):
+        return False
+    folder = deliveries.new_folder()
+    replace = {"save": lambda rows: save(rows, folder)} if save else None
+    run_normalization(deliveries.spark, inputs, folder, run_time, metrics_path=default_metrics_path(deliveries.root), replace=replace, **kwargs)
+    deliveries.publish(run_id(run_time), folder, (LINES, REJECTS))
+    return True
+
+
 def replay_text_rejects(spark: SparkSession, output_path: str, run_time: dt.datetime, new_time: dt.datetime,
                         options: Options | None = None, max_lines: int = met.DEFAULT_MAX_LINES) -> None:
     """Repair the category masks of a text-log run's rejects and normalize them again, as the run ``new_time``.

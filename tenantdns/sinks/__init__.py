@@ -1,5 +1,6 @@
 """Writers and read-back of the normalizer's outputs: per-tenant files and metric tables."""
 
+from tenantdns.sinks.deliveries import CommitConflict, Deliveries
 from tenantdns.sinks.files import (
     REJECT_SUFFIX,
     merge_data_files,
@@ -12,6 +13,8 @@ from tenantdns.sinks.manifest import output_manifest
 from tenantdns.sinks.metric_table import merge_metric_history, read_metric_points, write_metric_points
 
 __all__ = [
+    "CommitConflict",
+    "Deliveries",
     "REJECT_SUFFIX",
     "merge_data_files",
     "merge_metric_history",

@@ -2,10 +2,11 @@
 
 Layout under the output root::
 
-    run_date=<yyyy-MM-dd>/run=<run id>/tenant=<tenant>/device=<device>/part-*.txt.gz
-    run_date=<yyyy-MM-dd>/run=<run id>/tenant=<tenant>_failed/device=<device>/part-*.txt.gz
+    run_date=<yyyy-MM-dd>/run=<run id>/kind=lines/tenant=<tenant>/device=<device>/part-*.txt.gz
+    run_date=<yyyy-MM-dd>/run=<run id>/kind=rejects/tenant=<tenant>_failed/device=<device>/part-*.txt.gz
 
-Data files hold one output line per row; reject files one JSON object per row.
+Data files hold one output line per row; reject files one JSON object per row. The
+kind keeps lines of a tenant named ``x_failed`` apart from the rejects of ``x``.
 Both are written by one Spark job through the file committer. A run has one folder,
 which a rerun replaces whole, tenants that no longer have rows included; other runs,
 even on the same date, are untouched.
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 REJECT_SUFFIX = "_failed"
-PARTITIONS = ("tenant", "device")
-FILE_SCHEMA = "value STRING, tenant STRING, device STRING, run_date STRING, run STRING"
+LINES, REJECTS = "lines", "rejects"
+PARTITIONS = ("kind", "tenant", "device")
+FILE_SCHEMA = "value STRING, kind STRING, tenant STRING, device STRING, run_date STRING, run STRING"
 
 REJECT_SCHEMA = T.StructType([
     T.StructField("reject_reason", T.StringType()),
@@ -60,14 +62,23 @@ def write_run_files(routed: DataFrame, output_path: str, run_time: dt.datetime,
     on the partition columns so each tenant and device is written by few tasks;
     adaptive execution splits a tenant too large for one task into several.
     """
-    out = routed.select(
-        F.when(F.col("reject_reason").isNull(), F.col("tenant"))
-        .otherwise(F.concat(F.col("tenant"), F.lit(REJECT_SUFFIX))).alias("tenant"),
+    write_file_rows(file_rows(routed).hint("rebalance", *PARTITIONS), output_path, run_time, max_lines)
+
+
+def file_rows(routed: DataFrame) -> DataFrame:
+    """``kind, tenant, device, value``: what each routed row adds to which folder."""
+    good = F.col("reject_reason").isNull()
+    return routed.select(
+        F.when(good, LINES).otherwise(REJECTS).alias("kind"),
+        F.when(good, F.col("tenant")).otherwise(F.concat(F.col("tenant"), F.lit(REJECT_SUFFIX))).alias("tenant"),
         "device",
         F.col("payload").alias("value"),
     )
-    (out.hint("rebalance", *PARTITIONS)
-        .write.mode("overwrite")
+
+
+def write_file_rows(rows: DataFrame, output_path: str, run_time: dt.datetime, max_lines: int = 1_000_000) -> None:
+    """Write ``file_rows`` as one run, each task its own files, and replace what the run had."""
+    (rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .option("maxRecordsPerFile", int(max_lines))
         .option("compression", "gzip")
@@ -75,8 +86,9 @@ def write_run_files(routed: DataFrame, output_path: str, run_time: dt.datetime,
         .text(f"{output_path.rstrip('/')}/run_date={run_date(run_time)}/run={run_id(run_time)}"))
 
 
-def _read_files(spark: SparkSession, output_path: str, run_time: dt.datetime | None) -> DataFrame:
-    df = spark.read.schema(FILE_SCHEMA).option("pathGlobFilter", "*.txt.gz").text(output_path)
+def read_files(spark: SparkSession, output_path: str, run_time: dt.datetime | None, kind: str) -> DataFrame:
+    """The files of one kind, of one run or of all."""
+    df = spark.read.schema(FILE_SCHEMA).option("pathGlobFilter", "*.txt.gz").text(output_path).where(F.col("kind") == kind)
     if run_time is not None:
         df = df.where((F.col("run") == run_id(run_time)) & (F.col("run_date") == run_date(run_time)))
     return df
@@ -85,23 +97,20 @@ def _read_files(spark: SparkSession, output_path: str, run_time: dt.datetime | N
 def read_data_lines(spark: SparkSession, output_path: str, run_time: dt.datetime | None = None,
                     with_path: bool = False) -> DataFrame:
     """Written output lines: ``tenant, device, run_date, line`` (folder values as text)."""
-    df = _read_files(spark, output_path, run_time).where(~F.col("tenant").endswith(REJECT_SUFFIX))
+    df = read_files(spark, output_path, run_time, LINES)
     cols = ["tenant", "device", "run_date", F.col("value").alias("line")]
     if with_path:
         cols.append(F.col("_metadata.file_path").alias("path"))
     return df.select(*cols)
 
 
-def merge_data_files(spark: SparkSession, output_path: str, merged_path: str, max_lines: int = 1_000_000) -> None:
-    """Write the data lines of all runs to a new folder, in few full files per tenant, device and date.
+def merge_data_files(lines: DataFrame, merged_path: str, max_lines: int = 1_000_000) -> None:
+    """Write the lines (see ``read_data_lines``) to a new folder, in few full files per tenant, device and date.
 
     A file holds at most ``max_lines`` lines, and no folder has more than twice the fewest files
-    that allows. The small files stay: remove them, or point readers at ``merged_path``, once its
-    ``_SUCCESS`` file is there. After a merge that was stopped, start again with another new folder.
-    Rejects are not merged.
+    that allows. ``Deliveries.merge`` puts them in the place of the files that the lines come from.
     """
-    folders = ["run_date", *PARTITIONS]
-    lines = read_data_lines(spark, output_path)
+    folders = ["run_date", "tenant", "device"]
     files = lines.groupBy(*[F.col(c).alias(f"{c}_") for c in folders]) \
         .agg(F.ceil(F.count(F.lit(1)) / int(max_lines)).alias("files"))
     # Lines are dealt out in turn, so a folder's tasks get about the same number, however large it is.
@@ -109,7 +118,7 @@ def merge_data_files(spark: SparkSession, output_path: str, merged_path: str, ma
     dealt = lines.withColumn("nth", F.monotonically_increasing_id()).join(files, same) \
         .withColumn("file", F.col("nth") % F.col("files"))
     (dealt.repartition(*folders, "file")
-        .select("run_date", F.lit("merged").alias("run"), *PARTITIONS, F.col("line").alias("value"))
+        .select("run_date", F.lit("merged").alias("run"), F.lit(LINES).alias("kind"), "tenant", "device", F.col("line").alias("value"))
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", int(max_lines))
         .option("compression", "gzip")
@@ -129,7 +138,7 @@ def read_rejects(spark: SparkSession, output_path: str, run_time: dt.datetime |
     For Parquet-log rejects ``timestamp`` is parsed back into a time; rejects of
     text logs keep their raw TAI64N label.
     """
-    df = _read_files(spark, output_path, run_time).where(F.col("tenant").endswith(REJECT_SUFFIX))
+    df = read_files(spark, output_path, run_time, REJECTS)
     parsed = df.select("tenant", "device", "run_date", reject_object(F.col("value")).alias("r")) \
         .select("tenant", "device", "run_date", "r.*")
     if text:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenantdns.sinks.files import _utc, read_data_lines
+from tenantdns.sinks.files import LINES, _utc, read_data_lines, read_files
 
 
 def _uuid_from(path_col):
@@ -50,8 +50,6 @@ def delivery_summary(spark: SparkSession, output_path: str, run_time: dt.datetim
 
 
 def _lines_with_size(spark: SparkSession, output_path: str, run_time: dt.datetime) -> DataFrame:
-    from tenantdns.sinks.files import REJECT_SUFFIX, _read_files
-
-    df = _read_files(spark, output_path, run_time).where(~F.col("tenant").endswith(REJECT_SUFFIX))
+    df = read_files(spark, output_path, run_time, LINES)
     return df.select("tenant", "device", F.col("_metadata.file_path").alias("path"),
                      F.col("_metadata.file_size").alias("_bytes"))

@@ -9,7 +9,7 @@ from tenantdns.plans import jobs, jobs_sql
 from tenantdns.plans.jobs import DEFAULT_RUN_TIME, run_normalization
 from tenantdns.plans.pipeline import Inputs
 from tenantdns.plans.workspace import run_folder
-from tenantdns.sinks import merge_data_files, read_data_lines, read_metric_points, read_rejects
+from tenantdns.sinks import CommitConflict, Deliveries, merge_data_files, read_data_lines, read_metric_points, read_rejects, write_run_files
 from tests.conftest import assert_same_rows, dataset, duck_rows, spark_rows
 
 JOBS = {
@@ -188,8 +188,8 @@ def test_merged_delivery_holds_the_same_lines_in_few_files(spark):
     for minute in range(2):
         run_normalization(spark, inputs, out, DEFAULT_RUN_TIME + dt.timedelta(minutes=minute), max_lines=10)
     before = spark_rows(read_data_lines(spark, out))
-    merge_data_files(spark, out, merged, max_lines=20)
-    merge_data_files(spark, merged, again, max_lines=20)
+    merge_data_files(read_data_lines(spark, out), merged, max_lines=20)
+    merge_data_files(read_data_lines(spark, merged), again, max_lines=20)
     assert_same_rows(spark_rows(read_data_lines(spark, merged)), before)
     assert_same_rows(spark_rows(read_data_lines(spark, again)), before)
     assert_same_rows(spark_rows(read_data_lines(spark, out)), before)
@@ -198,3 +198,53 @@ def test_merged_delivery_holds_the_same_lines_in_few_files(spark):
         F.count(F.lit(1)).alias("files"), F.sum("count").alias("lines"), F.max("count").alias("most")).collect()
     assert all(r["most"] <= 20 and r["files"] <= 2 * -(-r["lines"] // 20) for r in folders)
     assert max(r["lines"] for r in folders) > 20
+
+
+def routed_rows(spark, rows):
+    return spark.createDataFrame(rows, "tenant string, device string, reject_reason string, payload string")
+
+
+def test_tenant_named_like_rejects_keeps_its_lines(spark):
+    out = run_folder(spark, "clashing_names")
+    write_run_files(routed_rows(spark, [("x", "1", None, "line of x"), ("x", "1", "bad", "{}"), ("x_failed", "1", None, "line of x_failed")]), out, DEFAULT_RUN_TIME)
+    assert {(r["tenant"], r["line"]) for r in read_data_lines(spark, out).collect()} == {("x", "line of x"), ("x_failed", "line of x_failed")}
+    assert [r["tenant"] for r in read_rejects(spark, out).collect()] == ["x_failed"]
+
+
+def test_readers_see_committed_files_only(spark):
+    """A run and a merge that stop before their commit change nothing, and both can be repeated."""
+    deliveries = Deliveries(spark, run_folder(spark, "deliveries"))
+    assert deliveries.newest() == 0 and deliveries.lines().count() == 0
+    for n in range(3):
+        folder = deliveries.new_folder()
+        write_run_files(routed_rows(spark, [("t", "003", None, f"{n} {i}") for i in range(5 * n)]), folder, DEFAULT_RUN_TIME, max_lines=2)
+        before = deliveries.newest(), deliveries.lines().count()
+        write_run_files(routed_rows(spark, [("t", "003", None, "never published")]), deliveries.new_folder(), DEFAULT_RUN_TIME)
+        assert (deliveries.newest(), deliveries.lines().count()) == before
+        assert deliveries.publish(f"run {n}", folder, ("lines", "rejects")) == n + 1
+        with pytest.raises(ValueError, match="published already"):
+            deliveries.publish(f"run {n}", folder, ("lines",))
+    lines = spark_rows(deliveries.lines())
+    merge_data_files(deliveries.lines(), deliveries.new_folder())
+    assert deliveries.newest() == 3
+    assert deliveries.merge(max_lines=10) == 4
+    assert_same_rows(spark_rows(deliveries.lines()), lines)
+    assert [deliveries.lines(n).count() for n in range(1, 5)] == [0, 5, 15, 15]
+    assert {(r["snapshot"], r["device"], r["files"], r["lines"]) for r in deliveries.history().collect()} == {(2, "003", 3, 5), (3, "003", 8, 15), (4, "003", 2, 15)}
+    assert deliveries.has_run("run 1")
+    assert {e.folder for e in deliveries.entries() if e.kind == "rejects"} == {e.folder for e in deliveries.entries(3)}
+
+
+def test_second_of_two_commits_is_refused(spark):
+    deliveries = Deliveries(spark, run_folder(spark, "conflict"))
+    deliveries.commit([], 0)
+    with pytest.raises(CommitConflict):
+        deliveries.commit([], 0)
+    assert deliveries.newest() == 1
+
+
+def test_published_run_holds_what_a_plain_run_writes(spark):
+    deliveries, inputs = Deliveries(spark, run_folder(spark, "published")), Inputs.from_folder(spark, dataset("sf0.001"))
+    assert jobs.publish_run(deliveries, inputs, DEFAULT_RUN_TIME)
+    assert not jobs.publish_run(deliveries, inputs, DEFAULT_RUN_TIME)
+    assert_same_rows(spark_rows(deliveries.lines()), duck_rows(dataset("sf0.001"), jobs_sql.NORMALIZE_PARQUET_JOB_SQL))
