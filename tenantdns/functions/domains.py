@@ -1,5 +1,7 @@
 """Domain-name cleaning as the normalizer reports names."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,3 +23,9 @@ def clean_domain(qname: Column) -> Column:
     no_dot = F.when(qname.endswith("."), qname.substr(F.lit(1), F.length(qname) - 1)).otherwise(qname)
     trimmed = F.btrim(no_dot, F.lit(EDGE_BLANKS))
     return F.substring_index(F.rtrim(trimmed, F.lit(",")), ",", -1)
+
+
+def compared_name(qname: Column) -> Column:
+    """The cleaned name as reports compare it: without case (A to Z), outer blanks and final dots."""
+    name = F.ltrim(F.rtrim(clean_domain(qname), F.lit(EDGE_BLANKS + ".")), F.lit(EDGE_BLANKS))
+    return F.translate(name, ascii_uppercase, ascii_lowercase)

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantdns.functions.domains import EDGE_BLANKS, clean_domain
+from tenantdns.functions.domains import clean_domain, compared_name
 from tenantdns.functions.times import epoch_micros
 
 
@@ -20,8 +18,7 @@ def lookalike_domains(logs: DataFrame) -> DataFrame:
     without each of its characters, and no two names meet that aren't a pair. A key is shared
     by at most as many names as there are characters.
     """
-    name = F.ltrim(F.rtrim(clean_domain(F.col("qname")), F.lit(EDGE_BLANKS + ".")), F.lit(EDGE_BLANKS))
-    names = logs.select(F.translate(name, ascii_uppercase, ascii_lowercase).alias("name")).where("name != ''") \
+    names = logs.select(compared_name(F.col("qname")).alias("name")).where("name != ''") \
         .groupBy("name").agg(F.count(F.lit(1)).alias("queries"))
 
     def without(text: Column, at: Column) -> Column:

@@ -7,6 +7,7 @@ batch replayed after a failure replaces its own output. The current result is
 the latest version of every key in the changelog.
 """
 
+from tenantdns.streaming.beacons import current_beacon_alerts, start_beacon_alerts
 from tenantdns.streaming.changelog import Changelog
 from tenantdns.streaming.jobs import (
     StreamPaths,
@@ -26,12 +27,14 @@ from tenantdns.streaming.jobs import (
 __all__ = [
     "Changelog",
     "StreamPaths",
+    "current_beacon_alerts",
     "current_blocked_windows",
     "current_collapsed",
     "current_counts",
     "current_rejects",
     "current_routed",
     "read_late_rows",
+    "start_beacon_alerts",
     "start_blocked_windows",
     "start_collapse",
     "start_dedupe",
