@@ -50,7 +50,7 @@ def with_copies(documents: DataFrame, size: Column, source: str = "source", key:
     """``documents`` with ``mix_size, mix_source_size, mix_target, mix_copies``: how often the mix holds each.
 
     Documents of no words are never emitted; a null source is a source of its own. The
-    draw depends on ``key`` and the seed. Input columns of those names are replaced.
+    draw depends on ``key`` and the seed, so rows of one key are thinned alike, null keys too. Input columns of those names are replaced.
     """
     documents = documents.drop("mix_size", "mix_source_size", "mix_target", "mix_copies").withColumn("mix_size", size)
     targets = source_targets(documents.select(F.col(source).alias("source"), F.col("mix_size").alias("size")),

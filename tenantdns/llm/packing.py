@@ -1,16 +1,15 @@
 """Pack documents into training sequences of several permitted lengths, by best fit.
 
-Pieces are placed largest first, each into the open sequence with the least room that
-still holds it. Where none does, a new sequence is opened; which permitted length it
-opens with is settled jointly, by packing with each of them and keeping the outcome of
-least total cost. Last, each sequence shrinks to the shortest length that holds its
-contents. Packing runs inside each input partition over windows of bounded size, so it
+Sequences are opened for the largest piece left. Each permitted length that holds it is
+tried: it takes the piece, then again and again the one that fits the room left best, and shrinks to the shortest
+length that holds its contents. The length of least cost per word is the one
+that opens. Packing runs inside each input partition over windows of bounded size, so it
 moves no rows between tasks and a partition read again after a loss packs the same way.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,38 +27,36 @@ def sequence_cost(length: int, attention: float = 1 / 16384) -> float:
     return length * (1 + attention * length)
 
 
-def best_fit(sizes: np.ndarray, lengths: tuple[int, ...], opening: int) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """For each size the sequence that holds it and its offset there, then what each sequence holds.
-
-    New sequences open with ``opening`` words, or with the shortest length that holds the piece.
-    """
-    holder, offset = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
-    held: list[int] = []
-    room: list[tuple[int, int]] = []
-    for i in np.argsort(-sizes, kind="stable").tolist():
-        size = int(sizes[i])
-        at = bisect_left(room, (size, -1))
-        if at < len(room):
-            left, bin_ = room.pop(at)
-        else:
-            left = opening if size <= opening else lengths[bisect_left(lengths, size)]
-            bin_ = len(held)
-            held.append(0)
-        holder[i], offset[i] = bin_, held[bin_]
-        held[bin_] += size
-        if left > size:
-            insort(room, (left - size, bin_))
-    return holder, offset, held
+def best_filling(left: list[int], room: int) -> list[int]:
+    """Which of the sizes, in rising order, to put into a new sequence: the largest, then whichever fits the room left best."""
+    taken, end = [], len(left)
+    while (end := bisect_right(left, room, 0, end) - 1) >= 0:
+        taken.append(end)
+        room -= left[end]
+    return taken
 
 
 def pack_sizes(sizes: np.ndarray, lengths: tuple[int, ...] = LENGTHS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each size its sequence and offset, then the length of each sequence, at least cost."""
-    def priced(opening: int):
-        holder, offset, held = best_fit(sizes, lengths, opening)
-        fitted = np.array([lengths[bisect_left(lengths, x)] for x in held], dtype=np.int64)
-        return sum(sequence_cost(int(x)) for x in fitted), holder, offset, fitted
-
-    return min((priced(x) for x in lengths), key=lambda p: p[0])[1:]
+    """For each size its sequence and offset, then the length of each sequence."""
+    holder, offset = np.zeros(len(sizes), dtype=np.int64), np.zeros(len(sizes), dtype=np.int64)
+    # Pieces without words fit anywhere, so they share the first sequence.
+    order = [i for i in np.argsort(sizes, kind="stable").tolist() if sizes[i]]
+    left, fitted = [int(sizes[i]) for i in order], []
+    while left:
+        options = []
+        for length in lengths[bisect_left(lengths, left[-1]):]:
+            taken = best_filling(left, length)
+            words = sum(left[i] for i in taken)
+            shrunk = lengths[bisect_left(lengths, words)]
+            options.append((sequence_cost(shrunk) / words, shrunk, taken))
+        _, length, taken = min(options)
+        at = 0
+        for i in taken:  # from the end, so that the others keep their places
+            holder[order[i]], offset[order[i]] = len(fitted), at
+            at += left[i]
+            del order[i], left[i]
+        fitted.append(length)
+    return holder, offset, np.array(fitted or [lengths[0]], dtype=np.int64)
 
 
 def pack_documents(documents: DataFrame, key: str, size: Column, lengths: tuple[int, ...] = LENGTHS,
@@ -93,8 +90,10 @@ def pack_documents(documents: DataFrame, key: str, size: Column, lengths: tuple[
     numbers = ("piece", "start", "size", "sequence", "sequence_length", "sequence_offset")
     schema = T.StructType([T.StructField(key, documents.schema[key].dataType),
                            *(T.StructField(n, T.LongType()) for n in numbers)])
-    return documents.select(F.col(key), F.coalesce(size, F.lit(0)).cast("long").alias("size")) \
-        .mapInPandas(packed, schema)
+    # Null keys would turn whole numbers into fractions on the way through pandas, so they travel as text.
+    as_text = T.StructType([T.StructField(key, T.StringType()), *schema.fields[1:]])
+    return documents.select(F.col(key).cast("string").alias(key), F.coalesce(size, F.lit(0)).cast("long").alias("size")) \
+        .mapInPandas(packed, as_text).withColumn(key, F.col(key).cast(schema[key].dataType))
 
 
 def _windows(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:

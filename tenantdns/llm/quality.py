@@ -135,16 +135,16 @@ def judge_quality(featured: DataFrame, language: str = "lang", least_words: int
     name = free_name(featured, "language")
     references = references.withColumnRenamed("language", name)
     judged = featured.join(references, featured[language].eqNullSafe(references[name]), "left")
-    f = F.col("features")
+    f, reference = featured["features"], references["ref_common"]
     enough = f["n_words"] >= least_words
-    judged = judged.withColumn("char_distance_", F.when(enough, js_distance(f["chars"], F.col("ref_chars")))) \
-        .withColumn("word_distance_", F.when(enough, js_distance(f["common"], F.col("ref_common"))))
-    char, word = F.col("char_distance_"), F.col("word_distance_")
+    names = [free_name(featured, n) for n in ("char_distance_", "word_distance_")]
+    judged = judged.withColumn(names[0], F.when(enough, js_distance(f["chars"], references["ref_chars"]))) \
+        .withColumn(names[1], F.when(enough, js_distance(f["common"], reference)))
+    char, word = map(F.col, names)
     failed = (f["n_words"] < 20) | (100 * f["n_repeat_words"] > 30 * f["n_words"])
-    reference = F.col("ref_common")
     without_any = F.transform(reference, lambda x, i: F.when(i == F.size(reference) - 1, 1.0).otherwise(0.0))
     lacking = (F.element_at(f["common"], -1) > F.element_at(reference, -1)) & (word > most_lack * js_distance(without_any, reference))
     unlike = F.coalesce(char > most_char_distance, F.lit(False)) | F.coalesce((word > most_word_distance) | lacking, F.lit(False))
     quality = F.struct(*[f[n].alias(n) for n in FEATURES], failed.alias("base_failed"), char.alias("char_distance"),
                        word.alias("word_distance"), (~failed & ~unlike).alias("kept"))
-    return judged.select(*[c for c in featured.columns if c not in ("features", "quality")], quality.alias("quality"))
+    return judged.select(*[featured[c] for c in featured.columns if c not in ("features", "quality")], quality.alias("quality"))

@@ -152,11 +152,11 @@ def mask_secrets(documents: DataFrame, model: PipelineModel, text: str = "text",
     The candidates of each document are written to the shared folder with it, and only the
     few documents that have any are joined with their findings.
     """
-    row, found = free_name(documents, "row_"), free_name(documents, "found_")
+    row, found, of, held = (free_name(documents, name) for name in ("row_", "found_", "of_row_", "secrets_"))
     marked = stored(documents.withColumn(found, candidates(F.col(text))).withColumn(row, F.monotonically_increasing_id()), "secret-candidates")
     suspect = marked.where(F.size(found) > 0)
     secrets = _scored(suspect.select(F.col(row).alias("row"), F.explode(found).alias("c")).select("row", "c.*"), model, least_score) \
-        .groupBy("row").agg(F.collect_set(F.struct("word", "value")).alias("secrets_of_row"))
+        .groupBy(F.col("row").alias(of)).agg(F.collect_set(F.struct("word", "value")).alias(held))
 
     def hide(within: Column, found: Column) -> Column:
         # Longer secrets first, as one may hold another.
@@ -164,11 +164,11 @@ def mask_secrets(documents: DataFrame, model: PipelineModel, text: str = "text",
         return F.aggregate(ordered, within, lambda t, s: F.replace(t, s, F.lit(mask)))
 
     # A short secret may be a common word elsewhere, so it goes only from the word that holds it.
-    short = F.filter("secrets_of_row", lambda s: F.length(s["value"]) < LEAST_LENGTH)
-    long = F.filter("secrets_of_row", lambda s: F.length(s["value"]) >= LEAST_LENGTH)
+    short = F.filter(held, lambda s: F.length(s["value"]) < LEAST_LENGTH)
+    long = F.filter(held, lambda s: F.length(s["value"]) >= LEAST_LENGTH)
     blank_first = F.col(text).rlike(r"^[ \t-\r]").cast("int")
     by_word = F.array_join(F.transform(F.split(text, r"(?<=[ \t-\r])(?=[^ \t-\r])"), lambda x, i: hide(
         x, F.filter(short, lambda s: s["word"] == i - blank_first))), "")
-    masked = suspect.join(secrets, suspect[row] == secrets["row"], "left").withColumn(text, F.when(
-        F.col("secrets_of_row").isNotNull(), hide(F.when(F.size(short) > 0, by_word).otherwise(F.col(text)), long)).otherwise(F.col(text)))
+    masked = suspect.join(secrets, suspect[row] == secrets[of], "left").withColumn(text, F.when(
+        F.col(held).isNotNull(), hide(F.when(F.size(short) > 0, by_word).otherwise(F.col(text)), long)).otherwise(F.col(text)))
     return marked.where(F.size(found) == 0).select(*documents.columns).unionByName(masked.select(*documents.columns))

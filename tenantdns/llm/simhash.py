@@ -254,7 +254,7 @@ def with_components(documents: DataFrame, key: str = "doc_id", text: str = "text
     marked, groups = _grouped(documents, key, text, shingle, most_bits, bits, row)
     return marked.join(groups, marked[bits] == groups["root"]).select(
         *[marked[c] for c in documents.columns], F.lower(F.lpad(F.hex(marked[bits]), 16, "0")).alias("fingerprint"),
-        F.col("first.key").alias("component_id"))
+        groups["first"]["key"].alias("component_id"))
 
 
 def one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most_bits: int = 4) -> DataFrame:
@@ -264,5 +264,6 @@ def one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", s
     """
     bits, row = free_name(documents, "bits_"), free_name(documents, "row_")
     marked, groups = _grouped(documents, key, text, shingle, most_bits, bits, row)
-    return marked.join(groups.select(F.col("first.row").alias("kept_row")).distinct(), F.col(row) == F.col("kept_row"), "left_semi") \
+    kept = groups.select(F.col("first.row").alias(free_name(marked, "kept_row_"))).distinct()
+    return marked.join(kept, marked[row] == kept[kept.columns[0]], "left_semi") \
         .select(*documents.columns)

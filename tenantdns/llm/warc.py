@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -61,6 +61,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
             F.col("rank.page").alias("page"), F.col("rank.uri").alias("uri"), "digest", "bytes",
             F.lit(None).cast("binary").alias("body"), "copy",
             F.col("first.page").alias("first_page"), F.col("first.uri").alias("first_uri")))
+    folder = shared_path(pages.sparkSession, folder)
     date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,6 +85,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     Columns: ``page, uri, record_type, payload_digest, payload_bytes, refers_to, payload``;
     digests are upper-case base32 SHA-1, and ``refers_to`` is the page that holds the payload.
     """
+    folder = shared_path(archives.sparkSession, folder)
+
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, _ = storage(folder)
         for name in (name for batch in batches for name in batch["archive"]):
@@ -98,19 +101,26 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
             if held:
                 yield pd.DataFrame(held)
 
-    return archives.select("archive").repartition("archive").mapInPandas(
+    # Names are tiny, so only a fixed number of partitions keeps Spark from reading all archives in one task.
+    return archives.select("archive").repartition(max(1, archives.count())).mapInPandas(
         read, "page string, uri string, record_type string, payload_digest string, payload_bytes long, "
               "refers_to string, payload binary")
 
 
+def shared_path(spark: SparkSession, folder: str) -> str:
+    """The folder with its scheme: one without goes to the file system that Spark uses by default, not to each executor's own disk."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def storage(path: str) -> tuple[fs.FileSystem, str]:
     """The file system that a folder names, and the folder's path there."""
     local = re.sub(r"^file:/+", "/", path)
     return (fs.LocalFileSystem(), local) if local.startswith("/") else fs.FileSystem.from_uri(path)
 
 
-def record_id(page: str | None, digest: str, copy: int) -> str:
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {digest} {copy}').urn}>"
+def record_id(page: str | None, uri: str | None, digest: str, copy: int) -> str:
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {digest} {copy} {uri}').urn}>"
 
 
 def base32_digest(sha1: str) -> str:
@@ -123,11 +133,11 @@ def record_bytes(row, date: str) -> bytes:
     revisit = row.body is None
     block = http if revisit else http + row.body
     fields = {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(row.page, row.digest, row.copy),
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(row.page, row.uri, row.digest, row.copy),
         "WARC-Date": date, "WARC-Target-URI": row.uri, "WARC-Payload-Digest": f"sha1:{base32_digest(row.digest)}",
         "Content-Type": "application/http;msgtype=response", "Content-Length": len(block), "Page-ID": row.page}
     if revisit:
-        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(row.first_page, row.digest, 0),
+        fields |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(row.first_page, row.first_uri, row.digest, 0),
                    "WARC-Refers-To-Target-URI": row.first_uri, "Refers-To-Page-ID": row.first_page}
     # A line end inside a value would start another field.
     lines = [f"{k}: {re.sub(r'[\x00-\x1f]', lambda m: f'%{ord(m[0]):02X}', str(v))}" for k, v in fields.items() if v is not None]

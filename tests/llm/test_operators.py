@@ -6,6 +6,7 @@ All texts, pages, vectors and credentials here are made up for the tests.
 import hashlib
 import random
 import re
+import time
 from base64 import b32encode
 from collections import Counter
 
@@ -283,3 +284,81 @@ def test_nearest_neighbours_against_all_pairs(spark):
         assert len(got[q]) == 10 and all(s == pytest.approx(score[i]) for i, s in got[q])
         hits += len(set(best) & {i for i, _ in got[q]})
     assert set(got) == set(range(0, 1500, 20)) and hits >= 0.9 * 10 * len(got)
+
+
+# --- rows and columns that operators must take ------------------------------------------
+
+CLASHES = ("row", "first", "kept_row", "ref_chars", "ref_common", "spans_of_row", "secrets_of_row", "char_distance_", "word", "value", "of_row_", "key", "digest")
+
+
+def operators(spark):
+    """What keeps the columns of documents, pipeline stages included."""
+    model = secrets.train(secrets.labelled_findings(spark))
+    return [simhash.with_components, simhash.one_of_each, passages.remove_repeated_passages, lambda d: secrets.mask_secrets(d, model),
+            lambda d: quality.judge_quality(quality.with_features(d)), lambda d: mixing.mix_sources(d, F.size(words(F.col("text")))),
+            lambda d: sharding.assign_shards(d, "doc_id", 4), *[lambda d, s=stage: s(spark, d, "") for _, stage in corpus_pipeline.STAGES[:-1]]]
+
+
+def test_extra_columns_pass_every_operator_unchanged_and_empty_tables_too(spark, docs):
+    wide = docs.withColumns({name: F.lit(f"own {name}") for name in CLASHES})
+    for operator in operators(spark):
+        rows = operator(wide).select(*CLASHES).distinct().collect()
+        assert [tuple(r) for r in rows] == [tuple(f"own {name}" for name in CLASHES)]
+        assert operator(wide.limit(0)).count() == 0
+    assert packing.pack_documents(wide.limit(0), "doc_id", F.length("text")).count() == 0
+
+
+def test_packing_keeps_large_ids_beside_null_ones(spark):
+    rows = spark.createDataFrame([(None, 5), (2**60 + 1, 7), (-3, 0)], "doc_id long, size long")
+    packed = packing.pack_documents(rows, "doc_id", F.col("size"))
+    assert packed.schema["doc_id"].dataType.simpleString() == "bigint"
+    assert {(r["doc_id"], r["size"]) for r in packed.collect()} == {(None, 5), (2**60 + 1, 7), (-3, 0)}
+
+
+def all_packings(sizes, lengths):
+    """The least cost over every way to put the sizes into sequences."""
+    def place(i, bins):
+        if i == len(sizes):
+            return sum(packing.sequence_cost(min(x for x in lengths if x >= b)) for b in bins)
+        return min(place(i + 1, [*bins[:j], b + sizes[i], *bins[j + 1:]]) for j, b in enumerate([*bins, 0]) if b + sizes[i] <= lengths[-1])
+    return place(0, [])
+
+
+def test_packing_comes_near_the_least_cost():
+    rng, lengths = random.Random(8), (512, 1024, 2048)
+    for _ in range(30):
+        sizes = [rng.randrange(1, 1500) for _ in range(6)]
+        fitted = packing.pack_sizes(np.array(sizes), lengths)[2]
+        assert sum(packing.sequence_cost(int(x)) for x in fitted) <= 1.35 * all_packings(sizes, lengths)
+
+
+def test_many_archives_are_read_by_many_tasks(spark):
+    pages = spark.createDataFrame([(i, f"http://h/{i}", f"<p>{i}</p>") for i in range(40)] + [(7, "http://other", "<p>7</p>")] * 2,
+                                  "page_id long, url string, html string").repartition(12)
+    folder = run_folder(spark, "warc-many")
+    archives = warc.write_archives(pages, folder, archive_bytes=100, sample_bytes=1)
+    read = warc.read_archives(archives, folder)
+    assert read.rdd.getNumPartitions() == archives.count() > 10
+    assert read.count() == 42
+    assert warc.shared_path(spark, "/some/folder") == "file:/some/folder"
+    assert len({warc.record_id("7", url, "ab", 0) for url in (None, "http://h/7", "http://other")}) == 3
+
+
+def test_only_whole_names_mark_asides():
+    text = "plain words of an article that go on for a while, " * 5
+    kept = f'<p>{text}</p><section class="related-work"><p>seen</p></section><p id="social-history">told</p><div class="share-price-table">42</div>'
+    gone = '<div class="related-posts">no</div><ul class="socialLinks"><li>no</li></ul><div id="ad-1">no</div>'
+    assert extraction.main_text(f"<article>{kept}{gone}</article>").split("\n")[1:] == ["seen", "told", "42"]
+
+
+def test_forms_around_a_page_and_headings_before_the_text_stay():
+    text = "plain words of an article that go on for a while, " * 5
+    menu = "<nav><a>one</a><a>two</a></nav>"
+    assert extraction.main_text(f"<form>{menu}<div><p>{text}</p><p>{text}</p></div></form>") == "\n".join([text.strip()] * 2)
+    assert extraction.main_text(f"{menu}<h1>Title</h1><div><p>{text}</p><p>{text}</p></div><form>Search</form>").split("\n")[0] == "Title"
+
+
+def test_a_megabyte_of_stray_end_tags_takes_no_time():
+    start = time.process_time()
+    assert extraction.main_text("<i>" * 100 + "<p>x</p>" + "</b>" * 250_000) == "x"
+    assert time.process_time() - start < 5
