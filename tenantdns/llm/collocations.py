@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantdns.llm.common import stored
+from tenantdns.llm.frequent import FLUSH, SUMMARIES, Summary, Survivors, merged_survivors, partitions
 
 _BLOCK = 1 << 22
-_FLUSH = 1 << 20
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _KIND = np.zeros(256, np.int8)
@@ -46,18 +46,6 @@ def _mixed(digests: np.ndarray) -> np.ndarray:
     return digests ^ (digests >> np.uint64(29))
 
 
-class Survivors:
-    """A filter of 2**bits bits over the digests of phrases of up to ``longest`` words."""
-
-    def __init__(self, bits: int = 27, longest: int = 0, filled: np.ndarray | None = None):
-        self.shift, self.longest = np.uint64(64 - bits), longest
-        self.filled = np.zeros(1 << (bits - 3), np.uint8) if filled is None else filled
-
-    def may_hold(self, digests: np.ndarray) -> np.ndarray:
-        at = digests >> self.shift
-        return (self.filled[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-
 @dataclass
 class Block:
     """The words of some texts: their bytes, offsets, piece numbers and digests, and each word's language, a number into ``langs``."""
@@ -70,8 +58,8 @@ class Block:
     lang: np.ndarray
     langs: np.ndarray
 
-    def phrases(self, lengths: tuple[int, ...], survivors: Survivors) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Length, first words and digests of the phrases of the lengths whose shorter parts all survived."""
+    def phrases(self, lengths: tuple[int, ...], survivors: Survivors, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Length, first words and digests of phrases of the lengths, if all that they hold of up to ``checked`` words survived."""
         digests = _mixed(self.digest)
         at = np.arange(len(digests))
         for length in range(1, max(lengths) + 1):
@@ -83,7 +71,7 @@ class Block:
                 inside[:-1] &= at[1:] == at[:-1] + 1
                 inside[-1:] = False
                 at, digests = at[inside], _mixed(digests[inside] * _MIX + self.digest[after[inside]])
-            if length <= survivors.longest:
+            if length <= checked:
                 held = survivors.may_hold(digests)
                 at, digests = at[held], digests[held]
             if length in lengths:
@@ -131,95 +119,21 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
         yield _block(parts, langs)
 
 
-@dataclass
-class Summary:
-    """A Misra-Gries summary of digests, which merges with others.
-
-    Beyond ``capacity`` counters, each loses what the largest one too many holds, and those at zero go. A
-    count is too low by at most ``error``, which stays below ``least``; were that not enough, the summary
-    would grow instead. Without a capacity it counts exactly.
-    """
-
-    capacity: int | None = None
-    least: int = 1
-    digests: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
-    counts: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
-    error: int = 0
-    waiting: list = field(default_factory=list)
-    n_waiting: int = 0
-
-    def add(self, digests: np.ndarray, counts: np.ndarray | None = None) -> None:
-        self.waiting.append((digests, np.ones(len(digests), np.int64) if counts is None else counts))
-        self.n_waiting += len(digests)
-        if self.n_waiting > max(_FLUSH, len(self.digests)):
-            self.merge()
-
-    def merge(self) -> None:
-        digests = np.concatenate([self.digests, *(w[0] for w in self.waiting)])
-        counts = np.concatenate([self.counts, *(w[1] for w in self.waiting)])
-        self.waiting, self.n_waiting = [], 0
-        if not len(digests):
-            return
-        order = np.argsort(digests)
-        digests = digests[order]
-        first = np.flatnonzero(np.concatenate([[True], digests[1:] != digests[:-1]]))
-        self.digests, self.counts = digests[first], np.add.reduceat(counts[order], first)
-        if self.capacity is not None and len(self.counts) > self.capacity:
-            excess = int(np.partition(self.counts, -self.capacity - 1)[-self.capacity - 1])
-            if self.error + excess < self.least:
-                self.error += excess
-                kept = self.counts > excess
-                self.digests, self.counts = self.digests[kept], self.counts[kept] - excess
-
-
-def _find_survivors(texts: DataFrame, lengths: tuple[int, ...], before: Survivors, least: int, mass: int, counters: int, bits: int) -> Survivors:
-    """The filter after one more pass: phrases of ``lengths`` that may occur ``least`` times."""
-    spark = texts.sparkSession
-    wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), mass // (least * counters) + 1)
-    # A partition is a range of digests, and of the filter's bits.
-    split = min(bits - 3, (wanted - 1).bit_length())
-    known = spark.sparkContext.broadcast(before)
+def _find_survivors(texts: DataFrame, lengths: tuple[int, ...], before: Survivors, least: int, mass: int, counters: int) -> Survivors:
+    """The filter after one more pass: phrases of ``lengths`` that may occur ``least`` times, beside those ``before``."""
+    split = partitions(texts.sparkSession, mass, least, counters, before.bits)
+    known = texts.sparkSession.sparkContext.broadcast(before)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = Summary()
-
-        def flushed() -> Iterator[pa.RecordBatch]:
-            summary.merge()
-            bounds = np.searchsorted(summary.digests >> np.uint64(63 - split) >> np.uint64(1), np.arange(2 ** split + 1))
-            parts = np.flatnonzero(np.diff(bounds))
-            cuts = [slice(bounds[p], bounds[p + 1]) for p in parts]
-            yield pa.record_batch({"part": pa.array(parts, pa.int64()), "digests": pa.array([summary.digests[c].tobytes() for c in cuts], pa.binary()),
-                                   "counts": pa.array([summary.counts[c].astype(np.uint32).tobytes() for c in cuts], pa.binary())})
-            summary.digests, summary.counts = summary.digests[:0], summary.counts[:0]
-
         for block in blocks(batches):
-            for _, _, digests in block.phrases(lengths, known.value):
+            for _, _, digests in block.phrases(lengths, known.value, lengths[0] - 1):
                 summary.add(digests)
-            if len(summary.digests) > _FLUSH:
-                yield from flushed()
-        yield from flushed()
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summaries: dict[int, Summary] = {}
-        for batch in batches:
-            for part, digests, counts in zip(*[batch[c].to_pylist() for c in ("part", "digests", "counts")], strict=True):
-                summaries.setdefault(part, Summary(counters, least)).add(
-                    np.frombuffer(digests, np.uint64), np.frombuffer(counts, np.uint32).astype(np.int64))
-        for part, summary in summaries.items():
-            summary.merge()
-            left = summary.digests[summary.counts + summary.error >= least]
-            filled = np.zeros(1 << (bits - split), np.uint8)
-            filled[(left >> np.uint64(64 - bits)) & np.uint64(len(filled) - 1)] = 1
-            yield pa.record_batch({"part": [part], "filled": [np.packbits(filled, bitorder="little").tobytes()]})
-
-    merged = texts.mapInArrow(count, "part long, digests binary, counts binary").repartitionById(2 ** split, F.col("part").cast("int")) \
-        .mapInArrow(merge, "part long, filled binary")
-    filled = before.filled.copy()
-    for row in merged.collect():  # together as large as the filter
-        some = np.frombuffer(row["filled"], np.uint8)
-        filled[row["part"] * len(some):(row["part"] + 1) * len(some)] |= some
-    known.unpersist()
-    return Survivors(bits, max(lengths), filled)
+            if len(summary.digests) > FLUSH:
+                yield summary.flushed(split)
+        yield summary.flushed(split)
+
+    return merged_survivors(texts.mapInArrow(count, SUMMARIES), split, least, counters, before)
 
 
 def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang", least: int = 100, longest: int = 5,
@@ -236,7 +150,7 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
     survivors = Survivors(bits)
     for lengths in ((1,), (2,), tuple(range(3, longest + 1))):
         if lengths and lengths[0] <= longest:
-            survivors = _find_survivors(texts, lengths, survivors, least, words * len(lengths), counters, bits)
+            survivors = _find_survivors(texts, lengths, survivors, least, words * len(lengths), counters)
     known = documents.sparkSession.sparkContext.broadcast(survivors)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,13 +164,13 @@ def count_phrases(documents: DataFrame, text: str = "text", lang: str = "lang",
         for block in blocks(batches):
             for name, n in zip(block.langs, np.bincount(block.lang, minlength=len(block.langs)).tolist(), strict=True):
                 counts[name, b""] += n
-            for length, at, digests in block.phrases(tuple(range(1, longest + 1)), known.value):
+            for length, at, digests in block.phrases(tuple(range(1, longest + 1)), known.value, longest):
                 _, first, n = np.unique(digests, return_index=True, return_counts=True)
                 first = at[first]
                 for name, since, till, k in zip(block.langs[block.lang[first]], block.start[first].tolist(),
                                                 block.end[first + length - 1].tolist(), n.tolist(), strict=True):
                     counts[name, b" ".join(block.data[since:till].split())] += k
-            if len(counts) > _FLUSH // 2:
+            if len(counts) > FLUSH // 2:
                 yield from rows()
         yield from rows()
 
