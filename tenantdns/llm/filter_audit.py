@@ -32,19 +32,27 @@ def text_failures(text: Column) -> list[Column]:
             text.rlike("[#$%&*|]")]
 
 
-def failure_cells(documents: DataFrame, key: str, text: str, part: str, good: Column, toxic: Column) -> DataFrame:
-    """``part, mask, rows, good, toxic``: documents by part and failed filters.
+def failures(documents: DataFrame, key: str = "doc_id", text: str = "text", part: str = "source") -> DataFrame:
+    """``key, digest, part, mask`` of every document, written to the shared folder, so that later steps carry no texts.
 
-    Bits 0 to 3 stand for ``text_failures``, bit 4 for a text that a smaller key holds
-    already. Of equal texts exactly one row passes that filter: that of the smallest key, null
-    keys last, and one of them if the key repeats. Null texts count as empty, null parts as an empty string.
+    Bits 0 to 3 of the mask stand for ``text_failures``. Null texts count as empty, null parts as an empty string.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     bits = sum((F.when(failed, 1 << i).otherwise(0) for i, failed in enumerate(text_failures(body))), F.lit(0))
-    rows = stored(documents.select(
-        F.struct(F.col(key).isNull().alias("last"), F.col(key).alias("key")).alias("rank"), F.unhex(F.sha2(body.cast("binary"), 256)).alias("digest"),
-        F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), bits.alias("mask"),
-        F.coalesce(good.cast("int"), F.lit(0)).alias("good"), F.coalesce(toxic.cast("int"), F.lit(0)).alias("toxic")), "filter-failures")
+    return stored(documents.select(F.col(key).alias("key"), F.unhex(F.sha2(body.cast("binary"), 256)).alias("digest"),
+                                   F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), bits.alias("mask")), "filter-failures")
+
+
+def failure_cells(failed: DataFrame, labels: DataFrame) -> DataFrame:
+    """``part, mask, rows, good, toxic``: documents by part and failed filters, from ``failures``.
+
+    ``labels`` has ``key, good, toxic``, null or 0 for no, once per key. Bit 4 of the mask marks a text that a smaller key
+    holds already. Of equal texts exactly one row passes that filter: that of the smallest key, null
+    keys last, and one of them if the key repeats.
+    """
+    rows = failed.join(labels, "key", "left").select(
+        F.struct(F.col("key").isNull().alias("last"), "key").alias("rank"), "digest", "part", "mask",
+        *[F.coalesce(F.col(c).cast("int"), F.lit(0)).alias(c) for c in ("good", "toxic")])
 
     def cells(of: DataFrame, mask: int, sign: int) -> DataFrame:
         return of.groupBy("part", "mask").agg(F.count(F.lit(1)).alias("rows"), F.sum("good").alias("good"), F.sum("toxic").alias("toxic")) \
@@ -52,9 +60,8 @@ def failure_cells(documents: DataFrame, key: str, text: str, part: str, good: Co
 
     # Whatever isn't the first holder of its text is a copy, so no row needs to be joined to its group.
     first = rows.groupBy("digest").agg(F.min(F.struct("rank", "part", "mask", "good", "toxic")).alias("first")).select("first.*")
-    firsts = cells(first, 0, 1).persist()
-    copies = cells(rows, 16, 1).unionByName(firsts.select("part", (F.col("mask") + 16).alias("mask"), *[(-F.col(c)).alias(c) for c in MEASURES]))
-    return firsts.unionByName(copies).groupBy("part", "mask").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    passing = cells(first, 0, 1)
+    return passing.unionByName(cells(rows, 16, 1)).unionByName(cells(first, 16, -1)).groupBy("part", "mask").agg(*[F.sum(c).alias(c) for c in MEASURES])
 
 
 def survivors_by_subset(cells: np.ndarray) -> np.ndarray:

@@ -110,7 +110,6 @@ def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five filters remove from each source in every order, with labelled good and toxic documents."""
-    labels = _table(spark, folder, "labels").groupBy("doc_id").agg(
+    labels = _table(spark, folder, "labels").groupBy(F.col("doc_id").alias("key")).agg(
         F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
-    documents = _table(spark, folder, "documents").select("doc_id", "text", "source").join(labels, "doc_id", "left")
-    return filter_audit.audit_filters(filter_audit.failure_cells(documents, "doc_id", "text", "source", F.col("good"), F.col("toxic")))
+    return filter_audit.audit_filters(filter_audit.failure_cells(filter_audit.failures(_table(spark, folder, "documents")), labels))

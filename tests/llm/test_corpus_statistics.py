@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantdns.llm import collocations, filter_audit, likelihood
+from tenantdns.llm.frequent import Summary
 from tests.conftest import spark
 
 __all__ = ["spark"]
@@ -75,7 +76,7 @@ def test_merged_summaries_keep_every_frequent_digest():
     rng = np.random.default_rng(1)
     digests = np.concatenate([rng.integers(0, 1 << 60, 40_000), np.repeat(np.arange(50), 60)]).astype(np.uint64)
     rng.shuffle(digests)
-    summary = collocations.Summary(capacity=len(digests) // 60 + 1, least=60)
+    summary = Summary(capacity=len(digests) // 60 + 1, least=60)
     for part in np.split(digests, 43):
         summary.add(part)
         summary.merge()
@@ -194,16 +195,20 @@ def plain_audit(rows):
     return {k: (*v, removed[k[0], k[1][k[2] - 1]]) for k, v in out.items()}
 
 
+def failure_cells(documents):
+    labels = documents.select(F.col("doc_id").alias("key"), "good", "toxic").where("key IS NOT NULL").dropDuplicates(["key"])
+    return filter_audit.failure_cells(filter_audit.failures(documents), labels)
+
+
 def test_audit_matches_filters_applied_one_by_one(docs):
-    cells = filter_audit.failure_cells(docs.dropDuplicates(["doc_id"]), "doc_id", "text", "source", F.col("good"), F.col("toxic"))
-    found = {tuple(r)[:3]: tuple(r)[3:] for r in filter_audit.audit_filters(cells).collect()}
-    expected = plain_audit(docs.dropDuplicates(["doc_id"]).collect())
+    docs = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in filter_audit.audit_filters(failure_cells(docs)).collect()}
+    expected = plain_audit(docs.collect())
     assert len(found) == 600 * docs.select("source").distinct().count()
     assert found == expected
 
 
 def test_audit_of_repeated_ids_keeps_one_of_each_text_and_takes_empty_tables(docs):
-    cells = filter_audit.failure_cells(docs, "doc_id", "text", "source", F.col("good"), F.col("toxic"))
+    cells = failure_cells(docs)
     assert cells.where("mask >= 16").agg(F.sum("rows")).first()[0] == docs.count() - docs.select(F.coalesce("text", F.lit(""))).distinct().count()
-    empty = filter_audit.failure_cells(docs.limit(0), "doc_id", "text", "source", F.col("good"), F.col("toxic"))
-    assert filter_audit.audit_filters(empty).count() == 0
+    assert filter_audit.audit_filters(failure_cells(docs.limit(0))).count() == 0
