@@ -23,27 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantdns.llm.common import stored
-from tenantdns.llm.frequent import FLUSH, SUMMARIES, Summary, Survivors, merged_survivors, partitions
+from tenantdns.llm.frequent import FLUSH, MIX, SUMMARIES, UNMIX, Summary, Survivors, merged_survivors, mixed, partitions, powers
 
 _BLOCK = 1 << 22
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
 _KIND = np.zeros(256, np.int8)
 _KIND[list(b" \t")], _KIND[list(_BREAKS)] = 1, 2
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(12).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
-_UNMIX = np.uint64(pow(int(_MIX), -1, 1 << 64))
-
-
-def _powers(factor: np.uint64, n: int) -> np.ndarray:
-    powers = np.full(n, factor)
-    powers[0] = 1
-    return np.multiply.accumulate(powers)
-
-
-def _mixed(digests: np.ndarray) -> np.ndarray:
-    digests = (digests ^ (digests >> np.uint64(32))) * _MIX
-    return digests ^ (digests >> np.uint64(29))
 
 
 @dataclass
@@ -60,7 +47,7 @@ class Block:
 
     def phrases(self, lengths: tuple[int, ...], survivors: Survivors, checked: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Length, first words and digests of phrases of the lengths, if all that they hold of up to ``checked`` words survived."""
-        digests = _mixed(self.digest)
+        digests = mixed(self.digest)
         at = np.arange(len(digests))
         for length in range(1, max(lengths) + 1):
             if length > 1:
@@ -70,7 +57,7 @@ class Block:
                 # A phrase needs the two that it holds less a word, which start at its first and second word.
                 inside[:-1] &= at[1:] == at[:-1] + 1
                 inside[-1:] = False
-                at, digests = at[inside], _mixed(digests[inside] * _MIX + self.digest[after[inside]])
+                at, digests = at[inside], mixed(digests[inside] * MIX + self.digest[after[inside]])
             if length <= checked:
                 held = survivors.may_hold(digests)
                 at, digests = at[held], digests[held]
@@ -94,8 +81,8 @@ def _block(parts: list[bytes], langs: list[str]) -> Block:
     edges = np.flatnonzero(np.diff((kind == 0).astype(np.int8), prepend=np.int8(0)))
     start, end = edges[::2], edges[1::2]
     # The digest of a word is a difference of one running sum, whose factors grow from byte to byte, divided by the word's first factor.
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[codes] * _powers(_MIX, len(codes)), dtype=np.uint64)])
-    digest = _mixed((sums[end] - sums[start]) * _powers(_UNMIX, len(codes))[start])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[codes] * powers(MIX, len(codes)), dtype=np.uint64)])
+    digest = mixed((sums[end] - sums[start]) * powers(UNMIX, len(codes))[start])
     text = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), start, side="right")
     names, numbers = np.unique(np.array(langs, object), return_inverse=True)
     seeds = np.array([xxhash.xxh64_intdigest(name) for name in names], np.uint64)

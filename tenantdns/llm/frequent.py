@@ -18,6 +18,21 @@ from pyspark.sql import functions as F
 
 FLUSH = 1 << 20
 SUMMARIES = "part long, digests binary, counts binary"
+#: An odd factor that spreads digests over all 64 bits, and its inverse.
+MIX = np.uint64(0x9E3779B97F4A7C15)
+UNMIX = np.uint64(pow(int(MIX), -1, 1 << 64))
+
+
+def powers(factor: np.uint64, n: int) -> np.ndarray:
+    """The powers of a factor from 0 to n - 1, modulo 2**64."""
+    found = np.full(n, factor)
+    found[:1] = 1
+    return np.multiply.accumulate(found)
+
+
+def mixed(digests: np.ndarray) -> np.ndarray:
+    digests = (digests ^ (digests >> np.uint64(32))) * MIX
+    return digests ^ (digests >> np.uint64(29))
 
 
 class Survivors:

@@ -11,64 +11,131 @@ key, which adaptive execution splits.
 
 from __future__ import annotations
 
-import re
-from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
-import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantdns.llm.common import free_name, stored
-
-UNITS = "digest array<long>, start array<int>, end array<int>, since array<int>, till array<int>"
-#: Thai to Tibetan, Burmese, Khmer, kana and Han: scripts without spaces, of which each character counts as a word.
-_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
-_WORD = re.compile(rf"([{_UNSPACED}]|[^\s{_UNSPACED}]+)(?:[^\S\n]*(\n))?")
-_STOPS = frozenset(".!?\u3002\uff01\uff1f")
+from tenantdns.llm.frequent import FLUSH, MIX, SUMMARIES, UNMIX, Summary, Survivors, merged_survivors, mixed, partitions, powers
+
+COLUMNS = ("digest", "start", "end", "since", "till")
+#: First characters of scripts without spaces and of what follows them: Thai to Tibetan, Burmese, Khmer, kana, Han and its
+#: compatibility forms and extensions. Each of their characters counts as a word.
+_UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x3040, 0x3100, 0x3400, 0xA000, 0xF900, 0xFB00, 0x20000, 0x40000], np.uint32)
+_BLANK = np.array([chr(c).isspace() for c in range(0x3002)])
+_STOPS = np.array([ord(c) for c in ".!?\u3002\uff01\uff1f"], np.uint32)
 #: Of so many words in a row, at least one is followed by a cut.
 _STRETCH = 8
+#: Digests that one partition can count at once.
+_COUNTERS = 1 << 20
+#: Characters that are worked on together.
+_BLOCK = 1 << 21
+
 
+def _lower(text: str) -> str:
+    """In lower case, each character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(low if len(low := c.lower()) == 1 else c for c in text)
 
-def text_units(text: str | None, least_words: int) -> tuple[list[int], list[int], list[int], list[int], list[int]]:
-    """Digests, offsets and word numbers (from, to) of the pieces of a text, in order; none is shorter than ``least_words``.
 
-    Each cut ends a piece, and each start of a sentence or line begins one too. Case and
-    the kind of white space make no difference to a digest.
+def text_units(texts: list[str], least_words: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """For each piece its text's number, then its digest, its offsets in that text and its word numbers (from, to).
+
+    Each cut ends a piece, and each start of a sentence or line begins one too; none is shorter than
+    ``least_words``. Case and the kind of white space make no difference to a digest.
+    """
+    opens = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    codes = np.frombuffer(("\n".join(map(_lower, texts)) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
+    full = ~_BLANK[np.minimum(codes, len(_BLANK) - 1)]
+    alone = np.searchsorted(_UNSPACED, codes, side="right") % 2 == 1 if codes.max() >= _UNSPACED[0] else np.zeros(len(codes), bool)
+    # A word starts where none goes on, and ends where the next character belongs to another.
+    joined = full[1:] & full[:-1] & ~alone[1:] & ~alone[:-1]
+    start = np.flatnonzero(full & ~np.concatenate([[False], joined]))
+    end = np.flatnonzero(full & ~np.concatenate([joined, [False]])) + 1
+    if not len(start):
+        return start, dict.fromkeys(COLUMNS, start)
+    words = _spans(mixed(codes.astype(np.uint64) + np.uint64(1)), start, end)
+    text = np.searchsorted(opens, start, side="right") - 1
+    first = np.searchsorted(text, np.arange(len(texts) + 1))
+    # A cut stands before the word of its number. Texts, lines and sentences begin at one.
+    lines = np.cumsum(codes == ord("\n"))[start]
+    begins = np.flatnonzero(np.concatenate([[True], (lines[1:] != lines[:-1]) | np.isin(codes[end[:-1] - 1], _STOPS)]))
+    picked = [begins, [len(start)]]
+    if len(words) >= _STRETCH:
+        least = np.lib.stride_tricks.sliding_window_view(words, _STRETCH).argmin(axis=1)
+        whole = np.flatnonzero(text[_STRETCH - 1:] == text[:len(least)])
+        picked.append(whole + least[whole] + 1)
+    cuts = np.unique(np.concatenate(picked))
+    tills = cuts[cuts > 0]
+    tills = tills[tills - least_words >= first[text[tills - 1]]]
+    sinces = begins[begins + least_words <= first[text[begins] + 1]]
+    size = len(start) + 1
+    since, till = np.divmod(np.unique(np.concatenate([
+        cuts[np.searchsorted(cuts, tills - least_words, side="right") - 1] * size + tills,
+        sinces * size + cuts[np.searchsorted(cuts, sinces + least_words)]])), size)
+    of = text[since]
+    return of, {"digest": _spans(words, since, till).view(np.int64), "start": start[since] - opens[of], "end": end[till - 1] - opens[of],
+                "since": since - first[of], "till": till - first[of]}
+
+
+def _spans(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Digests of stretches of the values: differences of one running sum with growing factors, divided by the stretch's first factor."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(MIX, len(values)), dtype=np.uint64)])
+    return mixed((sums[end] - sums[start]) * powers(UNMIX, len(values))[start])
+
+
+def _cut(batch: pa.RecordBatch, least_words: int) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    """The units of a batch's texts by row of the batch, some texts at a time."""
+    held, rows, size = [], [], 0
+    for i, text in enumerate(batch["text"].to_pylist()):
+        if text:
+            held.append(text)
+            rows.append(i)
+            size += len(text)
+        if held and (size >= _BLOCK or i == len(batch) - 1):
+            of, units = text_units(held, least_words)
+            yield np.array(rows)[of], units
+            held, rows, size = [], [], 0
+
+
+def _repeated_units(documents: DataFrame, key: str, text: str, least_words: int, row: Column) -> DataFrame:
+    """``row, key, digest, start, end, since, till`` of the units whose digest may occur again.
+
+    Most units occur once. A first pass over the digests alone tells which do, so that the others are never moved with their offsets.
     """
-    found = list(_WORD.finditer(text or ""))
-    tokens = [m[1].lower() for m in found]
-    begins = [0, *(i for i, (m, token) in enumerate(zip(found, tokens), 1) if m[2] or token[-1] in _STOPS)]
-    picked = set(begins) | {len(tokens)}
-    if len(tokens) >= _STRETCH:
-        hashes = np.fromiter((crc32(token.encode()) for token in tokens), np.uint32, len(tokens))
-        least = np.lib.stride_tricks.sliding_window_view(hashes, _STRETCH).argmin(axis=1)
-        picked.update((least + np.arange(1, len(least) + 1)).tolist())
-    cuts = sorted(picked)
-    pieces = {(cuts[bisect_right(cuts, till - least_words) - 1], till) for till in cuts if till >= least_words}
-    pieces |= {(since, cuts[bisect_left(cuts, since + least_words)]) for since in begins if since + least_words <= cuts[-1]}
-    ordered = sorted(pieces)
-    return ([xxhash.xxh64_intdigest(" ".join(tokens[a:b])) - (1 << 63) for a, b in ordered], [found[a].start() for a, _ in ordered],
-            [found[b - 1].end(1) for _, b in ordered], [a for a, _ in ordered], [b for _, b in ordered])
-
-
-def _with_units(documents: DataFrame, key: str, text: str, least_words: int, row: str, units: str) -> DataFrame:
-    @F.pandas_udf(UNITS)
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([text_units(t, least_words) for t in texts], columns=["digest", "start", "end", "since", "till"])
-
-    return documents.withColumn(row, F.monotonically_increasing_id()).withColumn(units, cut(F.col(text)))
-
-
-def _later_runs(cut: DataFrame, key: str, least_run: int, row: str, units: str) -> DataFrame:
+    none = Survivors()
+    n_units = (documents.agg(F.sum(F.length(text))).first()[0] or 0) // 8
+    split = partitions(documents.sparkSession, n_units, 2, _COUNTERS, none.bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summary = Summary()
+        for batch in batches:
+            for _, units in _cut(batch, least_words):
+                summary.add(units["digest"].view(np.uint64))
+                if len(summary.digests) > FLUSH:
+                    yield summary.flushed(split)
+        yield summary.flushed(split)
+
+    digests = documents.select(F.col(text).alias("text")).mapInArrow(count, SUMMARIES)
+    repeated = documents.sparkSession.sparkContext.broadcast(merged_survivors(digests, split, 2, _COUNTERS, none))
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for of, units in _cut(batch, least_words):
+                taken = np.flatnonzero(repeated.value.may_hold(units["digest"].view(np.uint64)))
+                numbers = [pa.array(units[c][taken].astype(np.int64 if c == "digest" else np.int32)) for c in COLUMNS]
+                yield pa.record_batch([*(batch[c].take(pa.array(of[taken])) for c in ("row", "key")), *numbers], names=["row", "key", *COLUMNS])
+
+    key_type = documents.schema[key].dataType.simpleString()
+    return stored(documents.select(row.alias("row"), F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
+        select, f"row long, key {key_type}, digest long, start int, end int, since int, till int"), "repeated-units")
+
+
+def _later_runs(each: DataFrame, least_run: int) -> DataFrame:
     """``row, key, start, end, n_words, first_key``: runs of units that occurred before."""
-    each = cut.select(F.col(row).alias("row"), F.col(key).alias("key"), F.explode(F.arrays_zip(
-        *[F.col(f"{units}.{n}").alias(n) for n in ("digest", "start", "end", "since", "till")])).alias("unit")) \
-        .select("row", "key", "unit.*")
     rank = F.struct(F.col("key").isNull().alias("last"), "key", "row", "since", "till")
     repeated = each.groupBy("digest").agg(F.min(rank).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     later = each.join(repeated, "digest").where((F.col("row") != F.col("first.row")) | (F.col("since") != F.col("first.since"))
@@ -89,10 +156,10 @@ def repeated_passages(documents: DataFrame, key: str = "doc_id", text: str = "te
     pieces of ``least_words`` words or some more; runs of fewer than ``least_run`` words are left
     alone. In scripts without spaces each character counts as a word. ``first_key`` is the smallest key among the
     earliest holders of the run's units. Null keys rank last, null and empty texts hold no
-    passages, and of repeated rows one counts as the first. Units are written to the shared folder.
+    passages, and of repeated rows one counts as the first. Repeated units are written to the shared folder.
     """
-    cut = stored(_with_units(documents.select(key, text), key, text, least_words, "row_", "units_").drop(text), "passage-units")
-    return _later_runs(cut, key, least_run, "row_", "units_").select(
+    each = _repeated_units(documents, key, text, least_words, F.monotonically_increasing_id())
+    return _later_runs(each, least_run).select(
         F.col("key").alias(key), "start", "end", F.col("n_words").cast("int").alias("n_words"), F.col("first_key"))
 
 
@@ -103,12 +170,12 @@ def remove_repeated_passages(documents: DataFrame, key: str = "doc_id", text: st
     What counts as repeated is stated at ``repeated_passages``. An input column ``removed`` is replaced.
     """
     documents = documents.drop("removed")
-    row, units = free_name(documents, "row_"), free_name(documents, "units_")
-    cut = stored(_with_units(documents, key, text, least_words, row, units), "passage-documents")
-    spans = _later_runs(cut, key, least_run, row, units).groupBy("row") \
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans_of_row"))
-    joined = cut.join(spans, cut[row] == spans["row"], "left")
-    removed = F.coalesce("spans_of_row", F.array().cast("array<struct<start:int,end:int>>"))
+    row, spans_name, of = (free_name(documents, name) for name in ("row_", "spans_", "of_row_"))
+    cut = stored(documents.withColumn(row, F.monotonically_increasing_id()), "passage-documents")
+    spans = _later_runs(_repeated_units(cut, key, text, least_words, F.col(row)), least_run).groupBy("row") \
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(spans_name)).withColumnRenamed("row", of)
+    joined = cut.join(spans, cut[row] == spans[of], "left")
+    removed = F.coalesce(spans_name, F.array().cast("array<struct<start:int,end:int>>"))
     # What is left lies between the end of one span and the start of the next.
     kept = F.transform(F.concat(removed, F.array(F.struct(F.length(text).alias("start"), F.length(text).alias("end")))),
                        lambda s, i: F.substring(F.col(text), F.coalesce(F.when(i > 0, F.get(removed, i - 1)["end"]), F.lit(0)) + 1,

@@ -210,6 +210,34 @@ def test_passages_cut_out_of_sentences_are_found(spark):
     assert found == {i + 60: i for i in range(60)}
 
 
+def test_every_shared_passage_of_fifty_words_is_found(spark):
+    rng = random.Random(12)
+
+    def text(n):
+        return [f"w{rng.randrange(10**6)}" + rng.choice(["", "", "", "", "", ".", "\n", ","]) for _ in range(n)]
+
+    rows, planted = [], {}
+    for i in range(150):
+        words = text(rng.randrange(0, 120))
+        if i > 20:
+            source = rng.choice([r for r in rows if r[0] < 20 and len(r[1]) >= 50] or rows)
+            at = rng.randrange(0, len(source[1]) - 49) if len(source[1]) >= 50 else 0
+            passage = source[1][at:at + rng.randrange(50, 70)]
+            if len(passage) >= 50:
+                planted[i] = (source[0], len(words), len(passage))
+                words = words + [w.upper() for w in passage] + text(rng.randrange(0, 60))
+        rows.append((i, words))
+    found = {}
+    for r in passages.repeated_passages(spark.createDataFrame([(i, "  ".join(w), None, None) for i, w in rows], DOCS)).collect():
+        found.setdefault(r["doc_id"], []).append(r)
+    assert len(planted) > 100 and set(found) == set(planted)
+    for i, (source, before, size) in planted.items():
+        (run,) = found[i]
+        since = len("  ".join(rows[i][1])[:run["start"]].split())
+        assert run["first_key"] == source
+        assert before <= since and since + run["n_words"] <= before + size and run["n_words"] >= size - 28
+
+
 def test_lists_and_unspaced_scripts_are_compared_too(spark):
     items = "\n".join(prose(200 + i, 2) for i in range(30))
     signs = "".join(chr(0x4e00 + 37 * i) for i in range(80))
