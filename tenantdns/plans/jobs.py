@@ -174,19 +174,31 @@ def normalize_backlog(spark: SparkSession, inputs: Inputs, output_path: str, **k
     return made
 
 
+def known_ids_kind(run: str) -> str:
+    """The kind of entry that names the ids known to a run, or to a later one that completed it."""
+    return f"known ids of {run}"
+
+
 def publish_run(deliveries: Deliveries, inputs: Inputs, run_time: dt.datetime,
-                save: Callable[[DataFrame, str], DataFrame] | None = None, **kwargs) -> bool:
+                save: Callable[[DataFrame, str], DataFrame] | None = None, knew: Inputs | None = None,
+                completes: dt.datetime | None = None, **kwargs) -> bool:
     """Normalize one input and publish its files in one commit; returns False if the run is published already.
 
     Until the commit, readers see nothing of the run, so one that was stopped is simply made
-    again. ``save(rows, folder)`` may replace how the rows are written.
+    again. ``save(rows, folder)`` may replace how the rows are written. The commit also names a record of the org
+    and identity ids that the run knew: those of ``knew``, by default of ``inputs``. A run that
+    adds to an earlier run over the same log names that one's time in ``completes``.
     """
-    if deliveries.has_run(run_id(run_time)):
+    run = run_id(run_time)
+    if deliveries.has_run(run):
         return False
-    folder = deliveries.new_folder()
+    folder, known = deliveries.new_folder(), deliveries.new_record_folder()
+    knew = knew or inputs
+    knew.tenants.select("orgId").distinct().write.parquet(f"{known}/orgs")
+    knew.identities.select("orgId", "originId").distinct().write.parquet(f"{known}/identities")
     replace = {"save": lambda rows: save(rows, folder)} if save else None
     run_normalization(deliveries.spark, inputs, folder, run_time, metrics_path=default_metrics_path(deliveries.root), replace=replace, **kwargs)
-    deliveries.publish(run_id(run_time), folder, (LINES, REJECTS))
+    deliveries.publish(run, folder, (LINES, REJECTS), {known_ids_kind(run_id(completes or run_time)): known})
     return True
 
 

@@ -31,7 +31,7 @@ class CommitConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Entry:
-    """A current folder of one kind (lines or rejects) and a run whose rows it holds."""
+    """A current folder of one kind (lines, rejects or a record about the run) and a run whose rows it holds."""
 
     run: str
     kind: str
@@ -48,6 +48,10 @@ class Deliveries:
         """A path for files to come, which no reader sees before a commit names it."""
         return f"{self.root}/delivery={uuid.uuid4().hex}"
 
+    def new_record_folder(self) -> str:
+        """A path for what a run records about itself, apart from the delivered files."""
+        return f"{self.root}_records/{uuid.uuid4().hex}"
+
     def newest(self) -> int:
         """The number of the newest snapshot, 0 before the first commit."""
         return max((int(n.removesuffix(".json")) for n in folder_names(self.spark, self.log) if n.endswith(".json") and n[0] != "."), default=0)
@@ -80,13 +84,14 @@ class Deliveries:
     def has_run(self, run: str) -> bool:
         return any(e.run == run for e in self.entries())
 
-    def publish(self, run: str, folder: str, kinds: tuple[str, ...]) -> int:
-        """Add a run's folder to the current ones in one commit; a run is published once."""
+    def publish(self, run: str, folder: str, kinds: tuple[str, ...], records: dict[str, str] | None = None) -> int:
+        """Add a run's folder, and its ``records`` by kind, to the current ones in one commit; a run is published once."""
         after = self.newest()
         before = self.entries(after)
         if any(e.run == run for e in before):
             raise ValueError(f"run {run} is published already")
-        return self.commit([*before, *(Entry(run, kind, folder) for kind in kinds)], after)
+        added = dict.fromkeys(kinds, folder) | (records or {})
+        return self.commit([*before, *(Entry(run, kind, path) for kind, path in added.items())], after)
 
     def merge(self, max_lines: int = 1_000_000) -> int:
         """Replace all current data files by few full ones in one commit; rejects stay as they are."""

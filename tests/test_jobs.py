@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tenantdns.plans import jobs, jobs_sql
+from tenantdns.plans.enrollment import publish_late_enrollments
 from tenantdns.plans.jobs import DEFAULT_RUN_TIME, run_normalization
 from tenantdns.plans.pipeline import Inputs
 from tenantdns.plans.workspace import run_folder
@@ -248,3 +249,28 @@ def test_published_run_holds_what_a_plain_run_writes(spark):
     assert jobs.publish_run(deliveries, inputs, DEFAULT_RUN_TIME)
     assert not jobs.publish_run(deliveries, inputs, DEFAULT_RUN_TIME)
     assert_same_rows(spark_rows(deliveries.lines()), duck_rows(dataset("sf0.001"), jobs_sql.NORMALIZE_PARQUET_JOB_SQL))
+
+
+def test_late_enrollment_needs_a_record_and_covers_new_ids_alone(spark):
+    """Made-up directories: org 2 and origin 11 enroll late, org 3 never does."""
+    def inputs(orgs, origins):
+        logs = spark.createDataFrame([(dt.datetime(2026, 11, 2), "normal", [1], f"{o}.example", o) for o in (10, 11, 20, 30)],
+                                     "timestamp timestamp, handling string, categories array<int>, qname string, origin_id long")
+        identities = spark.createDataFrame([(str(o)[0], str(o), f"label {o}", "1") for o in origins], "orgId string, originId string, label string, originTypeId string")
+        tenants = spark.createDataFrame([(org, f"tenant {org}", "d", n) for n, org in enumerate(orgs)], "orgId string, tenantId string, deviceId string, pos long")
+        return Inputs(logs, identities, tenants)
+
+    deliveries = Deliveries(spark, run_folder(spark, "late"))
+    with pytest.raises(ValueError, match="no record"):
+        publish_late_enrollments(deliveries, inputs("1", [10]), DEFAULT_RUN_TIME, DEFAULT_RUN_TIME)
+    later = [DEFAULT_RUN_TIME + dt.timedelta(days=n) for n in range(4)]
+    grown = inputs("12", [10, 11, 20, 30])
+    assert jobs.publish_run(deliveries, inputs("1", [10, 20, 30]), later[0])
+    assert publish_late_enrollments(deliveries, grown, later[0], later[1])
+    assert not publish_late_enrollments(deliveries, grown, later[0], later[2])
+    deliveries.merge()
+    assert publish_late_enrollments(deliveries, inputs("123", [10, 11, 20, 30]), later[0], later[3])
+    assert sorted((r["run_date"][-2:], r["line"].split(",")[-3]) for r in deliveries.lines().collect()) == [
+        ("09", "10.example"), ("10", "11.example"), ("10", "20.example"), ("12", "30.example")]
+    points = read_metric_points(spark, f"{deliveries.root}_metrics", later[1])
+    assert {r["org_key"] for r in points.where("org_key IS NOT NULL").collect()} == {1, 2}
