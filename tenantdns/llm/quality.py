@@ -1,27 +1,24 @@
 """Reject documents whose letters and words are spread unlike those of their language.
 
 Each document gives two histograms: classes of characters, and the commonest words of
-its language. Language references are the mean histograms over the whole corpus. A
-document is rejected if the Jensen-Shannon distance of either exceeds its bound, or if it
-lacks the common words of its language, nearly as a text without any would; short documents, whose histograms say little, are not judged that way. Plain counts (length,
-symbols, repeated lines and repeated word windows) give a base rule beside it. All of
-it is built from column functions on one row at a time; only the references aggregate.
+its language, which are learned from the corpus itself. Language references are the mean
+histograms over the whole corpus. A document is rejected if the Jensen-Shannon distance of
+either exceeds its bound, or if it lacks the common words of its language, nearly as a text
+without any would; short documents, whose histograms say little, are not judged that way.
+Plain counts (length, symbols, repeated lines and repeated word windows) give a base rule
+beside it. All of it is built from column functions on one row at a time; only the common
+words and the references aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenantdns.llm.common import free_name, let, stored, words
 
-#: Frequent function words by language code.
-COMMON_WORDS = {
-    "de": ("der", "die", "und", "in", "den", "von", "zu", "das", "mit", "ist"),
-    "en": ("the", "of", "and", "to", "a", "in", "that", "is", "was", "for"),
-    "es": ("de", "la", "que", "el", "en", "y", "los", "se", "un", "las"),
-    "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "que", "une"),
-}
+#: How many common words each language has at most. With more, short texts differ by chance alone.
+COMMON_WORDS = 10
 WINDOW = 8
 CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{Nd}+", r"[.,;:!?'\"()\-]+")
 FEATURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -64,15 +61,33 @@ def _class_counts(joined: Column) -> Column:
     return strip(joined, CLASSES, ())
 
 
-def _common_counts(tokens: Column, language: Column) -> Column:
-    """How often each common word of the language occurs, in small letters or capitalised, then all other words."""
-    table = F.create_map(*[x for k, v in COMMON_WORDS.items() for x in (F.lit(k), F.array(*map(F.lit, v)))])
-    known = F.coalesce(F.try_element_at(table, F.coalesce(language, F.lit(""))), F.array().cast("array<string>"))
-    anywhere = sorted({form for v in COMMON_WORDS.values() for w in v for form in (w, w.capitalize())})
-    hits = F.transform(F.filter(tokens, lambda w: w.isin(anywhere)), F.lower)
-    return let(known, lambda k: let(hits, lambda h: let(
-        F.transform(k, lambda w: F.size(F.filter(h, lambda x: x == w))),
-        lambda n: F.concat(n, F.array(F.size(tokens) - F.aggregate(n, F.lit(0), lambda a, x: a + x))))))
+def common_words(documents: DataFrame, text: str = "text", language: str = "lang", least_words: int = 100,
+                 least_documents: int = 10) -> DataFrame:
+    """``language, common``: the words, of letters only and in small ones, that the most documents of a language hold.
+
+    Only documents of ``least_words`` words or more count, each once for a word, so that no text adds to a word by
+    repeating it. Languages with fewer than ``least_documents`` of them have no row, as their commonest words may be
+    mere topics; nor has the null language. Ties go to the word that sorts first.
+    """
+    held = let(words(F.lower(F.col(text))), lambda w: F.when(
+        F.size(w) >= least_words, F.concat(F.array_distinct(w), F.array(F.lit("")))))
+    # A plain explode would make Spark split every text twice, for a filter on the same array too.
+    found = documents.where(F.col(language).isNotNull()) \
+        .select(F.col(language).alias("language"), F.explode_outer(held).alias("word")).where("word IS NOT NULL")
+    # The empty word stands in every document, so its count is theirs.
+    counts = found.groupBy("language", "word").count().where((F.col("word") == "") | F.col("word").rlike(r"^\p{L}+$"))
+    place = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "word"))
+    top = counts.withColumn("place", place).where(F.col("place") <= COMMON_WORDS + 1).groupBy("language").agg(
+        F.max("count").alias("documents"), F.sort_array(F.collect_list(F.struct("place", "word"))).alias("ranked"))
+    return top.where(F.col("documents") >= least_documents).select(
+        "language", F.filter(F.col("ranked.word"), lambda w: w != "").alias("common"))
+
+
+def _common_counts(tokens: Column, common: Column) -> Column:
+    """How often each common word occurs, in letters of either case, then all other words."""
+    hits = F.filter(F.transform(tokens, F.lower), lambda w: F.array_contains(common, w))
+    return let(hits, lambda h: F.concat(
+        F.transform(common, lambda w: F.size(F.filter(h, lambda x: x == w))), F.array(F.size(tokens) - F.size(h))))
 
 
 def _shares(counts: Column) -> Column:
@@ -80,8 +95,11 @@ def _shares(counts: Column) -> Column:
         c, lambda x: F.when(n > 0, x / n).otherwise(0.0))))
 
 
-def text_features(text: Column, language: Column) -> Column:
-    """A struct of plain counts and of the histograms ``chars`` and ``common``; a null text counts as empty."""
+def text_features(text: Column, common: Column) -> Column:
+    """A struct of plain counts and of the histograms ``chars`` and ``common``; a null text counts as empty.
+
+    ``common`` is the array of the common words to count.
+    """
     text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike("[^ \\t-\\r]"))
     return let(words(text), lambda w: let(F.array_join(w, ""), lambda joined: F.struct(
@@ -91,7 +109,7 @@ def text_features(text: Column, language: Column) -> Column:
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         repeated_words(w).alias("n_repeat_words"),
         _shares(_class_counts(joined)).alias("chars"),
-        _shares(_common_counts(w, language)).alias("common"))))
+        _shares(_common_counts(w, common)).alias("common"))))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -106,14 +124,20 @@ def js_distance(p: Column, q: Column) -> Column:
 def with_features(documents: DataFrame, text: str = "text", language: str = "lang") -> DataFrame:
     """``documents`` with the struct ``features`` of each text.
 
-    Null texts count as empty. An input column named ``features`` is replaced.
+    Null texts count as empty. An input column named ``features`` is replaced. The texts are read
+    twice: once to learn the common words of their languages, and once to count them.
     """
-    return documents.withColumn("features", text_features(F.col(text), F.col(language)))
+    learned = stored(common_words(documents, text, language), "common-words")
+    names = {c: free_name(documents, f"{c}_") for c in learned.columns}
+    learned = learned.withColumnsRenamed(names)
+    known = F.coalesce(F.col(names["common"]), F.array().cast("array<string>"))
+    return documents.join(learned, documents[language] == learned[names["language"]], "left") \
+        .withColumn("features", text_features(F.col(text), known)).drop(*names.values())
 
 
 def language_references(featured: DataFrame, language: str, least_words: int) -> DataFrame:
     """``language, ref_chars, ref_common``: mean histograms over the documents long enough to judge."""
-    sizes = {"chars": len(CLASSES) + 1, "common": 1 + max(map(len, COMMON_WORDS.values()))}
+    sizes = {"chars": len(CLASSES) + 1, "common": COMMON_WORDS + 1}
     means = [F.avg(F.get(F.col(f"features.{k}"), F.lit(i))).alias(f"{k}{i}") for k, n in sizes.items() for i in range(n)]
     return featured.where(F.col("features.n_words") >= least_words).groupBy(F.col(language).alias("language")).agg(*means) \
         .select("language", *(F.filter(F.array(*[F.col(f"{k}{i}") for i in range(n)]), lambda x: x.isNotNull()).alias(f"ref_{k}")
@@ -128,8 +152,8 @@ def judge_quality(featured: DataFrame, language: str = "lang", least_words: int
     The base rule rejects texts under 20 words, null and empty ones too, and texts of which
     over 30% of the words repeat. A text with fewer common words than its language's reference
     may be at most ``most_lack`` times as far from it as a text without any. Distances are null, and reject nothing, for texts of under
-    ``least_words`` words. Texts of a null or unlisted language are compared with each other
-    by character classes. ``featured`` is read twice, so store it first if it is dear to make.
+    ``least_words`` words. Texts of a null language, or of one too rare to have
+    common words, are compared with each other by character classes. ``featured`` is read twice, so store it first if it is dear to make.
     """
     references = stored(language_references(featured, language, least_words), "quality-references")
     name = free_name(featured, "language")

@@ -22,6 +22,9 @@ from tenantdns.plans.workspace import run_folder
 from tests.conftest import spark
 
 __all__ = ["spark"]
+#: Frequent words by language, to build texts of.
+COMMON = {"de": "der die und in den von zu das mit ist".split(), "en": "the of and to a in that is was for".split(),
+          "es": "de la que el en y los se un las".split(), "fr": "de la le et les des en un que une".split()}
 DOCS = "doc_id long, text string, lang string, source string"
 
 
@@ -135,7 +138,7 @@ def test_text_of_symbols_is_unlike_its_language(spark):
 
 def test_text_without_common_words_is_unlike_its_language(spark):
     rows = []
-    for k, (lang, common) in enumerate(quality.COMMON_WORDS.items()):
+    for k, (lang, common) in enumerate(COMMON.items()):
         # One word in eight is a common one; the last text of each language has none.
         rows += [(100 * k + i, " ".join(f"{prose(100 * k + i + j, 7)} {common[j % 10]}" for j in range(40)), lang, "s") for i in range(20)]
         rows += [(100 * k + 99, prose(k, 200), lang, "s")]
@@ -143,6 +146,14 @@ def test_text_without_common_words_is_unlike_its_language(spark):
     assert {r["doc_id"] for r in judged.where("NOT quality.kept").collect()} == {99, 199, 299, 399}
 
 
+def test_common_words_are_those_that_most_texts_hold(spark):
+    rows = [(i, f"The {COMMON['en'][i % 10]} THE 7th word, " * 3 + prose(i, 100) + " topic" * (200 if i == 3 else 0), "en", "s") for i in range(20)]
+    rows += [(50, "short " * 20, "en", "s"), (51, None, "en", "s"), (52, "rare " * 200, "xx", "s"), (53, "none " * 200, None, "s")]
+    rows += [(60 + i, " ".join(f"a{chr(97 + j)}" for j in range(26)) + " " + prose(i, 100), "zz", "s") for i in range(10)]
+    found = {r["language"]: r["common"] for r in quality.common_words(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {"en": ["the", *sorted(set(COMMON["en"]) - {"the"})], "zz": [f"a{chr(97 + j)}" for j in range(10)]}
+
+
 def plain_fingerprint(text):
     tokens = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(text)]
     if not tokens:
