@@ -1,10 +1,11 @@
 """Find passwords, tokens and keys in texts, and mask them.
 
 Long runs of letters and digits are candidates, several in a word too, and so are short
-ones that are given to a name such as ``password=`` or stand in an address. A random forest
+ones that are given to a name such as ``password=``, told in a sentence ("my password is ...") or stand in an address
+or a login. A random forest
 tells secrets from checksums, identifiers, paths and the like by the candidate's length, its
-changes between kinds of characters, how much of it dictionary words cover, whether it looks like a path, and the
-words beside it. Candidates, features and the forest all run as DataFrame work.
+changes between kinds of characters, how much of it dictionary words cover, whether it looks like a path or a
+name, and the words beside it. Candidates, features and the forest all run as DataFrame work.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 from tenantdns.llm.common import free_name, let, stored, words
 
 LEAST_LENGTH = 16
-SECRET_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential"
-DIGEST_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|revision|version|isbn|etag"
+SECRET_WORDS = "pass|pwd|secret|token|key|auth|bearer|credential|(?:^| )(?:-u|--user) "
+DIGEST_WORDS = "sha|md5|commit|checksum|digest|hash|uuid|guid|revision|version|isbn|etag|integrity|;base64,"
 RUN = r"[A-Za-z0-9+/_\-.~]"
 #: What a secret is given to: a name, its quotes and a sign.
 GIVEN = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:\b|[_\-]|api|access|private)key|auth|bearer|credentials?)"
@@ -29,28 +30,41 @@ GIVEN = (r"(?i:pass(?:word|wd|phrase|code)?|pwd|secret|token|(?:\b|[_\-]|api|acc
 VALUE = rf"(?<={GIVEN}[\"'\\]{{0,2}}){RUN}{{3,}}[A-Za-z0-9+/_\-~]|(?<=://[^:/@]{{0,64}}:)[^:/@]{{4,}}(?=@)|{RUN}{{16,}}"
 #: The same for a word that follows such a name as a word of its own.
 NEXT_VALUE = rf"(?<=^[\"'(]{{0,2}}){RUN}{{3,}}[A-Za-z0-9+/_\-~]|{VALUE}"
+#: The word before a password told in a sentence, alone or before "is".
+TOLD = r"(?i)^[\"'(]?(?:pass(?:word|wd|phrase|code)|pwd)$"
+#: The option before a login, and the user and password after it.
+LOGIN_OPTION, LOGIN = r"^(?:-u|--user)$", r"^([^:/@]+:)([^:/@]{4,})$"
 #: Words that make up names of files, hosts and identifiers.
-DICTIONARY = ("about action admin amazon article build class client common config content data date default demo dev "
-              "document download error event example file final function github guide home html http image index info "
-              "item json lib license list local main manager message model module name news number object order page "
-              "path photo post product public python release report request response result sample script section "
-              "server service source state static status string system table test text time title type update user "
-              "value version video view web work world www").split()
+DICTIONARY = ("about account action address admin amazon article batch book build cache category channel city class client "
+              "color column common company config content count country customer data date default demo device dev "
+              "document domain download email error event example field file filter final folder function github group "
+              "guide home host html http image index info invoice item job json language lib license line list local "
+              "main manager member message model module month name network news node number object option order page "
+              "parent path payment person phone photo post price primary product profile project public python query "
+              "record region release report request response result role sample schedule script section server service "
+              "session size sort source state static status store string system table tag task team test text time "
+              "title topic type update user value version video view web week work world www year").split()
 FEATURES = ("length", "changes", "letter_digit_changes", "capitals", "digits", "covered", "path", "secret_word", "digest_word")
 
 
 def candidates(text: Column) -> Column:
     """An array of ``word, before, value, after``: runs that may be secrets, by number of their word, and what stands beside them."""
     def announced(w: Column, x: Column, i: Column) -> Column:
-        return x.rlike("[0-9]") & F.coalesce(F.when(i > 0, F.get(w, i - 1).rlike(rf"{GIVEN}$|^(?i:bearer)$")), F.lit(False))
+        before = F.when(i > 0, F.get(w, i - 1))
+        told = before.rlike(TOLD) | (before.rlike("^(?i:is|was):?$") & F.when(i > 1, F.get(w, i - 2)).rlike(TOLD))
+        return x.rlike("[0-9]") & F.coalesce(before.rlike(rf"{GIVEN}$|^(?i:bearer)$") | told, F.lit(False))
+
+    def login(w: Column, x: Column, i: Column) -> Column:
+        return x.rlike(LOGIN) & F.coalesce(F.when(i > 0, F.get(w, i - 1)).rlike(LOGIN_OPTION), F.lit(False))
 
     def likely(w: Column, x: Column, i: Column) -> Column:
         long = (F.length(x) >= LEAST_LENGTH) & x.rlike(f"{RUN}{{16}}")
-        return long | (x.rlike("[:=]") & x.rlike(rf"{GIVEN}[\"'\\]{{0,2}}{RUN}|://[^/@]*:[^/@]+@")) | announced(w, x, i)
+        return long | login(w, x, i) | (x.rlike("[:=]") & x.rlike(rf"{GIVEN}[\"'\\]{{0,2}}{RUN}|://[^/@]*:[^/@]+@")) | announced(w, x, i)
 
     def found(w: Column, x: Column, i: Column) -> Column:
         def parts(n: int) -> Column:
-            return F.when(announced(w, x, i), F.regexp_extract_all(x, F.lit(f"(.*?)({NEXT_VALUE})"), F.lit(n))) \
+            return F.when(login(w, x, i), F.regexp_extract_all(x, F.lit(LOGIN), F.lit(n))) \
+                .when(announced(w, x, i), F.regexp_extract_all(x, F.lit(f"(.*?)({NEXT_VALUE})"), F.lit(n))) \
                 .otherwise(F.regexp_extract_all(x, F.lit(f"(.*?)({VALUE})"), F.lit(n)))
 
         each = let(parts(1), lambda leads: F.transform(parts(2), lambda value, k: F.struct(
@@ -80,7 +94,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "capitals": F.regexp_count(value, F.lit("[A-Z]")) / length,
         "digits": F.regexp_count(value, F.lit("[0-9]")) / length,
         "covered": 1 - F.length(rest) / length,
-        "path": F.regexp_count(F.concat("before", "value"), F.lit(r"[/\\]|\.[A-Za-z]|://|[a-z]-[a-z]")).cast("double"),
+        "path": F.regexp_count(F.concat("before", "value"), F.lit(r"[/\\]|\.[A-Za-z]|://|[a-z][\-_][a-z]")).cast("double"),
         "secret_word": beside.rlike(SECRET_WORDS).cast("double"),
         "digest_word": beside.rlike(DIGEST_WORDS).cast("double")})
 
@@ -113,9 +127,13 @@ def labelled_findings(spark: SparkSession, rows: int = 3200) -> DataFrame:
         ("url postgres://app:", F.translate(F.substring(hexes, F.lit(1), (size / 2).cast("int")), "0123456789", "qwxzkjvyhp"), 1),
         ("sort key=", term, 0), ("the token: ", F.concat(term, F.lit("_"), other), 0),
         ("number ", F.substring(F.concat(number, number, number), 1, 16), 0),
-        ("the key: remember ", F.substring(F.concat(number, number, number), 1, 16), 0)]
+        ("the key: remember ", F.substring(F.concat(number, number, number), 1, 16), 0),
+        ("my password is ", F.concat(term, F.substring(number, 1, 3)), 1), ("curl -u admin:", F.concat(other, F.substring(hexes, 1, 5)), 1),
+        ("sort key=", F.concat(term, F.lit("_"), other, F.substring(number, 1, 1)), 0),
+        ("the key=", F.concat(term, F.lit("_id"), F.substring(number, 1, 1)), 0),
+        ("is src=data:image/png;base64,", F.repeat(mixed, 2), 0), ("the integrity=", F.concat(F.lit("sha384-"), mixed), 0)]
     # Secrets come round more often than the other forms, so both make half.
-    turns = [*range(len(forms)), 0, 2]
+    turns = [*range(len(forms)), 0, 2, 4]
     form = F.element_at(F.array(*map(F.lit, turns)), (F.col("id") % len(turns) + 1).cast("int"))
     made = F.element_at(F.array(*[F.struct(F.lit(b).alias("before"), v.alias("value"), F.lit("and").alias("after"),
                                            F.lit(float(s)).alias("secret")) for b, v, s in forms]), form + 1)

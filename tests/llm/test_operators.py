@@ -327,6 +327,20 @@ def test_nearest_neighbours_against_all_pairs(spark):
 
 # --- rows and columns that operators must take ------------------------------------------
 
+def test_secrets_of_forms_unlike_the_training_rows(spark):
+    """All credentials here are made up for the test."""
+    secret = {"curl -u bob:Tr0ub4dor3x https://api.example.com/v1": "Tr0ub4dor3x", "Hi, my password is Sunfl0wer9921 thanks": "Sunfl0wer9921",
+              "the wifi password is: horse77battery": "horse77battery", "log in as bob with password k1tt3nZ99": "k1tt3nZ99",
+              "git clone https://bob:s3cr3tpw99@git.example.com/x.git": "s3cr3tpw99", '{"client_secret": "8f3b2a91c7d64e5fb0a1"}': "8f3b2a91c7d64e5fb0a1"}
+    harmless = ["key=customer_id2 in the table", "<img src=data:image/png;base64,iVBORw0KGgoAAAANSUhEUgAAAAUAAAAFCAYAAACNbyblAAAAHElEQVQI12P4",
+                "integrity=sha384-oqVuAfXRKap7fdgcCY5uykM6R9GqQ8K3uxy9rx7HNQlGYl1kPzQho1wx4JwY8wC", "the password is required for login",
+                "the password is case sensitive", "ETag: 33a64df551425fcc55e4d42a148795d9f25f89d4", "the author:johnson2020 wrote", "phone +49-30-1234567-89012",
+                "https://www.example.com/articles/2024/05/how-to-reset-a-password-quickly", "order number 1234567890123456 shipped"]
+    rows = [(i, text, "en", "s") for i, text in enumerate([*secret, *harmless])]
+    found = secrets.find_secrets(spark.createDataFrame(rows, DOCS), secrets.train(secrets.labelled_findings(spark)))
+    assert {(r["doc_id"], r["secret"]) for r in found.collect()} == set(enumerate(secret.values()))
+
+
 CLASHES = ("row", "first", "kept_row", "ref_chars", "ref_common", "spans_of_row", "secrets_of_row", "char_distance_", "word", "value", "of_row_", "key", "digest")
 
 
