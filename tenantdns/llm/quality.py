@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenantdns.llm.common import free_name, let, stored, words
+from tenantdns.llm.common import BLANKS, free_name, let, stored, words
 
 #: How many common words each language has at most. With more, short texts differ by chance alone.
 COMMON_WORDS = 10
@@ -69,7 +69,7 @@ def common_words(documents: DataFrame, text: str = "text", language: str = "lang
     repeating it. Languages with fewer than ``least_documents`` of them have no row, as their commonest words may be
     mere topics; nor has the null language. Ties go to the word that sorts first.
     """
-    held = let(words(F.lower(F.col(text))), lambda w: F.when(
+    held = let(F.split(F.btrim(F.lower(F.col(text)), F.lit(BLANKS)), "[ \\t-\\r]+"), lambda w: F.when(
         F.size(w) >= least_words, F.concat(F.array_distinct(w), F.array(F.lit("")))))
     # A plain explode would make Spark split every text twice, for a filter on the same array too.
     found = documents.where(F.col(language).isNotNull()) \
@@ -84,8 +84,12 @@ def common_words(documents: DataFrame, text: str = "text", language: str = "lang
 
 
 def _common_counts(tokens: Column, common: Column) -> Column:
-    """How often each common word occurs, in letters of either case, then all other words."""
-    hits = F.filter(F.transform(tokens, F.lower), lambda w: F.array_contains(common, w))
+    """How often each common word occurs, in small letters or capitalised, then all other words."""
+    # Most words are told by their length or by one search in a joined list, which is quicker than comparing ten.
+    forms = F.array_join(F.concat(common, F.transform(common, F.initcap)), ",")
+    longest = F.coalesce(F.array_max(F.transform(common, F.octet_length)), F.lit(0))
+    hits = let(F.struct(forms.alias("forms"), longest.alias("longest")), lambda c: F.transform(F.filter(
+        tokens, lambda w: (F.octet_length(w) <= c["longest"]) & (F.find_in_set(w, c["forms"]) > 0)), F.lower))
     return let(hits, lambda h: F.concat(
         F.transform(common, lambda w: F.size(F.filter(h, lambda x: x == w))), F.array(F.size(tokens) - F.size(h))))
 
