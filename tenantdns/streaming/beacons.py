@@ -1,20 +1,17 @@
 """Alerts on origins that ask for a domain on a timer, raised while the log streams in.
 
 The state of a pair of origin and domain is the set of its distinct times, as a late row can
-complete a timer or break one. Whenever new times change a pair's alert, the new one, or its
-withdrawal, goes to the changelog.
+complete a timer or break one. Spark aggregates it; only pairs that a batch touched and that have
+times enough for a timer are searched, and their alert, or its withdrawal, goes to the changelog.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tenantdns.functions.domains import compared_name
 from tenantdns.functions.times import epoch_micros
@@ -41,25 +38,25 @@ def earliest_timer(times: np.ndarray) -> tuple[int, float] | None:
     return int(times[first + GAPS]), float(times[first + GAPS] - times[first]) / GAPS / 1e6
 
 
-def _update(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    known, alert_before, period_before = state.get if state.exists else (b"", *NO_TIMER)
-    times = np.unique(np.concatenate([np.frombuffer(known, np.int64), *(b["at"].to_numpy(np.int64) for b in batches)]))
-    alert, period = earliest_timer(times) or NO_TIMER
-    state.update((times.tobytes(), alert, period))
-    if (alert, period) != (alert_before, period_before):
-        yield pd.DataFrame({"origin_id": [pair[0]], "domain": [pair[1]], "alert": [alert], "period": [period]})
+def _alerts(times: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([earliest_timer(np.sort(t)) or NO_TIMER for t in times], columns=["alert", "period"])
 
 
 def start_beacon_alerts(stream: DataFrame, paths: StreamPaths, trigger: dict | None = None) -> StreamingQuery:
     """Keep the alerts of all pairs current as the log arrives, in any order."""
     log = Changelog(paths.output, PAIR)
+    alerts = F.pandas_udf(_alerts, "alert long, period double")
     times = stream.select(F.col("origin_id").cast("long").alias("origin_id"), compared_name(F.col("qname")).alias("domain"),
                           epoch_micros(F.col("timestamp"), stream.schema["timestamp"].dataType).alias("at")) \
         .where("origin_id IS NOT NULL AND at IS NOT NULL AND domain != ''")
-    alerts = times.groupBy(*PAIR).applyInPandasWithState(
-        _update, "origin_id long, domain string, alert long, period double", "times binary, alert long, period double",
-        "update", GroupStateTimeout.NoTimeout)
-    return start_stream(alerts.writeStream.outputMode("update").foreachBatch(log.write), paths, trigger)
+
+    def write_batch(pairs: DataFrame, batch_id: int) -> None:
+        # Times only grow in number, so a pair with too few for a timer has no alert to withdraw either.
+        enough = pairs.where(F.size("times") > GAPS)
+        log.write(enough.select(*PAIR, alerts("times").alias("found")).select(*PAIR, "found.*"), batch_id)
+
+    pairs = times.groupBy(*PAIR).agg(F.collect_set("at").alias("times"))
+    return start_stream(pairs.writeStream.outputMode("update").foreachBatch(write_batch), paths, trigger)
 
 
 def current_beacon_alerts(spark: SparkSession, paths: StreamPaths) -> DataFrame | None:

@@ -120,3 +120,21 @@ def test_earliest_timer_needs_five_even_gaps():
     assert timer(0, 100, 200, 300, 400, 511) is None
     assert timer(0, 9, 18, 27, 36, 45) is None
     assert timer(-7, 0, 100, 200, 250, 300, 400, 500, 600, 700, 800, 900) == (800_000_000, 100.0)
+
+
+def test_late_row_withdraws_an_alert_from_state_that_spark_keeps(spark, tmp_path):
+    from tenantdns.streaming import StreamPaths, current_beacon_alerts, start_beacon_alerts
+
+    source, paths = f"{tmp_path}/log", StreamPaths(f"{tmp_path}/stream")
+    alerts = []
+    # Made up for the test: a query each minute, then one between two of them.
+    for seconds in ([60 * k for k in range(6)], [90]):
+        spark.createDataFrame([(7, "a.example", s) for s in seconds], "origin_id long, qname string, s long") \
+            .selectExpr("origin_id", "qname", "timestamp_seconds(s) AS timestamp").write.mode("append").parquet(source)
+        stream = spark.readStream.schema("origin_id long, qname string, timestamp timestamp").parquet(source)
+        query = start_beacon_alerts(stream, paths)
+        query.awaitTermination()
+        alerts.append([(r["origin_id"], r["domain"], r["period"]) for r in current_beacon_alerts(spark, paths).collect()])
+    assert alerts == [[(7, "a.example", 60.0)], []]
+    # No Python call per pair of origin and domain, of which a log has millions.
+    assert query.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
