@@ -138,3 +138,12 @@ def test_late_row_withdraws_an_alert_from_state_that_spark_keeps(spark, tmp_path
     assert alerts == [[(7, "a.example", 60.0)], []]
     # No Python call per pair of origin and domain, of which a log has millions.
     assert query.lastProgress["stateOperators"][0]["operatorName"] == "stateStoreSave"
+
+
+def test_similar_origins_work_out_their_domains_once(spark):
+    from tenantdns.operators.behaviour import similar_origins
+
+    logs = spark.range(40).selectExpr("id % 2 AS origin_id", "concat('d', id div 2, '.example') AS qname")
+    found = similar_origins(logs)
+    assert "Range (" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(0, 1, 20, 1.0)]
