@@ -114,7 +114,7 @@ def test_hot_tenant_is_written_by_several_tasks(spark, small_skew_thresholds):
     out = tempfile.mkdtemp(prefix="tenantdns-hot-")
     run = dt.datetime(2026, 11, 9, tzinfo=dt.timezone.utc)
     write_run_files(rows, out, run, max_lines=1_000_000)
-    assert len(glob.glob(f"{out}/*/*/tenant=hot/**/*.txt.gz", recursive=True)) > 1
+    assert len(glob.glob(f"{out}/*/*/kind=lines/tenant=hot/**/*.txt.gz", recursive=True)) > 1
     assert read_data_lines(spark, out, run).count() == n
 
 
