@@ -11,18 +11,18 @@ from tenantdns.functions.times import tai64n_label
 def categories_hex(categories: Column) -> Column:
     """Lowercase hex of the sum of 2**c over the distinct non-negative ids; '0' if none.
 
-    Built digit by digit, most significant first, since masks outgrow 64 bits.
+    Built in words of 64 bits, most significant first, since masks outgrow one.
     """
-    ids = F.array_distinct(F.filter(categories, lambda c: c.isNotNull() & (c >= 0)))
-    top = F.floor(F.array_max(ids) / 4).cast("int")
+    ids = F.filter(categories, lambda c: c.isNotNull() & (c >= 0))
+    top = F.floor(F.array_max(ids) / 64).cast("int")
 
-    def digit(d: Column) -> Column:
-        in_digit = F.filter(ids, lambda c: F.floor(c / 4).cast("int") == d)
-        value = F.aggregate(in_digit, F.lit(0), lambda acc, c: acc + F.pow(F.lit(2), c % 4).cast("int"))
-        return F.lower(F.hex(value))
+    def word(w: Column) -> Column:
+        bits = F.aggregate(ids, F.lit(0).cast("bigint"), lambda acc, c: acc.bitwiseOR(
+            F.when(F.floor(c / 64) == w, F.call_function("shiftleft", F.lit(1).cast("bigint"), (c % 64).cast("int"))).otherwise(F.lit(0).cast("bigint"))))
+        return F.lpad(F.lower(F.hex(bits)), 16, "0")
 
-    digits = F.array_join(F.transform(F.sequence(top, F.lit(0), F.lit(-1)), digit), "")
-    return F.when(categories.isNull(), F.lit("-")).when(F.size(ids) == 0, F.lit("0")).otherwise(digits)
+    words = F.array_join(F.transform(F.sequence(top, F.lit(0), F.lit(-1)), word), "")
+    return F.when(categories.isNull(), F.lit("-")).when(F.size(ids) == 0, F.lit("0")).otherwise(F.ltrim(words, F.lit("0")))
 
 
 def as_text_lines(logs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -27,6 +27,14 @@ def test_categories_render_as_hex(spark):
     assert got == ["9", format((1 << 1) | (1 << 151), "x"), "0", "-", "10"]
 
 
+def test_masks_longer_than_a_word_keep_their_zeros(spark):
+    from pyspark.sql import functions as F
+
+    ids = [[0], [63], [64], [127, 5, 64], [300, 63, 63, None, -1], [None, -1]]
+    got = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "c array<int>").select(categories_hex(F.col("c"))).collect()]
+    assert got == [format(sum(1 << c for c in {c for c in i if c is not None and c >= 0}), "x") for i in ids]
+
+
 def test_text_rendering_round_trips(spark):
     ts = dt.datetime(2026, 11, 2, 13, 5, 9, 250_000, tzinfo=UTC)
     logs, _, _ = _inputs(spark, [(ts, "normal", [2, 5], "a.example.", 10), (ts, None, None, None, 11)])
