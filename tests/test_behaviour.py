@@ -81,6 +81,17 @@ def test_risks_solve_the_rules(spark):
     assert found["far"]["risk"] == 0 < found["chain12"]["risk"]
 
 
+def test_risks_settle_in_few_rounds(spark, monkeypatch):
+    shared_folder(spark)
+    rng = random.Random(8)
+    rows = [(0, "malware" if d < 3 else "normal", f"d{d}", o) for o in range(60) for d in rng.sample(range(40), 6)]
+    frame, made = type(log(spark, rows)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args: made.append(df) or checkpoint(df, *args))
+    assert ops.domain_risk_spread(log(spark, rows)).count() == 40
+    assert 2 < len(made) <= 12
+
+
 def test_similar_origins_are_exact_and_nearly_complete(spark):
     shared_folder(spark)
     rng = random.Random(6)
