@@ -92,6 +92,12 @@ def test_risks_settle_in_few_rounds(spark, monkeypatch):
     assert 2 < len(made) <= 12
 
 
+def test_cube_counts_origins_without_sets_of_them(spark):
+    path = dataset("sf0.001")
+    plan = behaviour.tenant_volume_cube(spark, path)._jdf.queryExecution().optimizedPlan().toString()
+    assert "cube" not in plan and "distinct" not in plan.lower()
+
+
 def test_similar_origins_are_exact_and_nearly_complete(spark):
     shared_folder(spark)
     rng = random.Random(6)
