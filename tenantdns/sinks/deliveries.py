@@ -22,7 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenantdns.plans.workspace import folder_names
-from tenantdns.sinks.files import FILE_SCHEMA, LINES, merge_data_files
+from tenantdns.sinks.files import LINES, PARTITIONS, merge_data_files
+from tenantdns.sinks.text_files import read_text_files
+
+#: The folders between a delivery root and its files.
+FOLDERS = ("delivery", "run_date", *PARTITIONS)
 
 
 class CommitConflict(RuntimeError):
@@ -101,20 +105,21 @@ class Deliveries:
         merge_data_files(self.lines(after), folder, max_lines)
         return self.commit([Entry(e.run, e.kind, folder) if e.kind == LINES else e for e in before], after)
 
-    def files(self, folders: list[str], kind: str) -> DataFrame:
-        """``tenant, device, run_date, value, delivery, path`` of every row in the files of some folders."""
-        schema = f"{FILE_SCHEMA}, delivery STRING"
+    def files(self, folders: list[str], count: bool = False) -> DataFrame:
+        """``value`` of every line in the data files of some folders, or with ``count`` the number of ``lines`` of every file.
+
+        Beside it stand the ``delivery, run_date, kind, tenant, device`` that the names of its folders give.
+        """
         # A run without rows leaves a folder without files.
         filled = [f for f in folders if any(n.startswith("run_date=") for n in folder_names(self.spark, f))]
         if not filled:
-            return self.spark.createDataFrame([], f"{schema}, path STRING").drop("kind", "run")
-        found = self.spark.read.schema(schema).option("basePath", self.root).option("pathGlobFilter", "*.txt.gz").text(filled)
-        return found.where(F.col("kind") == kind).select("value", "tenant", "device", "run_date", "delivery", F.col("_metadata.file_path").alias("path"))
+            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in FOLDERS) + (", lines long" if count else ", value string"))
+        return read_text_files(self.spark, self.root, filled, FOLDERS, F.col("kind") == LINES, count)
 
     def lines(self, snapshot: int | None = None) -> DataFrame:
         """``tenant, device, run_date, line`` of a snapshot, by default the newest."""
         folders = sorted({e.folder for e in self.entries(snapshot) if e.kind == LINES})
-        return self.files(folders, LINES).select("tenant", "device", "run_date", F.col("value").alias("line"))
+        return self.files(folders).select("tenant", "device", "run_date", F.col("value").alias("line"))
 
     def history(self) -> DataFrame:
         """``snapshot, tenant, device, run_date, files, lines``: what every snapshot's data files hold.
@@ -124,7 +129,7 @@ class Deliveries:
         named = sorted({(n, e.folder.rsplit("=", 1)[1]) for n in range(1, self.newest() + 1) for e in self.entries(n) if e.kind == LINES})
         snapshots = self.spark.createDataFrame(named, "snapshot long, delivery string")
         folders = sorted({f"{self.root}/delivery={delivery}" for _, delivery in named})
-        per_file = self.files(folders, LINES).groupBy("delivery", "tenant", "device", "run_date", "path").agg(F.count(F.lit(1)).alias("lines"))
-        held = per_file.groupBy("delivery", "tenant", "device", "run_date").agg(F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"))
+        held = self.files(folders, count=True).groupBy("delivery", "tenant", "device", "run_date").agg(
+            F.count(F.lit(1)).alias("files"), F.sum("lines").alias("lines"))
         return held.join(snapshots, "delivery").groupBy("snapshot", "tenant", "device", "run_date").agg(
             F.sum("files").alias("files"), F.sum("lines").alias("lines"))
